@@ -60,7 +60,8 @@ def text_field_error(field: str, kind: Column, ntext: Column) -> Column:
 
 def email_ok(nemail: Column) -> Column:
     """Shape of a present, lower-cased email: one '@', a local part, two or more labels."""
-    return (~nemail.rlike(WS_CLASS)) & nemail.rlike(r"\A[^@]+@[^@.]+(\.[^@.]+)+\z")
+    ws = WS_CLASS[1:-1]
+    return nemail.rlike(rf"\A[^@{ws}]+@[^@.{ws}]+(\.[^@.{ws}]+)+\z")
 
 
 def email_error(kind: Column, nemail: Column) -> Column:

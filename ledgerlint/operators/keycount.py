@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_THRESHOLD = 200_000
@@ -44,32 +44,42 @@ def hot_keys(counts: DataFrame, key: str, count_col: str,
     return [(r[0], int(r[1])) for r in rows]
 
 
-def attach_key_counts(
+def attach_key_stats(
     df: DataFrame,
     key: str,
     identity: Sequence[str],
-    count_col: str = "occurrences",
+    stats: dict[str, Column],
+    count_col: str = "_key_rows",
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Add ``count_col``: how many rows of ``df`` share this row's non-null ``key``.
+    """Add per-key aggregates ``stats`` (name -> aggregate Column) to every row.
 
-    ``identity`` names columns that tell rows apart (used only to spread rows
-    that skip the join). ``key`` must be a string column.
+    ``count_col`` (rows per key) is always added; rows with a null key get
+    nulls. ``identity`` names columns that tell rows apart; it only spreads the
+    rows that skip the shuffle join. ``key`` must be a string column.
     """
     spark = df.sparkSession
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    hot = hot_keys(counts, key, count_col, hot_threshold, max_hot_keys)
+    names = [count_col, *stats]
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias(count_col), *[c.alias(n) for n, c in stats.items()]
+    )
+    hot = hot_keys(per_key.select(key, count_col), key, count_col, hot_threshold, max_hot_keys)
 
-    hot_col = f"_{count_col}_hot"
+    hot_names = {n: f"_hot_{n}" for n in names}
     if hot:
-        hot_df = spark.createDataFrame(hot, f"`{key}` string, `{hot_col}` bigint")
+        hot_keys_df = spark.createDataFrame(hot, f"`{key}` string, `_hot_n` bigint").select(key)
+        hot_stats = per_key.join(F.broadcast(hot_keys_df), on=key, how="left_semi")
+        # The hot list is bounded by max_hot_keys, so its stats can be broadcast too.
+        hot_df = spark.createDataFrame(hot_stats.collect(), hot_stats.schema).select(
+            key, *[F.col(n).alias(hot_names[n]) for n in names]
+        )
         df = df.join(F.broadcast(hot_df), on=key, how="left")
-        cold_counts = counts.join(F.broadcast(hot_df.select(key)), on=key, how="left_anti")
-        is_hot = F.col(hot_col).isNotNull()
+        cold = per_key.join(F.broadcast(hot_keys_df), on=key, how="left_anti")
+        is_hot = F.col(hot_names[count_col]).isNotNull()
     else:
-        df = df.withColumn(hot_col, F.lit(None).cast("bigint"))
-        cold_counts = counts
+        df = df.withColumns({hot_names[n]: F.lit(None) for n in names})
+        cold = per_key
         is_hot = F.lit(False)
 
     skip = is_hot | F.col(key).isNull()
@@ -80,11 +90,24 @@ def attach_key_counts(
             "_js": F.when(skip, spread).otherwise(F.lit(0)).cast("bigint"),
         }
     )
-    right = cold_counts.select(
+    right = cold.select(
         F.col(key).alias("_jk"), F.lit(0).cast("bigint").alias("_js"),
-        F.col(count_col).alias("_cold"),
+        *[F.col(n).alias(f"_cold_{n}") for n in names],
     )
     joined = left.join(right, on=["_jk", "_js"], how="left")
-    return joined.withColumn(count_col, F.coalesce(F.col(hot_col), F.col("_cold"))).drop(
-        "_jk", "_js", "_cold", hot_col
+    out = joined.withColumns(
+        {n: F.when(is_hot, F.col(hot_names[n])).otherwise(F.col(f"_cold_{n}")) for n in names}
     )
+    return out.drop("_jk", "_js", *hot_names.values(), *[f"_cold_{n}" for n in names])
+
+
+def attach_key_counts(
+    df: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    count_col: str = "occurrences",
+    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Add ``count_col``: how many rows of ``df`` share this row's non-null ``key``."""
+    return attach_key_stats(df, key, identity, {}, count_col, hot_threshold, max_hot_keys)

@@ -52,11 +52,15 @@ def exact_sum(
     group_cols: Sequence[str],
     money_col: str,
     out_col: str = "total",
+    count_col: str | None = None,
 ) -> DataFrame:
     """Per group, the exact sum of non-negative two-place money text as text.
 
-    Rows whose money is null are ignored; groups with no non-null money give
-    no row, so callers left-join and default to '0.00'. A negative non-zero
+    Rows whose money is null are ignored (their limb array is null, so they
+    explode to nothing; no filter is needed, which keeps Catalyst from copying
+    the money expression into a pushed-down predicate). Groups with no
+    non-null money give no row, so callers left-join and default to '0.00'.
+    ``count_col``, when given, counts the summed rows. A negative non-zero
     amount raises: only valid amounts, which are never below zero, are summed.
     """
     g = list(group_cols)
@@ -65,10 +69,16 @@ def exact_sum(
         F.startswith(m, F.lit("-")) & m.rlike("[1-9]"),
         F.raise_error(F.lit("exact_sum accepts only amounts that are not below zero")),
     ).otherwise(m)
-    limbs = df.where(m.isNotNull()).select(
+    limbs = df.select(
         *g, F.posexplode(limbs_little_endian(cents_digits(checked))).alias("pos", "limb")
     )
-    per_pos = limbs.groupBy(*g, "pos").agg(F.sum(F.col("limb").cast("decimal(38,0)")).alias("s"))
-    per_group = per_pos.groupBy(*g).agg(F.collect_list(F.struct("pos", "s")).alias("_limbs"))
+    per_pos = limbs.groupBy(*g, "pos").agg(
+        F.sum(F.col("limb").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("_n")
+    )
+    per_group = per_pos.groupBy(*g).agg(
+        F.collect_list(F.struct("pos", "s")).alias("_limbs"),
+        F.sum(F.when(F.col("pos") == 0, F.col("_n"))).alias("_rows"),
+    )
     digits = F.expr(_fold_sql("_limbs"))
-    return per_group.select(*g, cents_to_text(digits, F.lit(False)).alias(out_col))
+    extra = [F.col("_rows").cast("bigint").alias(count_col)] if count_col else []
+    return per_group.select(*g, cents_to_text(digits, F.lit(False)).alias(out_col), *extra)

@@ -47,6 +47,33 @@ def cell_of(df: DataFrame, field: str) -> tuple[Column, Column]:
     return F.when(c.isNotNull(), F.lit("text")), text
 
 
+def _any_field_bad(kind: dict, n: dict) -> Column:
+    """True iff some business field has an error; the same rules as the error structs."""
+    def missing(f):
+        return R.is_missing(kind[f], n[f])
+
+    text = {f: R.is_text(kind[f]) for f in BUSINESS_FIELDS}
+    amount_n = n["amount"]
+    finite_number = (kind["amount"] == "number") & amount_n.isNotNull() & ~amount_n.isin(*R.NON_FINITE_TEXTS)
+    amount_text_ok = text["amount"] & R.amount_shape_ok(amount_n)
+    amount_negative = F.startswith(amount_n, F.lit("-")) & F.when(
+        text["amount"], ascii_digits(amount_n)).otherwise(amount_n).rlike("[1-9]")
+    date_ok = kind["order_date"].isin("date", "datetime") | (
+        text["order_date"] & R.date_from_text(n["order_date"]).isNotNull())
+    bad = [
+        missing("order_id") | ~text["order_id"],
+        missing("customer_name") | ~text["customer_name"],
+        ~missing("email") & (~text["email"] | ~R.email_ok(n["email"])),
+        missing("order_date") | ~date_ok,
+        missing("amount") | ~(amount_text_ok | finite_number) | amount_negative,
+        missing("status") | ~text["status"] | ~n["status"].isin(*K.VALID_STATUSES),
+    ]
+    out = bad[0]
+    for b in bad[1:]:
+        out = out | b
+    return F.coalesce(out, F.lit(True))
+
+
 def validate_records(df: DataFrame) -> DataFrame:
     """Apply every field rule and keep all errors in field order."""
     kind = {f: F.col(f"{_TMP}k_{f}") for f in BUSINESS_FIELDS}
@@ -60,7 +87,12 @@ def validate_records(df: DataFrame) -> DataFrame:
         cols[f"{f}_n"] = R.normalized(k, t, lowercase=f in ("email", "status"))
     s1 = df.withColumns(cols)
 
-    # Stage 2: shape tests and the exact amount digits.
+    # Stage 2: the invalid flag, from cheap predicates over stage-1 columns only.
+    # Filters on it are pushed below these projections and inlined there, so
+    # it must not depend on the heavier columns of the later stages.
+    s1 = s1.withColumn("_v_bad", _any_field_bad(kind, n))
+
+    # Stage 3: shape tests and the exact amount digits.
     amount_text_ok = R.is_text(kind["amount"]) & (n["amount"] != "") & R.amount_shape_ok(n["amount"])
     finite_number = (
         (kind["amount"] == "number") & n["amount"].isNotNull() & ~n["amount"].isin(*R.NON_FINITE_TEXTS)
@@ -74,7 +106,7 @@ def validate_records(df: DataFrame) -> DataFrame:
         }
     )
 
-    # Stage 3: rounding and typed values.
+    # Stage 4: rounding and typed values.
     s3 = with_rounded_money(s2, f"{_TMP}amount_exact", "amount_text")
     date_value = (
         F.when(kind["order_date"].isin("date", "datetime"), F.substring(n["order_date"], 1, 10).try_cast("date"))
@@ -88,7 +120,7 @@ def validate_records(df: DataFrame) -> DataFrame:
         }
     )
 
-    # Stage 4: one error struct (or null) per field.
+    # Stage 5: one error struct (or null) per field.
     exact = F.col(f"{_TMP}amount_exact")
     e_date = (
         F.when(kind["order_date"].isin("date", "datetime") & n["order_date"].isNotNull(), F.lit(None))
@@ -116,17 +148,14 @@ def validate_records(df: DataFrame) -> DataFrame:
     }
     s4 = s3.withColumns({f"e_{f}": errs[f] for f in BUSINESS_FIELDS})
 
-    # Stage 5: the ordered error list and the invalid flag from plain predicates.
+    # Stage 6: the ordered error list.
     field_errors = F.array_compact(F.array(*[F.col(f"e_{f}") for f in BUSINESS_FIELDS]))
-    any_field_error = F.lit(False)
-    for f in BUSINESS_FIELDS:
-        any_field_error = any_field_error | F.col(f"e_{f}").isNotNull()
     if "formula_fields" in df.columns:
         errors = F.concat(F.coalesce(R.formula_errors(F.col("formula_fields")), F.array()), field_errors)
         has_formula = F.coalesce(F.size("formula_fields") > 0, F.lit(False))
     else:
         errors = field_errors
         has_formula = F.lit(False)
-    out = s4.withColumns({"errors": errors, "is_invalid": has_formula | any_field_error})
+    out = s4.withColumns({"errors": errors, "is_invalid": has_formula | F.col("_v_bad")})
     out = out.withColumn("error_count", F.size("errors"))
     return out.drop(*[c for c in out.columns if c.startswith(_TMP)])

@@ -16,16 +16,17 @@ from ledgerlint.functions import rules as R
 from ledgerlint.functions.text import normalize_text
 from ledgerlint.operators.aggregates import ZERO_MONEY, paid_money, summarize
 from ledgerlint.operators.classify import classify
+from ledgerlint.operators.keycount import attach_key_stats
 from ledgerlint.operators.money_sum import exact_sum
 from ledgerlint.operators.ordering import source_ordinals
 from ledgerlint.operators.validate import validate_records
-from ledgerlint.sources.tables import read_table
+from ledgerlint.sources.tables import read_table, spread_small_input
 
 IDENTITY = ["record_id"]
 
 
 def order_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "order_records")
+    return spread_small_input(read_table(spark, base_dir, "order_records"))
 
 
 def validated_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +91,18 @@ def parse_amount(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.select("record_id", "amount_text", "amount_value", err.alias("amount_error"))
 
 
+def amount_parses(amount: str = "amount"):
+    """Cheap row filter equal to 'amount_text is not null' for text cells.
+
+    Filtering on the derived column itself would let Catalyst copy the whole
+    rounding expression into the filter; this tests only the trimmed shape.
+    """
+    t = normalize_text(F.col(amount))
+    return (t != "") & R.amount_shape_ok(t)
+
+
 def check_non_negative(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = validated_orders(spark, base_dir).where(F.col("amount_text").isNotNull())
+    v = validated_orders(spark, base_dir).where(amount_parses())
     neg = F.coalesce(F.col("e_amount.code") == K.CODE_NEGATIVE_AMOUNT, F.lit(False))
     return v.select("record_id", neg.alias("negative"),
                     F.when(neg, F.lit(K.MSG_AMOUNT_NEGATIVE)).alias("error"))
@@ -108,7 +119,7 @@ def format_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def format_money(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = validated_orders(spark, base_dir).where(F.col("amount_text").isNotNull())
+    v = validated_orders(spark, base_dir).where(amount_parses())
     return v.select("record_id", F.col("amount_text").alias("money_text"))
 
 
@@ -258,35 +269,27 @@ def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose content and lineage repeat an earlier load under a new record_id.
 
-    Groups rows by a hash of all content columns (exact, null-safe), then
-    compares the full content within the group so a hash collision never
-    merges different rows.
+    The content key is the JSON text of every column but record_id and
+    loaded_at: exact and null-aware. Per-key first copy and count are joined
+    back with the hot-key split, so one huge group of copies stays spread.
     """
     df = order_records(spark, base_dir)
     content = [c for c in df.columns if c not in ("record_id", "loaded_at")]
-    first = (
-        df.groupBy(*content)
-        .agg(
-            F.min_by("record_id", F.struct("loaded_at", "record_id")).alias("first_record_id"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .where(F.col("copies") > 1)
-    )
-    joined = df.join(first, on=[df[c].eqNullSafe(first[c]) for c in content], how="inner")
-    return joined.where(df["record_id"] != first["first_record_id"]).select(
-        df["record_id"], "first_record_id", "copies"
-    )
+    keyed = df.select("record_id", "loaded_at",
+                      F.to_json(F.struct(*content), {"ignoreNullFields": "false"}).alias("_content"))
+    stats = {"first_record_id": F.min_by("record_id", F.struct("loaded_at", "record_id"))}
+    out = attach_key_stats(keyed, "_content", ["record_id"], stats, "copies")
+    return out.where((F.col("copies") > 1) & (F.col("record_id") != F.col("first_record_id"))).select(
+        "record_id", "first_record_id", "copies")
 
 
 def paid_by_order_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid money and record counts per order day and status, summed exactly."""
     c = classified_orders(spark, base_dir).where("is_valid")
     keys = [F.col("order_date_value").alias("order_date"), F.col("status_n").alias("status")]
     base = c.select(*keys, "amount_text")
-    counts = base.groupBy("order_date", "status").agg(F.count(F.lit(1)).alias("records"))
-    money = exact_sum(base, ["order_date", "status"], "amount_text", "amount_total")
-    return counts.join(money, on=["order_date", "status"], how="left").select(
-        "order_date", "status", "records", F.coalesce("amount_total", F.lit(ZERO_MONEY)).alias("amount_total")
-    )
+    return exact_sum(base, ["order_date", "status"], "amount_text", "amount_total", "records").select(
+        "order_date", "status", "records", "amount_total")
 
 
 def status_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,17 +313,12 @@ def top_customers_by_paid(spark: SparkSession, base_dir: str, k: int = 20) -> Da
     """The k customers with the largest valid paid totals (a top-k report)."""
     c = classified_orders(spark, base_dir)
     base = c.select(F.col("customer_name_n").alias("customer_name"), paid_money(c).alias("paid"))
-    base = base.where(F.col("paid").isNotNull())
-    counts = base.groupBy("customer_name").agg(F.count(F.lit(1)).alias("paid_records"))
-    money = exact_sum(base, ["customer_name"], "paid", "paid_total")
-    g = counts.join(money, on="customer_name")
-    # Order totals exactly by (integer digit count, text) rather than as doubles.
+    g = exact_sum(base, ["customer_name"], "paid", "paid_total", "paid_records")
+    # Exact order of two-place texts: more integer digits first, then the text itself.
     digits = F.length(F.regexp_extract("paid_total", r"^([0-9]+)\.", 1))
-    key_int = F.lpad(F.col("paid_total"), 80, "0")
-    top = g.orderBy(digits.desc(), key_int.desc(), F.col("customer_name")).limit(k)
-    w = Window.orderBy(F.length(F.regexp_extract("paid_total", r"^([0-9]+)\.", 1)).desc(),
-                       F.lpad("paid_total", 80, "0").desc(), F.col("customer_name"))
-    return top.withColumn("rank", F.row_number().over(w)).select(
+    order = [digits.desc(), F.col("paid_total").desc(), F.col("customer_name")]
+    top = g.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "customer_name", "paid_total", "paid_records")
 
 
