@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -25,6 +25,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several outputs read (token rows,
+    deduplicated cells, classified records), so each is computed once, and a
+    lost executor re-reads files instead of recomputing the whole plan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared work folder for this job's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
