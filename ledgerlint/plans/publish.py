@@ -31,6 +31,10 @@ VIEW_FOLDERS = {
 }
 
 
+def view_folder(view: str) -> str:
+    return VIEW_FOLDERS.get(view) or view.lower().replace(" ", "_")
+
+
 class ReportNotPublished(RuntimeError):
     """The staged report did not match what was intended; nothing was switched."""
 
@@ -90,16 +94,17 @@ def read_view(spark: SparkSession, root: str, view: str) -> DataFrame:
     path = current_path(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published report under {root}")
-    return spark.read.parquet(f"{path}/{VIEW_FOLDERS[view]}")
+    return spark.read.parquet(f"{path}/{view_folder(view)}")
 
 
 def stage_and_verify(spark: SparkSession, views: dict[str, DataFrame], stage: str) -> list[ViewCheck]:
     checks = []
     for view, df in views.items():
         cols = df.columns
-        obs = Observation(f"intended_{VIEW_FOLDERS[view]}_{uuid.uuid4().hex[:8]}")
+        folder = view_folder(view)
+        obs = Observation(f"intended_{folder}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), row_checksum(cols).alias("checksum"))
-        path = f"{stage}/{VIEW_FOLDERS[view]}"
+        path = f"{stage}/{folder}"
         observed.write.mode("errorifexists").parquet(path)
         intended = obs.get
         back = spark.read.parquet(path)
