@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlint.sources import csv_audit as C
 from ledgerlint.sources import workbooks as W
 from ledgerlint.sources.discover import DELIVERY, discover_sources
+from ledgerlint.operators.joins import join_checked
 from ledgerlint.session import materialize
 from ledgerlint.sources.tables import read_table
 
@@ -30,10 +31,18 @@ class SourceAudit:
 
     spark: SparkSession
     base_dir: str
+    # Audit only these listing rows (e.g. one stream batch) instead of the whole listing.
+    listing: DataFrame | None = None
+
+    def _only_listed(self, df: DataFrame) -> DataFrame:
+        if self.listing is None:
+            return df
+        return join_checked(df, self.listing.select("file_id"), on="file_id", how="left_semi")
 
     @cached_property
     def sources(self) -> DataFrame:
-        return discover_sources(read_table(self.spark, self.base_dir, "source_files"))
+        listing = self.listing if self.listing is not None else read_table(self.spark, self.base_dir, "source_files")
+        return discover_sources(listing)
 
     @cached_property
     def csv_sources(self) -> DataFrame:
@@ -61,7 +70,7 @@ class SourceAudit:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return W.sheets(self.spark, self.base_dir)
+        return self._only_listed(W.sheets(self.spark, self.base_dir))
 
     @cached_property
     def worksheets(self) -> DataFrame:
@@ -69,11 +78,11 @@ class SourceAudit:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return materialize(W.cells(self.spark, self.base_dir))
+        return materialize(self._only_listed(W.cells(self.spark, self.base_dir)))
 
     @cached_property
     def members(self) -> DataFrame:
-        return W.members(self.spark, self.base_dir)
+        return self._only_listed(W.members(self.spark, self.base_dir))
 
     @cached_property
     def sheet_headers(self) -> DataFrame:
