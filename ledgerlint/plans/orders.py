@@ -353,7 +353,8 @@ def quality_by_drop_dir(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("t"), F.count_if("is_valid").alias("v"),
         F.count_if("is_invalid").alias("i"), F.count_if("is_duplicate").alias("d"),
     )
-    listing = read_table(spark, base_dir, "source_files").select("drop_dir", "file_name")
+    # A name listed twice in one folder still counts once for that folder.
+    listing = read_table(spark, base_dir, "source_files").select("drop_dir", "file_name").distinct()
     j = per_file.join(listing, per_file.source_file == listing.file_name, "left")
     return j.groupBy("drop_dir").agg(
         F.sum("t").alias("total_records"), F.sum("v").alias("valid_records"),
