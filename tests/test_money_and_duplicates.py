@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +29,8 @@ def summary(spark, rows):
 
 
 def py_round(text: str) -> str:
-    q = Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    with localcontext(prec=200):
+        q = Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     s = format(q, "f")
     return s if not text.startswith("-") or s.startswith("-") else "-" + s
 
@@ -54,7 +55,9 @@ def test_exact_sum_forty_digits(spark):
 def test_exact_sum_matches_python(spark, texts):
     df = spark.createDataFrame([(0, t) for t in texts], "g int, m string")
     got = exact_sum(df, ["g"], "m", "total", "n").collect()[0]
-    assert got["total"] == format(sum(Decimal(t) for t in texts), "f") and got["n"] == len(texts)
+    with localcontext(prec=200):
+        want = format(sum(Decimal(t) for t in texts), "f")
+    assert got["total"] == want and got["n"] == len(texts)
 
 
 def test_empty_summary(spark):
