@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlint import contract as K
+from ledgerlint.contract import WHITESPACE
 from ledgerlint.functions.money import (
     CANONICAL_UNICODE,
     expand_exponent,
@@ -22,7 +23,7 @@ from ledgerlint.functions.money import (
     money_to_decimal,
     round_canonical_text,
 )
-from ledgerlint.functions.text import WS_CLASS, ascii_digits, normalize_text
+from ledgerlint.functions.text import ascii_digits, normalize_text
 
 NON_FINITE_TEXTS = ("NaN", "nan", "Infinity", "-Infinity", "inf", "-inf")
 
@@ -59,9 +60,14 @@ def text_field_error(field: str, kind: Column, ntext: Column) -> Column:
 
 
 def email_ok(nemail: Column) -> Column:
-    """Shape of a present, lower-cased email: one '@', a local part, two or more labels."""
-    ws = WS_CLASS[1:-1]
-    return nemail.rlike(rf"\A[^@{ws}]+@[^@.{ws}]+(\.[^@.{ws}]+)+\z")
+    """Shape of a present, lower-cased email: one '@', a local part, two or more labels.
+
+    No part may hold whitespace. Every whitespace character is first mapped to
+    one ASCII space (a table lookup per character), so the pattern tests a
+    three-member class instead of the whole Unicode whitespace set.
+    """
+    one_space = F.translate(nemail, WHITESPACE, " " * len(WHITESPACE))
+    return one_space.rlike(r"\A[^@ ]+@[^@. ]+(\.[^@. ]+)+\z")
 
 
 def email_error(kind: Column, nemail: Column) -> Column:

@@ -49,7 +49,8 @@ def test_email_optional(spark, value):
 
 
 @pytest.mark.parametrize("value", ["ada.example.com", "a@b@c.com", "@example.com", "ada@", "a da@example.com",
-                                   "ada@example", "ada@example..com", "ada@.example.com"])
+                                   "ada@example", "ada@example..com", "ada@.example.com",
+                                   "a\u3000da@example.com", "ada@exa\u2003mple.com", "ada@example.c\x85om"])
 def test_email_invalid(spark, value):
     assert codes(one(spark, email=value)) == [("email", "invalid_email")]
 
