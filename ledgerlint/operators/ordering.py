@@ -10,6 +10,8 @@ that turns the tags into consecutive ordinals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,25 @@ def dense_ordinals(df: DataFrame, order: list[Column], id_col: str, out_col: str
 def source_ordinals(records: DataFrame) -> DataFrame:
     """``(record_id, ordinal)`` in source order over all records."""
     return dense_ordinals(records, source_order_keys(), "record_id")
+
+
+def group_ordinals(df: DataFrame, group_cols: Sequence[str], order: list[Column], id_col: str,
+                   out_col: str = "ordinal") -> DataFrame:
+    """``df`` plus ``out_col``: ordinals 1..n within each group, in ``order``.
+
+    A window partitioned by the group would sort a whole group in one task, and
+    one group may hold a large share of all rows. Instead the rows get global
+    ordinals sorted by group then ``order`` (see ``dense_ordinals``); each
+    group's smallest global ordinal, a map-side aggregate, turns them into
+    ordinals within the group. ``id_col`` must be unique; null group values
+    form their own group.
+    """
+    g = list(group_cols)
+    glob = dense_ordinals(df, [*[F.col(c).asc() for c in g], *order], id_col, "_global")
+    tagged = df.join(glob, on=id_col)
+    first = tagged.groupBy(*g).agg(F.min("_global").alias("_first"))
+    first = first.select(*[F.col(c).alias(f"_g_{c}") for c in g], "_first")
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g]
+    joined = tagged.join(first, on=cond)
+    return joined.withColumn(out_col, (F.col("_global") - F.col("_first") + 1).cast("integer")).drop(
+        "_global", "_first", *[f"_g_{c}" for c in g])

@@ -1,15 +1,19 @@
 """Source discovery: supported files directly inside each drop folder, by delivery.
 
 A delivery is the files of one drop folder modified on one calendar day; it is
-the input of one independent run. Discovery is a filter and a window over the
-directory listing, never a walk of the file system from the driver.
+the input of one independent run. Discovery is a filter and a numbering over
+the directory listing, never a walk of the file system from the driver. The
+numbering sorts across many tasks, so one delivery holding most of the files
+never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlint.operators.ordering import group_ordinals
+
 DELIVERY = ["drop_dir", "batch_date"]
 
 
@@ -29,8 +33,8 @@ def discover_sources(listing: DataFrame) -> DataFrame:
     files = listing.where(
         (F.col("entry_type") == "file") & (F.col("depth") == 0) & source_format(F.col("file_name")).isNotNull()
     )
-    w = Window.partitionBy(*DELIVERY).orderBy(F.lower("file_name"), F.col("file_name"), F.col("file_id"))
-    return files.select(
+    order = [F.lower(F.col("file_name")).asc(), F.col("file_name").asc(), F.col("file_id").asc()]
+    found = files.select(
         "drop_dir",
         F.to_date("modified_at").alias("batch_date"),
         "file_id",
@@ -38,4 +42,6 @@ def discover_sources(listing: DataFrame) -> DataFrame:
         source_format(F.col("file_name")).alias("format"),
         "size_bytes",
         "readable",
-    ).withColumn("ordinal", F.row_number().over(w))
+    )
+    return group_ordinals(found, DELIVERY, order, "file_id").select(
+        "drop_dir", "batch_date", "file_id", "file_name", "format", "size_bytes", "readable", "ordinal")

@@ -114,3 +114,20 @@ def test_file_drop_publishes(spark, tmp_path):
     cols = [r["column_name"] for r in P.report_columns(spark, base).orderBy("position").collect()]
     assert cols == ["order_id", "customer_name", "email", "order_date", "amount", "status", "channel",
                     "source_file", "source_sheet", "source_row", "validation_errors"]
+
+
+def test_group_ordinals_match_brute_force(spark):
+    from ledgerlint.operators.ordering import group_ordinals
+
+    # One heavy group, a null group, and names that differ only by case.
+    rows = [(i, "hot", f"f{i % 7:02d}.csv") for i in range(1, 300)]
+    rows += [(400, None, "b.csv"), (401, None, "A.csv"), (402, "cold", "a.csv"), (403, "cold", "A.csv"),
+             (404, "cold", "a.csv")]
+    df = spark.createDataFrame(rows, "file_id bigint, drop_dir string, file_name string").repartition(5)
+    order = [F.lower("file_name").asc(), F.col("file_name").asc(), F.col("file_id").asc()]
+    got = {r["file_id"]: r["ordinal"] for r in group_ordinals(df, ["drop_dir"], order, "file_id").collect()}
+    want = {}
+    for g in {r[1] for r in rows}:
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2].lower(), r[2], r[0]))
+        want.update({r[0]: i for i, r in enumerate(members, start=1)})
+    assert got == want
