@@ -123,6 +123,9 @@ def stage_and_verify(spark: SparkSession, views: dict[str, DataFrame], stage: st
 
 def publish(spark: SparkSession, views: dict[str, DataFrame], root: str) -> PublishResult:
     """Stage all views as a new version, verify them, then commit the version."""
+    # An empty version 0 makes the commit log exist before its first read;
+    # "ignore" leaves an existing log untouched.
+    spark.createDataFrame([], "path string").write.mode("ignore").json(f"{root.rstrip('/')}/_commits/version=0")
     version = current_version(spark, root) + 1
     stage = f"{root.rstrip('/')}/versions/v{version:09d}-{uuid.uuid4().hex}"
     checks = stage_and_verify(spark, views, stage)
