@@ -303,8 +303,10 @@ def status_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_loaded_records(spark: SparkSession, base_dir: str) -> DataFrame:
     v = validated_orders(spark, base_dir).where(F.col("order_date_value").isNotNull())
     midnight = F.col("order_date_value").cast("timestamp_ntz")
-    secs = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(midnight.cast("timestamp"))
-    lag = F.floor(secs / F.lit(86_400_000_000)).cast("bigint")
+    # Wall-clock difference of two local timestamps: no session time zone, so
+    # a daylight-saving change between them moves nothing.
+    secs = F.timestamp_diff("SECOND", midnight, F.col("loaded_at"))
+    lag = F.floor(secs / F.lit(86_400)).cast("bigint")
     return v.select("record_id", F.col("order_date_value").alias("order_date"), "loaded_at",
                     lag.alias("lag_days")).where(F.col("lag_days") > 7)
 

@@ -6,10 +6,18 @@ names, and compare with the Spark jobs of ``ledgerlint.plans.orders``.
 
 from __future__ import annotations
 
-from ledgerlint.contract import WHITESPACE
+import unicodedata
+
+from ledgerlint.contract import VALID_STATUSES, WHITESPACE
 
 # The trim set as a SQL expression of code points.
 _WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+# The same set as members of a regular-expression class.
+_WS_RE = "".join(f"\\x{{{ord(c):X}}}" for c in WHITESPACE)
+# Every Unicode digit worth zero, built from the Unicode database by rule.
+_ZERO_RE = "".join(f"\\x{{{cp:X}}}" for cp in range(0x110000)
+                   if unicodedata.category(chr(cp)) == "Nd" and unicodedata.decimal(chr(cp)) == 0)
+_STATUSES = ", ".join(f"'{s}'" for s in VALID_STATUSES)
 
 
 def _trim(col: str) -> str:
@@ -86,3 +94,70 @@ SELECT record_id,
                                source_row, record_id) AS BIGINT) AS ordinal
 FROM order_records
 """
+
+# Trimmed fields, the parsed order day, and whether any field rule fails.
+_FLAGGED = f"""
+trimmed AS (
+  SELECT *,
+         {_trim('order_id')} AS t_order_id, {_trim('customer_name')} AS t_customer_name,
+         lower({_trim('email')}) AS t_email, {_trim('order_date')} AS t_order_date,
+         {_trim('amount')} AS t_amount, lower({_trim('status')}) AS t_status
+  FROM order_records
+),
+parsed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(t_order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND NOT starts_with(t_order_date, '0000')
+              THEN try_cast(t_order_date AS DATE) END AS order_day
+  FROM trimmed
+),
+flagged AS (
+  SELECT *,
+         nullif(t_order_id, '') AS dup_key,
+         coalesce(t_order_id, '') = ''
+         OR coalesce(t_customer_name, '') = ''
+         OR (coalesce(t_email, '') <> ''
+             AND NOT regexp_full_match(t_email, '[^@{_WS_RE}]+@[^@.{_WS_RE}]+(\\.[^@.{_WS_RE}]+)+'))
+         OR order_day IS NULL
+         OR coalesce(t_amount, '') = ''
+         OR NOT regexp_full_match(t_amount, '-?\\p{{Nd}}+(\\.\\p{{Nd}}+)?')
+         OR (starts_with(t_amount, '-') AND regexp_matches(t_amount, '[^.{_ZERO_RE}-]'))
+         OR coalesce(t_status, '') = ''
+         OR t_status NOT IN ({_STATUSES}) AS is_invalid
+  FROM parsed
+),
+classed AS (
+  SELECT f.*, coalesce(c.n > 1, false) AS is_duplicate
+  FROM flagged f LEFT JOIN (
+    SELECT dup_key, count(*) AS n FROM flagged WHERE dup_key IS NOT NULL GROUP BY dup_key
+  ) c USING (dup_key)
+)
+"""
+
+# The three overlapping classes of every record.
+CLASSIFY_RECORDS_SQL = f"""
+WITH {_FLAGGED}
+SELECT record_id, is_invalid, is_duplicate, NOT is_invalid AND NOT is_duplicate AS is_valid
+FROM classed
+"""
+
+# One row per repeated ID: occurrences, files, invalid ones, first and last load.
+DUPLICATE_GROUPS_SQL = f"""
+WITH {_FLAGGED}
+SELECT dup_key, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS files,
+       CAST(count_if(is_invalid) AS BIGINT) AS invalid_occurrences,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM classed WHERE is_duplicate
+GROUP BY dup_key
+"""
+
+# Records with a parsed order day loaded more than seven whole days after its midnight.
+LATE_LOADED_RECORDS_SQL = f"""
+WITH {_FLAGGED}
+SELECT record_id, order_day AS order_date, loaded_at,
+       CAST(floor(date_diff('second', CAST(order_day AS TIMESTAMP), loaded_at) / 86400) AS BIGINT) AS lag_days
+FROM parsed
+WHERE order_day IS NOT NULL
+  AND floor(date_diff('second', CAST(order_day AS TIMESTAMP), loaded_at) / 86400) > 7
+"""

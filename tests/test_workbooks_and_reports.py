@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.plans import files as P
-from ledgerlint.plans import orders, orders_sql, reports
+from ledgerlint.plans import files_sql, orders, orders_sql, reports
 from ledgerlint.plans import publish as pub
 from ledgerlint.sources import workbooks as W
 from ledgerlint.sources.tables import SCHEMAS
@@ -157,6 +157,10 @@ def duck(data_dir):
     (orders.cross_file_duplicates, orders_sql.CROSS_FILE_DUPLICATES_SQL),
     (orders.redelivered_records, orders_sql.REDELIVERED_RECORDS_SQL),
     (orders.source_order, orders_sql.SOURCE_ORDER_SQL),
+    (orders.classify_records, orders_sql.CLASSIFY_RECORDS_SQL),
+    (orders.duplicate_groups, orders_sql.DUPLICATE_GROUPS_SQL),
+    (orders.late_loaded_records, orders_sql.LATE_LOADED_RECORDS_SQL),
+    (P.discover_sources, files_sql.DISCOVER_SOURCES_SQL),
 ])
 def test_jobs_match_reference_sql(spark, data_dir, duck, job, sql):
     got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r)
