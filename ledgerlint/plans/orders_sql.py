@@ -95,8 +95,14 @@ SELECT record_id,
 FROM order_records
 """
 
-# Trimmed fields, the parsed order day, and whether any field rule fails.
-_FLAGGED = f"""
+# Whole-text patterns: an email of labels with no whitespace, YYYY-MM-DD in any
+# digits, canonical decimal notation in any digits.
+_EMAIL_RE = f"[^@{_WS_RE}]+@[^@.{_WS_RE}]+(\\.[^@.{_WS_RE}]+)+"
+_DATE_SHAPE_RE = "\\p{Nd}{4}-\\p{Nd}{2}-\\p{Nd}{2}"
+_AMOUNT_RE = "-?\\p{Nd}+(\\.\\p{Nd}+)?"
+
+# Trimmed fields, the parsed order day, each field's error code, the classes.
+_CODED = f"""
 trimmed AS (
   SELECT *,
          {_trim('order_id')} AS t_order_id, {_trim('customer_name')} AS t_customer_name,
@@ -108,24 +114,34 @@ parsed AS (
   SELECT *,
          CASE WHEN regexp_full_match(t_order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                    AND NOT starts_with(t_order_date, '0000')
-              THEN try_cast(t_order_date AS DATE) END AS order_day
+              THEN try_cast(t_order_date AS DATE) END AS order_day,
+         coalesce(t_amount, '') <> '' AND regexp_full_match(t_amount, '{_AMOUNT_RE}') AS amount_shape_ok,
+         coalesce(starts_with(t_amount, '-') AND regexp_matches(t_amount, '[^.{_ZERO_RE}-]'), false)
+           AS amount_negative
   FROM trimmed
 ),
-flagged AS (
+coded AS (
   SELECT *,
          nullif(t_order_id, '') AS dup_key,
-         coalesce(t_order_id, '') = ''
-         OR coalesce(t_customer_name, '') = ''
-         OR (coalesce(t_email, '') <> ''
-             AND NOT regexp_full_match(t_email, '[^@{_WS_RE}]+@[^@.{_WS_RE}]+(\\.[^@.{_WS_RE}]+)+'))
-         OR order_day IS NULL
-         OR coalesce(t_amount, '') = ''
-         OR NOT regexp_full_match(t_amount, '-?\\p{{Nd}}+(\\.\\p{{Nd}}+)?')
-         OR (starts_with(t_amount, '-') AND regexp_matches(t_amount, '[^.{_ZERO_RE}-]'))
-         OR coalesce(t_status, '') = ''
-         OR t_status NOT IN ({_STATUSES}) AS is_invalid
+         CASE WHEN coalesce(t_order_id, '') = '' THEN 'required' END AS c_order_id,
+         CASE WHEN coalesce(t_customer_name, '') = '' THEN 'required' END AS c_customer_name,
+         CASE WHEN coalesce(t_email, '') <> '' AND NOT regexp_full_match(t_email, '{_EMAIL_RE}')
+              THEN 'invalid_email' END AS c_email,
+         CASE WHEN coalesce(t_order_date, '') = '' THEN 'required'
+              WHEN order_day IS NULL THEN 'invalid_date' END AS c_order_date,
+         CASE WHEN coalesce(t_amount, '') = '' THEN 'required'
+              WHEN NOT amount_shape_ok THEN 'invalid_amount'
+              WHEN amount_negative THEN 'negative_amount' END AS c_amount,
+         CASE WHEN coalesce(t_status, '') = '' THEN 'required'
+              WHEN t_status NOT IN ({_STATUSES}) THEN 'invalid_status' END AS c_status
   FROM parsed
 ),
+flagged AS (
+  SELECT *,
+         coalesce(c_order_id, c_customer_name, c_email, c_order_date, c_amount, c_status) IS NOT NULL
+           AS is_invalid
+  FROM coded
+),
 classed AS (
   SELECT f.*, coalesce(c.n > 1, false) AS is_duplicate
   FROM flagged f LEFT JOIN (
@@ -136,14 +152,14 @@ classed AS (
 
 # The three overlapping classes of every record.
 CLASSIFY_RECORDS_SQL = f"""
-WITH {_FLAGGED}
+WITH {_CODED}
 SELECT record_id, is_invalid, is_duplicate, NOT is_invalid AND NOT is_duplicate AS is_valid
 FROM classed
 """
 
 # One row per repeated ID: occurrences, files, invalid ones, first and last load.
 DUPLICATE_GROUPS_SQL = f"""
-WITH {_FLAGGED}
+WITH {_CODED}
 SELECT dup_key, CAST(count(*) AS BIGINT) AS occurrences,
        CAST(count(DISTINCT source_file) AS BIGINT) AS files,
        CAST(count_if(is_invalid) AS BIGINT) AS invalid_occurrences,
@@ -154,10 +170,67 @@ GROUP BY dup_key
 
 # Records with a parsed order day loaded more than seven whole days after its midnight.
 LATE_LOADED_RECORDS_SQL = f"""
-WITH {_FLAGGED}
+WITH {_CODED}
 SELECT record_id, order_day AS order_date, loaded_at,
        CAST(floor(date_diff('second', CAST(order_day AS TIMESTAMP), loaded_at) / 86400) AS BIGINT) AS lag_days
 FROM parsed
 WHERE order_day IS NOT NULL
   AND floor(date_diff('second', CAST(order_day AS TIMESTAMP), loaded_at) / 86400) > 7
 """
+
+# Normalized email and whether it is absent or well formed.
+CHECK_EMAIL_SQL = f"""
+WITH {_CODED}
+SELECT record_id, t_email AS email, c_email IS NULL AS email_ok
+FROM coded
+"""
+
+# Parsed order day, or which of the two date messages applies.
+PARSE_DATE_SQL = f"""
+WITH {_CODED}
+SELECT record_id, order_day AS order_date,
+       CASE WHEN coalesce(t_order_date, '') = '' THEN NULL
+            WHEN NOT regexp_full_match(t_order_date, '{_DATE_SHAPE_RE}') THEN 'order_date must use YYYY-MM-DD'
+            WHEN order_day IS NULL THEN 'order_date must be a valid calendar date in YYYY-MM-DD format'
+       END AS date_error
+FROM parsed
+"""
+
+# Sign of every well-formed amount, tested before rounding.
+CHECK_NON_NEGATIVE_SQL = f"""
+WITH {_CODED}
+SELECT record_id, amount_negative AS negative,
+       CASE WHEN amount_negative THEN 'amount must not be negative' END AS error
+FROM parsed WHERE amount_shape_ok
+"""
+
+# Records per field and error code, and their share of all records.
+ERROR_COUNTS_BY_CODE_SQL = f"""
+WITH {_CODED},
+errors AS (
+  SELECT 'order_id' AS field, c_order_id AS code FROM coded
+  UNION ALL SELECT 'customer_name', c_customer_name FROM coded
+  UNION ALL SELECT 'email', c_email FROM coded
+  UNION ALL SELECT 'order_date', c_order_date FROM coded
+  UNION ALL SELECT 'amount', c_amount FROM coded
+  UNION ALL SELECT 'status', c_status FROM coded
+)
+SELECT field, code, CAST(count(*) AS BIGINT) AS records,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM order_records) AS share
+FROM errors WHERE code IS NOT NULL
+GROUP BY field, code
+"""
+
+# Valid records per order month and status, with each status's share of its month.
+STATUS_MIX_BY_MONTH_SQL = f"""
+WITH {_CODED},
+per_status AS (
+  SELECT CAST(date_trunc('month', order_day) AS DATE) AS month, t_status AS status,
+         CAST(count(*) AS BIGINT) AS records
+  FROM classed WHERE NOT is_invalid AND NOT is_duplicate
+  GROUP BY 1, 2
+)
+SELECT month, status, records,
+       CAST(records AS DOUBLE) / sum(records) OVER (PARTITION BY month) AS share
+FROM per_status
+"""

@@ -161,6 +161,11 @@ def duck(data_dir):
     (orders.duplicate_groups, orders_sql.DUPLICATE_GROUPS_SQL),
     (orders.late_loaded_records, orders_sql.LATE_LOADED_RECORDS_SQL),
     (P.discover_sources, files_sql.DISCOVER_SOURCES_SQL),
+    (orders.check_email, orders_sql.CHECK_EMAIL_SQL),
+    (orders.parse_date, orders_sql.PARSE_DATE_SQL),
+    (orders.check_non_negative, orders_sql.CHECK_NON_NEGATIVE_SQL),
+    (orders.error_counts_by_code, orders_sql.ERROR_COUNTS_BY_CODE_SQL),
+    (orders.status_mix_by_month, orders_sql.STATUS_MIX_BY_MONTH_SQL),
 ])
 def test_jobs_match_reference_sql(spark, data_dir, duck, job, sql):
     got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r)
