@@ -18,6 +18,17 @@ _WS_RE = "".join(f"\\x{{{ord(c):X}}}" for c in WHITESPACE)
 _ZERO_RE = "".join(f"\\x{{{cp:X}}}" for cp in range(0x110000)
                    if unicodedata.category(chr(cp)) == "Nd" and unicodedata.decimal(chr(cp)) == 0)
 _STATUSES = ", ".join(f"'{s}'" for s in VALID_STATUSES)
+# Non-ASCII decimal digits and their ASCII values, for translate().
+_DIGITS = [chr(cp) for cp in range(0x80, 0x110000) if unicodedata.category(chr(cp)) == "Nd"]
+_DIGITS_FROM = "".join(_DIGITS)
+_DIGITS_TO = "".join(str(unicodedata.decimal(c)) for c in _DIGITS)
+
+
+def _money(cents: str) -> str:
+    """Two-place text of a non-negative whole number of cents."""
+    s = f"CAST({cents} AS VARCHAR)"
+    padded = f"(CASE WHEN length({s}) < 3 THEN lpad({s}, 3, '0') ELSE {s} END)"
+    return f"(left({padded}, length({padded}) - 2) || '.' || right({padded}, 2))"
 
 
 def _trim(col: str) -> str:
@@ -120,6 +131,18 @@ parsed AS (
            AS amount_negative
   FROM trimmed
 ),
+digits AS (
+  SELECT *,
+         CASE WHEN amount_shape_ok THEN translate(ltrim(t_amount, '-'), '{_DIGITS_FROM}', '{_DIGITS_TO}') END
+           AS a_body
+  FROM parsed
+),
+money AS (
+  SELECT *,
+         CAST(split_part(a_body, '.', 1) || left(split_part(a_body, '.', 2) || '00', 2) AS BIGNUM)
+         + CAST(CASE WHEN substr(split_part(a_body, '.', 2), 3, 1) >= '5' THEN 1 ELSE 0 END AS BIGNUM) AS cents
+  FROM digits
+),
 coded AS (
   SELECT *,
          nullif(t_order_id, '') AS dup_key,
@@ -133,8 +156,11 @@ coded AS (
               WHEN NOT amount_shape_ok THEN 'invalid_amount'
               WHEN amount_negative THEN 'negative_amount' END AS c_amount,
          CASE WHEN coalesce(t_status, '') = '' THEN 'required'
-              WHEN t_status NOT IN ({_STATUSES}) THEN 'invalid_status' END AS c_status
-  FROM parsed
+              WHEN t_status NOT IN ({_STATUSES}) THEN 'invalid_status' END AS c_status,
+         CASE WHEN a_body IS NOT NULL
+              THEN CASE WHEN starts_with(t_amount, '-') THEN '-' ELSE '' END || {_money('cents')} END
+           AS amount_text
+  FROM money
 ),
 flagged AS (
   SELECT *,
@@ -234,3 +260,78 @@ SELECT month, status, records,
        CAST(records AS DOUBLE) / sum(records) OVER (PARTITION BY month) AS share
 FROM per_status
 """
+
+# Exact two-place text, decimal value and shape message of every amount.
+PARSE_AMOUNT_SQL = f"""
+WITH {_CODED}
+SELECT record_id, amount_text,
+       CASE WHEN length(split_part(a_body, '.', 1)) <= 36 THEN CAST(amount_text AS DECIMAL(38, 2)) END
+         AS amount_value,
+       CASE WHEN c_amount = 'invalid_amount' THEN 'amount must use canonical decimal notation' END
+         AS amount_error
+FROM coded
+"""
+
+# Rounded text of every well-formed amount.
+FORMAT_MONEY_SQL = f"""
+WITH {_CODED}
+SELECT record_id, amount_text AS money_text FROM coded WHERE amount_shape_ok
+"""
+
+_PAID = "NOT is_invalid AND NOT is_duplicate AND t_status = 'paid'"
+
+# Exact sum over valid, unique, paid records.
+PAID_TOTAL_SQL = f"""
+WITH {_CODED}
+SELECT coalesce({_money(f"sum(cents) FILTER (WHERE {_PAID})")}, '0.00') AS paid_total,
+       CAST(count_if({_PAID}) AS BIGINT) AS paid_records
+FROM classed
+"""
+
+# Counts by class and the paid total.
+SUMMARY_SQL = f"""
+WITH {_CODED}
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count_if(NOT is_invalid AND NOT is_duplicate) AS BIGINT) AS valid_records,
+       CAST(count_if(is_invalid) AS BIGINT) AS invalid_records,
+       CAST(count_if(is_duplicate) AS BIGINT) AS duplicate_records,
+       coalesce({_money(f"sum(cents) FILTER (WHERE {_PAID})")}, '0.00') AS paid_total
+FROM classed
+"""
+
+# Valid records and their exact amount per order day and status.
+PAID_BY_ORDER_DAY_SQL = f"""
+WITH {_CODED}
+SELECT order_day AS order_date, t_status AS status, CAST(count(*) AS BIGINT) AS records,
+       {_money("sum(cents)")} AS amount_total
+FROM classed WHERE NOT is_invalid AND NOT is_duplicate
+GROUP BY 1, 2
+"""
+
+# Per source file: counts by class (duplicates over the whole table) and paid money.
+SOURCE_QUALITY_SQL = f"""
+WITH {_CODED}
+SELECT source_file, CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count_if(NOT is_invalid AND NOT is_duplicate) AS BIGINT) AS valid_records,
+       CAST(count_if(is_invalid) AS BIGINT) AS invalid_records,
+       CAST(count_if(is_duplicate) AS BIGINT) AS duplicate_records,
+       coalesce({_money(f"sum(cents) FILTER (WHERE {_PAID})")}, '0.00') AS paid_total,
+       count_if(is_invalid) / CAST(count(*) AS DOUBLE) AS invalid_share
+FROM classed
+GROUP BY source_file
+"""
+
+# The twenty customers with the largest exact paid totals.
+TOP_CUSTOMERS_BY_PAID_SQL = f"""
+WITH {_CODED},
+totals AS (
+  SELECT t_customer_name AS customer_name, sum(cents) AS total, CAST(count(*) AS BIGINT) AS paid_records
+  FROM classed WHERE {_PAID}
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, customer_name) AS INTEGER) AS rank,
+       customer_name, {_money("total")} AS paid_total, paid_records
+FROM totals
+ORDER BY total DESC, customer_name
+LIMIT 20
+"""

@@ -166,6 +166,13 @@ def duck(data_dir):
     (orders.check_non_negative, orders_sql.CHECK_NON_NEGATIVE_SQL),
     (orders.error_counts_by_code, orders_sql.ERROR_COUNTS_BY_CODE_SQL),
     (orders.status_mix_by_month, orders_sql.STATUS_MIX_BY_MONTH_SQL),
+    (orders.parse_amount, orders_sql.PARSE_AMOUNT_SQL),
+    (orders.format_money, orders_sql.FORMAT_MONEY_SQL),
+    (orders.paid_total, orders_sql.PAID_TOTAL_SQL),
+    (orders.summary, orders_sql.SUMMARY_SQL),
+    (orders.paid_by_order_day, orders_sql.PAID_BY_ORDER_DAY_SQL),
+    (orders.source_quality, orders_sql.SOURCE_QUALITY_SQL),
+    (orders.top_customers_by_paid, orders_sql.TOP_CUSTOMERS_BY_PAID_SQL),
 ])
 def test_jobs_match_reference_sql(spark, data_dir, duck, job, sql):
     got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r)
