@@ -24,6 +24,22 @@ _DIGITS_FROM = "".join(_DIGITS)
 _DIGITS_TO = "".join(str(unicodedata.decimal(c)) for c in _DIGITS)
 
 
+# Characters skipped when deciding whether a sigma ends a word: apostrophes,
+# '.', ':', middle dot, and marks, format characters and modifiers.
+_CASE_IGNORABLE = "'.:\\x{B7}\\x{2019}\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}"
+
+
+def _lower(expr: str) -> str:
+    """Full Unicode lower case: U+0130 becomes 'i' and U+0307, and a capital sigma
+    that ends a word (a letter before it, no letter after it, ignorables aside)
+    becomes final sigma."""
+    dotted = f"replace({expr}, chr(304), 'i' || chr(775))"
+    ign = f"[{_CASE_IGNORABLE}]*"
+    pattern = f"(\\pL{ign})\u03a3({ign})([^\\pL{_CASE_IGNORABLE}]|$)"
+    final = f"regexp_replace({dotted}, '{pattern.replace(chr(39), chr(39) * 2)}', '\\1\u03c2\\2\\3', 'g')"
+    return f"lower({final})"
+
+
 def _money(cents: str) -> str:
     """Two-place text of a non-negative whole number of cents."""
     s = f"CAST({cents} AS VARCHAR)"
@@ -117,8 +133,8 @@ _CODED = f"""
 trimmed AS (
   SELECT *,
          {_trim('order_id')} AS t_order_id, {_trim('customer_name')} AS t_customer_name,
-         lower({_trim('email')}) AS t_email, {_trim('order_date')} AS t_order_date,
-         {_trim('amount')} AS t_amount, lower({_trim('status')}) AS t_status
+         {_lower(_trim('email'))} AS t_email, {_trim('order_date')} AS t_order_date,
+         {_trim('amount')} AS t_amount, {_lower(_trim('status'))} AS t_status
   FROM order_records
 ),
 parsed AS (
@@ -335,3 +351,94 @@ FROM totals
 ORDER BY total DESC, customer_name
 LIMIT 20
 """
+
+# Business cells trimmed; email and status lower-cased.
+NORMALIZE_TEXT_SQL = f"""
+WITH {_CODED}
+SELECT record_id, t_order_id AS order_id, t_customer_name AS customer_name, t_email AS email,
+       t_order_date AS order_date, t_amount AS amount, t_status AS status
+FROM trimmed
+"""
+
+# Each field's error as '<field> [<code>]: <message>', in field order.
+_ERROR_TEXT = f"""nullif(concat_ws(' | ',
+         'order_id [' || c_order_id || ']: order_id is required',
+         'customer_name [' || c_customer_name || ']: customer_name is required',
+         'email [' || c_email || ']: email format is invalid',
+         'order_date [' || c_order_date || ']: ' || CASE c_order_date
+             WHEN 'required' THEN 'order_date is required'
+             WHEN 'invalid_date' THEN CASE WHEN regexp_full_match(t_order_date, '{_DATE_SHAPE_RE}')
+                                           THEN 'order_date must be a valid calendar date in YYYY-MM-DD format'
+                                           ELSE 'order_date must use YYYY-MM-DD' END END,
+         'amount [' || c_amount || ']: ' || CASE c_amount
+             WHEN 'required' THEN 'amount is required'
+             WHEN 'invalid_amount' THEN 'amount must use canonical decimal notation'
+             WHEN 'negative_amount' THEN 'amount must not be negative' END,
+         'status [' || c_status || ']: ' || CASE c_status
+             WHEN 'required' THEN 'status is required'
+             WHEN 'invalid_status' THEN 'status must be one of: paid, pending, cancelled, refunded' END
+       ), '')"""
+
+# Every record's errors as one text cell, or null.
+FORMAT_ERRORS_SQL = f"""
+WITH {_CODED}
+SELECT record_id, {_ERROR_TEXT} AS validation_errors FROM coded
+"""
+
+_RECORD_COLUMNS = """record_id, t_order_id AS order_id, t_customer_name AS customer_name, t_email AS email,
+       t_order_date AS order_date, t_amount AS amount, t_status AS status, sales_channel, region, note,
+       source_file, source_sheet, source_row"""
+
+# Records with errors, as trimmed text, with their error text.
+INVALID_RECORDS_SQL = f"""
+WITH {_CODED}
+SELECT {_RECORD_COLUMNS}, {_ERROR_TEXT} AS validation_errors, is_duplicate
+FROM classed WHERE is_invalid
+"""
+
+# Every occurrence of a repeated ID, with any errors it has.
+DUPLICATE_RECORDS_SQL = f"""
+WITH {_CODED}
+SELECT {_RECORD_COLUMNS}, {_ERROR_TEXT} AS validation_errors, is_invalid
+FROM classed WHERE is_duplicate
+"""
+
+# Valid, unique records with parsed values and their ordinal over all records.
+VALID_RECORDS_SQL = f"""
+WITH {_CODED},
+ordered AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY lower(source_file), source_file, source_sheet NULLS FIRST,
+                                    source_row, record_id) AS BIGINT) AS ordinal
+  FROM classed
+)
+SELECT record_id, ordinal, t_order_id AS order_id, t_customer_name AS customer_name, t_email AS email,
+       order_day AS order_date, amount_text AS amount, t_status AS status, sales_channel, region, note,
+       source_file, source_sheet, source_row
+FROM ordered WHERE NOT is_invalid AND NOT is_duplicate
+"""
+
+# Repeated IDs whose occurrences disagree on customer, amount or status.
+CONFLICTING_DUPLICATES_SQL = f"""
+WITH {_CODED},
+groups AS (
+  SELECT dup_key, CAST(count(*) AS BIGINT) AS occurrences,
+         CAST(count(DISTINCT nullif(t_customer_name, '')) AS BIGINT) AS distinct_customers,
+         CAST(count(DISTINCT amount_text) AS BIGINT) AS distinct_amounts,
+         CAST(count(DISTINCT nullif(t_status, '')) AS BIGINT) AS distinct_statuses
+  FROM classed WHERE is_duplicate
+  GROUP BY dup_key
+)
+SELECT * FROM groups
+WHERE distinct_customers > 1 OR distinct_amounts > 1 OR distinct_statuses > 1
+"""
+
+# Record classes per drop folder their file is listed in (null when unlisted).
+QUALITY_BY_DROP_DIR_SQL = f"""
+WITH {_CODED}
+SELECT f.drop_dir, CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count_if(NOT is_invalid AND NOT is_duplicate) AS BIGINT) AS valid_records,
+       CAST(count_if(is_invalid) AS BIGINT) AS invalid_records,
+       CAST(count_if(is_duplicate) AS BIGINT) AS duplicate_records
+FROM classed c LEFT JOIN source_files f ON c.source_file = f.file_name
+GROUP BY f.drop_dir
+"""

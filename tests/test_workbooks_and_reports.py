@@ -173,6 +173,13 @@ def duck(data_dir):
     (orders.paid_by_order_day, orders_sql.PAID_BY_ORDER_DAY_SQL),
     (orders.source_quality, orders_sql.SOURCE_QUALITY_SQL),
     (orders.top_customers_by_paid, orders_sql.TOP_CUSTOMERS_BY_PAID_SQL),
+    (orders.normalize_text_job, orders_sql.NORMALIZE_TEXT_SQL),
+    (orders.format_errors, orders_sql.FORMAT_ERRORS_SQL),
+    (orders.invalid_records, orders_sql.INVALID_RECORDS_SQL),
+    (orders.duplicate_records, orders_sql.DUPLICATE_RECORDS_SQL),
+    (orders.valid_records, orders_sql.VALID_RECORDS_SQL),
+    (orders.conflicting_duplicates, orders_sql.CONFLICTING_DUPLICATES_SQL),
+    (orders.quality_by_drop_dir, orders_sql.QUALITY_BY_DROP_DIR_SQL),
 ])
 def test_jobs_match_reference_sql(spark, data_dir, duck, job, sql):
     got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r)
@@ -194,3 +201,9 @@ def test_loaded_orders_publish_and_verify(spark, data_dir, tmp_path):
     assert s["total_records"] == s["valid_records"] + s["invalid_records"] + s["duplicate_records"] - \
         s["both_records"]
     assert pub.current_version(spark, str(tmp_path / "r")) == 2
+
+
+@pytest.mark.parametrize("text", ["ΟΔΟΣ ΑΣ", "AİB", "ΑΣ.ΒΣ", "ΑΣΣ", "ΑΣ.", "Σ", "ΑΣ'Β", "ΑΣ1", "PAİD"])
+def test_reference_sql_lower_case_is_full(duck, text):
+    got = duck.execute(f"SELECT {orders_sql._lower('x')} FROM (SELECT ? AS x)", [text]).fetchall()[0][0]
+    assert got == text.lower()
