@@ -228,7 +228,8 @@ def workbook_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     v = a.file_verdicts.select("file_id", F.col("passes").alias("loadable"))
     j = a.xlsx_sources.select("file_id", "file_name").join(cls, "file_id", "left").join(
         charts, "file_id", "left").join(recs, "file_id", "left").join(v, "file_id", "left")
-    zero = lambda c, t="int": F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+    def zero(c, t="int"):
+        return F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
     return j.select("file_id", "file_name", zero("data_sheets"), zero("auxiliary_sheets"),
                     zero("header_only_sheets"), zero("fatal_sheets"), zero("chartsheets"),
                     zero("records", "bigint"), "loadable")

@@ -255,7 +255,8 @@ def cross_file_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     c = classified_orders(spark, base_dir).where("is_duplicate")
-    present = lambda col: F.when(F.col(col) != "", F.col(col))
+    def present(col):
+        return F.when(F.col(col) != "", F.col(col))
     g = c.groupBy("dup_key").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(present("customer_name_n")).alias("distinct_customers"),

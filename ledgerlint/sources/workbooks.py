@@ -254,7 +254,8 @@ def audit_packages(sources: DataFrame, mem: DataFrame) -> DataFrame:
         repeated, on="file_id", how="left")
     total = F.coalesce(F.col("uncompressed_total"), F.lit(0))
     big_package = total > K.ZIP_RATIO_PACKAGE_THRESHOLD
-    flag = lambda c: F.coalesce(F.col(c), F.lit(False))
+    def flag(c):
+        return F.coalesce(F.col(c), F.lit(False))
     faults = F.array_sort(F.array_compact(F.array(
         F.when(F.coalesce(F.col("members"), F.lit(0)) == 0, F.lit("no_members")),
         F.when(flag("bad_name"), F.lit("bad_name")),
@@ -324,7 +325,8 @@ def audit_workbook_links(sh: DataFrame, mem: DataFrame) -> DataFrame:
     )
     j = per_wb.join(wb_parts, on="file_id", how="left").join(shared, on="file_id", how="left").join(
         rep_id, on="file_id", how="left")
-    flag = lambda c: F.coalesce(F.col(c), F.lit(False))
+    def flag(c):
+        return F.coalesce(F.col(c), F.lit(False))
     faults = F.array_sort(F.array_compact(F.array(
         F.when(~flag("has_wb") | ~flag("has_rels"), F.lit("missing_workbook_part")),
         F.when(flag("repeated"), F.lit("repeated_sheet_id")),

@@ -146,7 +146,7 @@ def test_publish_versions_and_failure_keeps_previous(spark, tmp_path, monkeypatc
 def duck(data_dir):
     con = duckdb.connect()
     base = data_dir / "sf0.01"
-    for t in ("order_records", "source_files"):
+    for t in ("order_records", "source_files", "workbook_members", "workbook_sheets", "sheet_cells"):
         con.execute(f"create view {t} as select * from read_parquet('{base}/{t}.parquet')")
     return con
 
@@ -161,6 +161,9 @@ def duck(data_dir):
     (orders.duplicate_groups, orders_sql.DUPLICATE_GROUPS_SQL),
     (orders.late_loaded_records, orders_sql.LATE_LOADED_RECORDS_SQL),
     (P.discover_sources, files_sql.DISCOVER_SOURCES_SQL),
+    (P.sheet_extent, files_sql.SHEET_EXTENT_SQL),
+    (P.audit_sheet_limits, files_sql.AUDIT_SHEET_LIMITS_SQL),
+    (P.audit_packages, files_sql.AUDIT_PACKAGES_SQL),
     (orders.check_email, orders_sql.CHECK_EMAIL_SQL),
     (orders.parse_date, orders_sql.PARSE_DATE_SQL),
     (orders.check_non_negative, orders_sql.CHECK_NON_NEGATIVE_SQL),
