@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerlint.contract import BUSINESS_FIELDS, CSV_MAX_FIELD_CHARS, REQUIRED_FIELDS, RESERVED_NAMES
 from ledgerlint.operators.joins import join_checked
 from ledgerlint.sources.csv_scan import tokenize
-from ledgerlint.sources.discover import discover_sources
+from ledgerlint.sources.discover import supported_files
 from ledgerlint.sources.tables import read_table
 
 
 def csv_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    return discover_sources(read_table(spark, base_dir, "source_files")).where(F.col("format") == "csv")
+    return supported_files(read_table(spark, base_dir, "source_files")).where(F.col("format") == "csv")
 
 
 def csv_tokens(spark: SparkSession, base_dir: str, sources: DataFrame | None = None) -> DataFrame:

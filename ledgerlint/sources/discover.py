@@ -22,19 +22,19 @@ def source_format(file_name) -> F.Column:
     return F.when(lower.endswith(".csv"), F.lit("csv")).when(lower.endswith(".xlsx"), F.lit("xlsx"))
 
 
-def discover_sources(listing: DataFrame) -> DataFrame:
-    """Regular files at depth 0 ending in .csv or .xlsx (any case), numbered per delivery.
+def supported_files(listing: DataFrame) -> DataFrame:
+    """Regular files at depth 0 ending in .csv or .xlsx (any case), with their delivery.
 
     Hidden, underscore, empty and unreadable files are kept: the audits reject
     the bad ones, so a delivery fails loudly instead of silently losing a file.
-    Output: drop_dir, batch_date, file_id, file_name, format, ordinal, plus the
-    listing's size_bytes and readable for the audits.
+    Output: drop_dir, batch_date, file_id, file_name, format, size_bytes, readable.
+    Readers that only need the files use this; ``discover_sources`` adds the
+    source order.
     """
     files = listing.where(
         (F.col("entry_type") == "file") & (F.col("depth") == 0) & source_format(F.col("file_name")).isNotNull()
     )
-    order = [F.lower(F.col("file_name")).asc(), F.col("file_name").asc(), F.col("file_id").asc()]
-    found = files.select(
+    return files.select(
         "drop_dir",
         F.to_date("modified_at").alias("batch_date"),
         "file_id",
@@ -43,5 +43,13 @@ def discover_sources(listing: DataFrame) -> DataFrame:
         "size_bytes",
         "readable",
     )
-    return group_ordinals(found, DELIVERY, order, "file_id").select(
+
+
+def discover_sources(listing: DataFrame) -> DataFrame:
+    """``supported_files`` numbered per delivery in source order (column ``ordinal``).
+
+    The order is the lower-cased name, then the exact name, then the file id.
+    """
+    order = [F.lower(F.col("file_name")).asc(), F.col("file_name").asc(), F.col("file_id").asc()]
+    return group_ordinals(supported_files(listing), DELIVERY, order, "file_id").select(
         "drop_dir", "batch_date", "file_id", "file_name", "format", "size_bytes", "readable", "ordinal")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.sources import csv_audit as C
 from ledgerlint.sources import workbooks as W
-from ledgerlint.sources.discover import DELIVERY, discover_sources
+from ledgerlint.sources.discover import DELIVERY, discover_sources, supported_files
 from ledgerlint.operators.joins import join_checked
 from ledgerlint.session import materialize
 from ledgerlint.sources.tables import read_table
@@ -39,18 +39,24 @@ class SourceAudit:
             return df
         return join_checked(df, self.listing.select("file_id"), on="file_id", how="left_semi")
 
+    @cached_property
+    def files(self) -> DataFrame:
+        listing = self.listing if self.listing is not None else read_table(self.spark, self.base_dir, "source_files")
+        return supported_files(listing)
+
     @cached_property
     def sources(self) -> DataFrame:
+        """The supported files numbered in source order, for verdicts that name the first fault."""
         listing = self.listing if self.listing is not None else read_table(self.spark, self.base_dir, "source_files")
         return discover_sources(listing)
 
     @cached_property
     def csv_sources(self) -> DataFrame:
-        return self.sources.where(F.col("format") == "csv")
+        return self.files.where(F.col("format") == "csv")
 
     @cached_property
     def xlsx_sources(self) -> DataFrame:
-        return self.sources.where(F.col("format") == "xlsx")
+        return self.files.where(F.col("format") == "xlsx")
 
     @cached_property
     def csv_tokens(self) -> DataFrame:
@@ -130,7 +136,7 @@ class SourceAudit:
         unreadable = self.xlsx_sources.where(~F.col("readable")).select(
             "file_id", F.lit(0).alias("sheet_index"), F.lit("unreadable").alias("rule"),
             F.lit("discover_sources").alias("audit"))
-        sources = self.sources.select("file_id")
+        sources = self.files.select("file_id")
         all_rules = (
             file_rules(self.audit_csv, "audit_csv")
             .unionByName(headers)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint import contract as K
 from ledgerlint.functions.money import shortest_double_text
-from ledgerlint.sources.discover import discover_sources
+from ledgerlint.sources.discover import supported_files
 from ledgerlint.sources.tables import read_table
 
 SHEET = ["file_id", "sheet_index"]
@@ -23,7 +23,7 @@ DATA_TABLE_ATTRS = ("ca", "dt2D", "dtr", "r1", "r2", "del1", "del2")
 
 
 def xlsx_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    return discover_sources(read_table(spark, base_dir, "source_files")).where(F.col("format") == "xlsx")
+    return supported_files(read_table(spark, base_dir, "source_files")).where(F.col("format") == "xlsx")
 
 
 def sheets(spark: SparkSession, base_dir: str) -> DataFrame:
