@@ -442,3 +442,16 @@ SELECT f.drop_dir, CAST(count(*) AS BIGINT) AS total_records,
 FROM classed c LEFT JOIN source_files f ON c.source_file = f.file_name
 GROUP BY f.drop_dir
 """
+
+# The Summary view: header, five metrics as text, a blank line, the overlap note.
+SUMMARY_TABLE_SQL = f"""
+WITH s AS ({SUMMARY_SQL})
+SELECT CAST(1 AS INTEGER) AS line, 'Metric' AS metric, 'Value' AS value
+UNION ALL SELECT 2, 'Total Records', CAST(total_records AS VARCHAR) FROM s
+UNION ALL SELECT 3, 'Valid Records', CAST(valid_records AS VARCHAR) FROM s
+UNION ALL SELECT 4, 'Invalid Records', CAST(invalid_records AS VARCHAR) FROM s
+UNION ALL SELECT 5, 'Duplicate Records', CAST(duplicate_records AS VARCHAR) FROM s
+UNION ALL SELECT 6, 'Total Paid Amount (USD)', paid_total FROM s
+UNION ALL SELECT 7, NULL, NULL
+UNION ALL SELECT 8, 'Invalid and duplicate record counts may overlap.', NULL
+"""

@@ -177,6 +177,7 @@ def duck(data_dir):
     (orders.source_quality, orders_sql.SOURCE_QUALITY_SQL),
     (orders.top_customers_by_paid, orders_sql.TOP_CUSTOMERS_BY_PAID_SQL),
     (orders.normalize_text_job, orders_sql.NORMALIZE_TEXT_SQL),
+    (reports.summary_table, orders_sql.SUMMARY_TABLE_SQL),
     (orders.format_errors, orders_sql.FORMAT_ERRORS_SQL),
     (orders.invalid_records, orders_sql.INVALID_RECORDS_SQL),
     (orders.duplicate_records, orders_sql.DUPLICATE_RECORDS_SQL),
