@@ -7,7 +7,8 @@ raises it, a negation before it or speech that is only reported lowers it. A tex
 score comes from its matched clauses together, never from words by themselves.
 
 Which words insult is learned from labelled documents, as word beginnings that occur in
-toxic texts far more often than in others, so inflected forms are found as well.
+toxic texts far more often than in others, so inflected forms are found as well. How
+much weight makes a text toxic is learned from the same documents.
 Context words are given below. Null and empty texts match nothing and get the prior
 score. Without labels only threats give weight. An empty table gives an empty result.
 """
@@ -17,15 +18,17 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, log
+from math import exp, log1p
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xxhash import xxh3_64_intdigest
+
 from ledgerlint.llm.storage import saved
 
 #: Context words in English, German, French and Spanish.
@@ -42,6 +45,10 @@ REACH = 4
 BEGINNINGS, LEARNED_DOCUMENTS = range(4, 9), 40_000
 #: Evidence (twice the log-likelihood ratio) that a beginning needs, and entries kept at most.
 EVIDENCE, ENTRIES = 24.0, 5_000
+#: How much more often an entry must occur in toxic texts.
+LIFT = 4.0
+#: Slope and intercept used without labels, and the pull towards 0 when they are learned.
+UNTRAINED, RIDGE = (2.0, -3.0), 0.01
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE = re.compile(r"[.,;:!?\n|]+")
@@ -91,10 +98,15 @@ def clause_weight(tags: list[tuple[str, float]]) -> float:
 
 
 class Lexicon:
-    """Finds the clauses that hold an insult or a threat and weighs them."""
+    """Finds the clauses that hold an insult or a threat, weighs them and scores texts.
+
+    ``insults`` has each entry's weight, the best supported entry first. ``scale`` holds
+    the slope and the intercept of the log-odds over the logarithm of a text's weight.
+    """
 
-    def __init__(self, insults: dict[str, float], prior: float):
-        self.insults, self.prior = insults, prior
+    def __init__(self, insults: dict[str, float], scale: tuple[float, float]):
+        self.insults, self.scale = insults, scale
+        self.order = {entry: k for k, entry in enumerate(insults)}
         self.context = dict.fromkeys(TARGETS, "target") | dict.fromkeys(NEGATIONS, "negation") | dict.fromkeys(REPORTS, "report")
         self.search = ahocorasick.Automaton()
         for entry in [*insults, *THREATS]:
@@ -103,8 +115,9 @@ class Lexicon:
             self.search.make_automaton()
 
     def insult(self, word: str) -> float:
-        """The greatest weight of any known beginning of a word."""
-        return max((self.insults.get(word[:k], 0.0) for k in (*BEGINNINGS, len(word)) if k <= len(word)), default=0.0)
+        """The weight of the best supported entry that a word begins with."""
+        known = [word[:k] for k in {*BEGINNINGS, len(word)} if word[:k] in self.order]
+        return self.insults[min(known, key=self.order.__getitem__)] if known else 0.0
 
     def tags(self, clause: str) -> list[tuple[str, float]]:
         out = []
@@ -127,17 +140,24 @@ class Lexicon:
         return total
 
     def score(self, text: str) -> float:
-        """The probability that the text is toxic: prior odds times what its clauses weigh."""
-        odds = self.prior + (self.weight(text) if len(self.search) else 0.0)
+        """The probability that a lower-case text is toxic, from what its clauses weigh."""
+        slope, base = self.scale
+        odds = base + slope * log1p(self.weight(text) if len(self.search) else 0.0)
         return 1 / (1 + exp(-min(max(odds, -30.0), 30.0)))
 
 
+def _gist(text: str) -> int:
+    """The same number for most near copies of a text: the least hash of four words in a row."""
+    words = _WORD.findall(text)
+    return min(xxh3_64_intdigest(" ".join(words[k : k + 4])) for k in range(max(1, len(words) - 3))) >> 1
+
+
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the labelled documents in which each word beginning occurs, by label."""
     seen = (Counter(), Counter())
     for batch in batches:
-        for text, toxic in zip(pc.utf8_lower(batch["text"]).to_pylist(), batch["toxic"].to_pylist()):
-            words = set(_WORD.findall(text or ""))
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            words = set(_WORD.findall(text))
             seen[toxic].update({w[:k] for w in words for k in BEGINNINGS if k <= len(w)} | words)
     for toxic, counts in enumerate(seen):
         names, held = list(counts), list(counts.values())
@@ -157,34 +177,57 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id")).limit(LEARNED_DOCUMENTS)
-    learned = saved(docs.where("text <> ''").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled-texts")
+    texts = docs.where("text <> ''").select("doc_id", F.lower("text").alias("text")).join(F.broadcast(known), "doc_id")
+    gist = F.pandas_udf(lambda texts: texts.map(_gist), "long")
+    texts = texts.select("text", F.col("toxic").cast("int").alias("toxic"), gist("text").alias("gist"))
+    learned = saved(texts.repartition("gist").dropDuplicates(["gist", "toxic"]).select("text", "toxic"), "labelled-texts")
     sizes = learned.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     toxic, clean = sizes["toxic"], sizes["n"] - sizes["toxic"]
-    prior = log((toxic + 1) / (clean + 1)) if sizes["n"] else -3.0
     if not toxic or not clean:
-        return Lexicon({}, prior)
-    counts = learned.repartition(learned.sparkSession.sparkContext.defaultParallelism).mapInArrow(_beginnings, "entry string, toxic long, clean long")
+        return Lexicon({}, UNTRAINED)
+    counts = learned.mapInArrow(_beginnings, "entry string, toxic long, clean long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     share = toxic / (toxic + clean)
     rate_a, rate_b = (F.col("a") + 0.5) / (toxic + 1), (F.col("b") + 0.5) / (clean + 1)
     n = F.col("a") + F.col("b")
-    evidence = 2 * (F.col("a") * F.log(F.col("a") / (n * share)) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - share)))).otherwise(0.0))
-    kept = counts.where((F.col("a") > 2) & (rate_a > 8 * rate_b)).select("entry", F.log(rate_a / rate_b).alias("weight"), evidence.alias("evidence"))
-    kept = kept.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "entry").limit(ENTRIES)
-    return Lexicon({r["entry"]: r["weight"] for r in kept.collect()}, prior)
+    in_clean = F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - share)))).otherwise(0.0)
+    evidence = 2 * (F.col("a") * F.log(F.col("a") / (n * share)) + in_clean)
+    kept = counts.where((F.col("a") > 2) & (rate_a > LIFT * rate_b))
+    kept = kept.select("entry", F.log(rate_a / rate_b).alias("weight"), evidence.alias("evidence")).where(F.col("evidence") >= EVIDENCE)
+    kept = kept.orderBy(F.desc("evidence"), F.length("entry"), "entry").limit(ENTRIES)
+    found = Lexicon({r["entry"]: r["weight"] for r in kept.collect()}, UNTRAINED)
+    return Lexicon(found.insults, fit_scale(learned, found))
+
+
+def fit_scale(learned: DataFrame, lexicon: Lexicon) -> tuple[float, float]:
+    """Slope and intercept of toxicity's log-odds over the logarithm of a text's weight, by logistic regression."""
+    weight = _over_texts(lexicon, "weight")(F.col("text"))
+    bins = learned.groupBy(F.round(F.log1p(weight), 1).alias("x"), "toxic").count().collect()
+    x, y, n = (np.array([r[c] for r in bins], float) for c in ("x", "toxic", "count"))
+    rows, fit = np.stack((x, np.ones(len(x))), axis=1), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(rows @ fit, -30, 30)))
+        curve = (rows * (n * p * (1 - p))[:, None]).T @ rows + RIDGE * np.eye(2)
+        fit = fit + np.linalg.solve(curve, rows.T @ (n * (y - p)) - RIDGE * fit)
+    return max(float(fit[0]), 0.0), float(fit[1])
+
+
+def _over_texts(lexicon: Lexicon, method: str):
+    """A column function that applies one of the lexicon's methods to lower-case texts."""
+    insults, scale = lexicon.insults, lexicon.scale
+
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = getattr(Lexicon(insults, scale), method)
+        for texts in batches:
+            yield texts.map(own).astype("float64")
+
+    return F.pandas_udf(apply, "double")
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score`` to all documents, from their whole texts."""
-    insults, prior = lexicon.insults, lexicon.prior
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = Lexicon(insults, prior)
-        for texts in batches:
-            yield texts.map(own.score).astype("float64")
-
-    return docs.withColumn("score", score(F.lower(F.coalesce("text", F.lit("")))))
+    text = F.lower(F.coalesce("text", F.lit("")))
+    return docs.withColumn("score", _over_texts(lexicon, "score")(text))
 
 
 #: A document whose score reaches this is taken for toxic.
