@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlint.llm.selection import split_by_ids
 from ledgerlint.llm.storage import file_system, new_folder, saved
 
 #: Payloads below this size are always stored in full.
@@ -115,7 +116,9 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     keys = saved(keys, "warc-keys")
     stored = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = keys.join(stored, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", "html", F.sha1(payload).alias("sha1")).join(revisits, "page_id", "left")
+    revisits = saved(revisits, "warc-revisits")
+    maybe, rest = split_by_ids(pages.select("page_id", "url", "html", F.sha1(payload).alias("sha1")), revisits, "page_id")
+    return maybe.join(revisits, "page_id", "left").unionByName(rest.withColumn("refers_to", F.lit(None).cast("long")))
 
 
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:
