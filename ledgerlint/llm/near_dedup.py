@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerlint.llm.grouping import components, in_blocks, linked, whole_groups
+from ledgerlint.llm.selection import with_ids
 from ledgerlint.llm.storage import saved
-from ledgerlint.llm.words import split_words
+from ledgerlint.llm.words import large_texts, split_words
 
 SHINGLE_WORDS = 5
 #: 2**7 registers; 32 bands of 4. Of pairs at similarity 0.8, fewer than one in ten million share no band.
@@ -55,7 +56,7 @@ def _mix(x: np.ndarray, seed: int) -> np.ndarray:
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of at most 4095 texts as 52-bit hashes, sorted, and where each text's begin."""
-    starts, codes, words = split_words(pc.ascii_lower(texts.cast(pa.large_string())))
+    starts, codes, words = split_words(pc.ascii_lower(large_texts(texts)))
     hashed = np.fromiter(map(xxh3_64_intdigest, words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
     row = hashed[codes]
     counts = np.diff(starts)
@@ -118,7 +119,7 @@ SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary,
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(1).cast(pa.large_string())
+        texts = batch.column(1)
         for first, last in _slices(texts):
             values, edges = shingles(texts[first:last])
             registers = sketches(values, edges)
@@ -215,7 +216,7 @@ def _confirm(percent: int):
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(1).cast(pa.large_string())
+        texts = batch.column(1)
         for first, last in _slices(texts):
             values, edges = shingles(texts[first:last])
             data = values.tobytes()
@@ -246,8 +247,9 @@ def find_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     clusters = components(tasks.mapInArrow(_compare(percent / 100), "a long, b long"))
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("held"))
-    clusters = saved(clusters.join(sizes, "component"), "near-clusters")
-    found = texts.withColumn("node", F.xxhash64("doc_id")).join(clusters, "node").select("doc_id", "text", "component", "held")
+    ids = alone.select("doc_id").distinct().withColumn("node", F.xxhash64("doc_id"))
+    clusters = saved(ids.join(clusters.join(sizes, "component"), "node").select("doc_id", "component", "held"), "near-clusters")
+    found = with_ids(texts, clusters).select("doc_id", "text", "component", "held")
     sets = found.mapInArrow(_full_sets, "doc_id long, cluster long, held long, n_shingles long, shingles binary")
     blocks = in_blocks(sets.withColumn("place", F.col("doc_id")), "cluster", SET_BLOCK)
     blocks = blocks.select("task", "doc_id", "n_shingles", "shingles").repartition("task").sortWithinPartitions("task")
