@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlint.llm.selection import split_by_ids
 from ledgerlint.llm.storage import saved
 
 #: Entries that a bucket holds before its directory slot doubles.
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 100_000
 #: Leading key bits the directory can use: at most 2**12 slots, which bounds its size.
 DIRECTORY_BITS = 12
 
@@ -93,9 +94,15 @@ def find_exact_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES, bits: int
 
 def remove_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without copies: of equal texts the row with the smallest ``doc_id``, once."""
-    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return found.withColumn("_text", F.xxhash64(normalized(F.col("text")))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    found = saved(find_exact_copies(docs).select("doc_id", "kept"), "exact-found")
+    # Only rows with a copy, or whose id comes twice, have to meet their answer.
+    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    doubtful = saved(ids.where("rows > 1 OR NOT kept"), "exact-doubtful")
+    maybe, rest = split_by_ids(docs, doubtful)
+    dropped = doubtful.where("NOT kept").select("doc_id")
+    maybe = maybe.join(dropped, maybe["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    keyed = maybe.withColumn("_text", F.xxhash64(normalized(F.col("text"))))
+    return rest.unionByName(keyed.dropDuplicates(["doc_id", "_text"]).drop("_text"))
 
 
 def exact_copies(spark, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -113,7 +114,7 @@ def find_notices(text: str, notices: dict[str, list[str]], coverage: float = COV
                 if w in places:
                     places[w].append(k)
         # A notice may lack some words: with more rare words tried than can be missing, one of them is there.
-        missing = int((1 - coverage) * len(notice)) + 1
+        missing = len(notice) - ceil(coverage * len(notice)) + 1
         rare = sorted({w for w in notice if places[w]}, key=lambda w: (len(places[w]), w))[:missing]
         done = -1
         for at in sorted({k for w in rare for k in places[w]}):

@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlint.llm.selection import split_by_ids
 from ledgerlint.llm.storage import saved
 
 #: Bins of each text measure.
@@ -128,6 +129,16 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total:
     return rated.select("doc_id", "tokens", "posterior", "rate", copies.alias("copies"))
 
 
+def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents, each as often as ``copies`` says. Most stay as they are; only the others move."""
+    changed = saved(mixed.where("copies <> 1").select("doc_id", "copies").distinct(), "mix-changed")
+    maybe, rest = split_by_ids(docs, changed)
+    asked = changed.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    found = maybe.join(asked, maybe["doc_id"].eqNullSafe(asked["_id"]), "left")
+    times = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))
+    return rest.unionByName(found.withColumn("_copy", F.explode(times)).select(docs.columns))
+
+
 #: The mix wanted of a training corpus, by the label that raters gave a document's quality.
 QUALITY_TARGETS = {"good": 0.97, "poor": 0.03}
 
