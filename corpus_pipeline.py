@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.exact_dedup import remove_exact_copies
-from ledgerlint.llm.mixing import QUALITY_TARGETS, mix, quality_labels
+from ledgerlint.llm.mixing import QUALITY_TARGETS, mix, quality_labels, take_copies
 from ledgerlint.llm.near_dedup import find_near_copies
 from ledgerlint.llm.packing import pack_documents
+from ledgerlint.llm.selection import without_ids
 from ledgerlint.llm.storage import saved
 from ledgerlint.llm.toxicity import THRESHOLD, learn, score_toxicity
 from ledgerlint.llm.words import vocabulary_file
@@ -31,16 +32,14 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    dropped = find_near_copies(docs, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = saved(find_near_copies(docs, percent=80).where("NOT kept").select("doc_id"), "near-dropped")
+    return without_ids(docs, dropped)
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many copies of each document as bring good and poor text to their target shares."""
     labels = quality_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    copies = mix(docs, labels, QUALITY_TARGETS).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return repeated.select(docs.columns)
+    return take_copies(docs, mix(docs, labels, QUALITY_TARGETS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
