@@ -10,13 +10,24 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose token ids a worker keeps between batches; beyond it the cache starts anew.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 600_000
+
+
+def large_texts(texts: pa.Array) -> pa.Array:
+    """Texts as large strings without nulls.
+
+    A slice is copied first: Arrow's ASCII functions misread one that was cast.
+    """
+    if texts.offset:
+        texts = pa.concat_arrays([texts, texts[:0]])
+    return pc.fill_null(texts.cast(pa.large_string()), "")
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -26,8 +37,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     word its index in the dictionary) and the dictionary of distinct words. A null or
     blank text has no words.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(texts)
+    lists = pc.ascii_split_whitespace(large_texts(texts))
     words = lists.flatten()
     starts = np.asarray(lists.offsets, dtype=np.int64)
     starts = starts - starts[0]
@@ -46,6 +56,25 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def _byte_table() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: its own if printable, else one from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return dict(zip(printable, printable)) | {b: 256 + k for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_table()
+
+
+def _byte_letters(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
+def _simple(word: str) -> bool:
+    """Whether a word is small letters only, composed as far as possible, so that no normalizer changes it."""
+    return word.isalpha() and word.islower() and (word.isascii() or (word == word.lower() and is_normalized("NFC", word)))
+
+
 class WordTokenizer:
     """Token ids of whole texts for tokenizers whose pieces never span white space.
 
@@ -58,8 +87,11 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
-        self.divider = min(special.items(), default=None)
+        # Whether a word of small letters alone may go to the model itself: it must come out as it does from a whole text.
+        probe = "probe élève straße"
+        whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
+        parts = [t.id for w in probe.split() for t in self.tokenizer.model.tokenize(_byte_letters(w))]
+        self.bare = whole == parts
         self._forget()
 
     def _forget(self) -> None:
@@ -78,25 +110,39 @@ class WordTokenizer:
         return out
 
     def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row and their number for each word.
-
-        Words are encoded many at a time with a special token between them, which
-        costs far less than one call for each.
-        """
-        encode = self.tokenizer.encode_batch_fast
-        if self.divider is None or any(self.divider[1] in w for w in words):
-            encoded = [e.ids for e in encode(words, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            return np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum())), lengths
-        mark, text = self.divider
-        joined = [text.join(words[i : i + 1000]) + text for i in range(0, len(words), 1000)]
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encode(joined, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == mark)
-        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
+        """Ids of all words in a row and their number for each word."""
+        bare, model = self.bare, self.tokenizer.model.tokenize
+        found = [
+            [t.id for t in model(_byte_letters(w))] if bare and _simple(w) else None
+            for w in words
+        ]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        for at in range(0, len(rest), 20_000):
+            part = rest[at : at + 20_000]
+            for k, e in zip(part, self.tokenizer.encode_batch_fast([words[k] for k in part], add_special_tokens=False)):
+                found[k] = e.ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     def _learn(self, words: list[str]) -> None:
-        new, lengths = self._ids(words)
-        total, first = int(lengths.sum()), self.words
+        """Keep the ids of new words. A full stop or comma after a letter is a piece of its own, so the stem is learned."""
+        ended = [w for w in words if len(w) > 1 and w[-1] in ",." and w[-2].isalpha() and self.bare]
+        stems = dict.fromkeys(w[:-1] for w in ended if w[:-1] not in self.known)
+        stems.update(dict.fromkeys({w[-1] for w in ended} - self.known.keys()))
+        plain = [*dict.fromkeys([*stems, *(set(words) - set(ended))])]
+        self._keep(plain, *self._ids(plain))
+        if ended:
+            stem = np.fromiter((self.known[w[:-1]] for w in ended), np.int64, len(ended))
+            mark = np.fromiter((self.known[w[-1]] for w in ended), np.int64, len(ended))
+            lengths = self.lengths[stem] + 1
+            ends = np.cumsum(lengths)
+            ids = np.empty(int(ends[-1]), np.uint32)
+            ids[ends - 1] = self.ids[self.starts[mark]]
+            ids[ranges(ends - lengths, lengths - 1)] = self.ids[ranges(self.starts[stem], lengths - 1)]
+            self._keep(ended, ids, lengths)
+
+    def _keep(self, words: list[str], new: np.ndarray, lengths: np.ndarray) -> None:
+        total, first = len(new), self.words
         self.starts = _room(self.starts, first + len(words))
         self.lengths = _room(self.lengths, first + len(words))
         self.ids = _room(self.ids, self.used + total)
@@ -137,7 +183,7 @@ def _lower_ascii(texts: pa.Array) -> pa.Array:
     Left alone where it could change an id: beside combining marks, which compose
     with small letters only, and where a special token's text could arise.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = large_texts(texts)
     if pc.any(pc.match_substring_regex(texts, "[\u0300-\u036f]|<\\|")).as_py():
         return texts
     return pc.ascii_lower(texts)
@@ -154,7 +200,7 @@ def vocabulary_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def text_slices(batch: pa.RecordBatch, column: str, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``size`` bytes of text, or one longer text."""
     held = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64)) // size
     cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), batch.num_rows]
