@@ -28,6 +28,8 @@ from ledgerlint.llm.storage import saved
 BINS = 16
 #: Steps of the rate fit at most, and the relative distance from the targets at which it ends.
 STEPS, CLOSE_ENOUGH = 60, 1e-6
+#: Relative gain that counts as progress, and steps without any after which the fit ends.
+LEAST_GAIN, PATIENCE = 1e-3, 3
 
 
 def measures(text: Column, words: Column) -> list[Column]:
@@ -89,29 +91,33 @@ def fit_rates(rows: DataFrame, shares: list[float], total: float | None = None)
     """Projected-gradient steps that bring expected tokens to ``shares`` of ``total``.
 
     ``rows`` holds ``tokens`` and ``posterior``. ``total`` defaults to the tokens at
-    hand. The gradient is scaled by the curvature of the squared distance, the same
-    few sums for all documents, so a handful of steps usually does.
+    hand. The gradient is scaled by the curvature of the squared distance over the
+    documents whose rate isn't held at 0, so a handful of steps usually does. Targets out
+    of reach are come as close to as steps still gain.
     """
     size = range(len(shares))
     p, t = [F.col("posterior")[k] for k in size], F.col("tokens")
-    first = rows.agg(F.sum(t).alias("n"), *[F.sum(t * p[i] * p[j]).alias(f"c{i}_{j}") for i in size for j in size]).first()
-    if not first["n"]:
-        return []
-    goal = np.array(shares, float) / sum(shares) * (total or first["n"])
-    curve = np.array([[first[f"c{i}_{j}"] for j in size] for i in size], float)
-    scale = np.linalg.pinv(curve, rcond=1e-9, hermitian=True)
-    steps, best = [], np.inf
-    length = 1.0
-    for _ in range(STEPS):
-        got = rows.agg(*[F.sum(t * p[k] * _rate(steps)).alias(f"t{k}") for k in size]).first()
-        off = np.array([got[k] for k in size], float) - goal
-        if np.linalg.norm(off) <= CLOSE_ENOUGH * np.linalg.norm(goal):
+    steps, best, kept, length, idle = [], np.inf, 0, 1.0, 0
+    while len(steps) <= STEPS and idle < PATIENCE:
+        moved = rows.select("tokens", "posterior", _rate(steps).alias("rate"))
+        free = F.when(F.col("rate") > 0, t)
+        got = moved.agg(
+            F.sum(t), *[F.sum(t * p[k] * F.col("rate")) for k in size], *[F.sum(free * p[i] * p[j]) for i in size for j in size]
+        ).first()
+        if not got[0]:
+            return []
+        sums = np.array([x or 0.0 for x in got[1:]], float)
+        goal = np.array(shares, float) / sum(shares) * (total or got[0])
+        off, curve = sums[: len(size)] - goal, sums[len(size) :].reshape(len(size), len(size))
+        distance = np.linalg.norm(off)
+        better = distance < (1 - LEAST_GAIN) * best
+        if better:
+            best, kept = distance, len(steps)
+        idle, length = (0, length) if better else (idle + 1, length / 2)
+        if distance <= CLOSE_ENOUGH * np.linalg.norm(goal):
             break
-        if np.linalg.norm(off) > best:
-            length /= 2
-        best = min(best, np.linalg.norm(off))
-        steps.append(length * scale @ off)
-    return steps
+        steps.append(length * np.linalg.pinv(curve, rcond=1e-9, hermitian=True) @ off)
+    return steps[:kept]
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None) -> DataFrame:
