@@ -43,7 +43,7 @@ MARGIN = 4.5
 #: Rows that a task compares with each other: sketches, and documents with their full sets.
 SKETCH_BLOCK, SET_BLOCK = 1024, 256
 #: Words hashed at a time.
-SLICE_WORDS = 2_000_000
+SLICE_WORDS = 500_000
 
 
 def _mix(x: np.ndarray, seed: int) -> np.ndarray:
