@@ -123,11 +123,11 @@ def shortest_double_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double (like Python's repr).
 
     Tries 1 to 17 significant digits and keeps the first that round-trips.
-    Non-finite values give null.
+    Always plain digits: 100, never 1e+02. Non-finite values give null.
     """
     cands = [
         F.when(F.format_string(f"%.{p}g", x).try_cast("double") == x, F.format_string(f"%.{p}g", x))
         for p in range(1, 18)
     ]
     finite = ~(F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(x.isNotNull() & finite, F.coalesce(*cands))
+    return F.when(x.isNotNull() & finite, expand_exponent(F.coalesce(*cands)))

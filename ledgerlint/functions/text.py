@@ -14,6 +14,18 @@ from ledgerlint.contract import WHITESPACE
 WS_CLASS = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in WHITESPACE) + "]"
 
 
+def named_values(names: Column, values: Column) -> Column:
+    """Map from each name to the value at its position; a repeated name keeps its first value.
+
+    Unlike a plain map it never fails on a repeated name, so one malformed source
+    can't stop a job over others. Positions without a value map to null.
+    """
+    entries = F.transform(names, lambda name, i: F.struct(
+        name.alias("name"), F.try_element_at(values, i + 1).alias("value"), i.alias("at")))
+    first = F.filter(entries, lambda e: F.array_position(names, e["name"]) == e["at"] + 1)
+    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["name"], e["value"])))
+
+
 def ws_trim(c: Column) -> Column:
     """Strip leading and trailing Unicode whitespace, as Python's str.strip does."""
     return F.btrim(c, F.lit(WHITESPACE))

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.session import checkpoint_dir
+from ledgerlint.session import lasting_dir
 
 VIEW_FOLDERS = {
     "Summary": "summary",
@@ -61,7 +61,7 @@ class PublishResult:
 
 def report_root(spark: SparkSession, name: str) -> str:
     """Default report location: a folder named for the report under the shared work folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlint-reports/{name}"
+    return f"{lasting_dir(spark).rstrip('/')}/ledgerlint-reports/{name}"
 
 
 def row_checksum(columns: list[str]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.contract import BUSINESS_FIELDS, CSV_MAX_FIELD_CHARS, REQUIRED_FIELDS, RESERVED_NAMES
+from ledgerlint.functions.text import named_values
 from ledgerlint.operators.joins import join_checked
 from ledgerlint.sources.csv_scan import tokenize
 from ledgerlint.sources.discover import supported_files
@@ -118,8 +119,7 @@ def passing_csv_files(sources: DataFrame, facts: DataFrame) -> DataFrame:
 def bind_records(tokens: DataFrame) -> DataFrame:
     """Record tokens -> cells bound to header names (short rows padded with null)."""
     rec = tokens.where((F.col("row_type") == "record") & ~F.col("quote_fault"))
-    padded = F.transform(F.sequence(F.lit(1), F.size("header")), lambda i: F.try_element_at(F.col("cells"), i))
-    bound = rec.withColumn("_m", F.map_from_arrays(F.col("header"), padded))
+    bound = rec.withColumn("_m", named_values(F.col("header"), F.col("cells")))
     core = set(BUSINESS_FIELDS)
     return bound.select(
         "file_id", "source_row", "line_count",

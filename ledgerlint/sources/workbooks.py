@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint import contract as K
 from ledgerlint.functions.money import shortest_double_text
+from ledgerlint.functions.text import named_values
 from ledgerlint.sources.discover import supported_files
 from ledgerlint.sources.tables import read_table
 
@@ -190,7 +191,9 @@ def sheet_header_audit(ws: DataFrame, c: DataFrame) -> DataFrame:
 def sheet_records(ws: DataFrame, c: DataFrame) -> DataFrame:
     """One record per row 2..last_row of every data sheet, blank interior rows kept.
 
-    Cells bind to row-1 names by column. Output: file_id, sheet_index,
+    Cells bind to row-1 names by column. Every header name gets a cell, null where
+    the row stores none; a repeated name keeps its first column, and of different
+    cells stored for one position the smallest counts. Output: file_id, sheet_index,
     source_sheet, source_row, six business cells, extras map, formula_fields.
     """
     classes = classify_sheets(ws, c).where(F.col("sheet_class") == "data")
@@ -200,12 +203,15 @@ def sheet_records(ws: DataFrame, c: DataFrame) -> DataFrame:
     names = header_cells(c).where(F.col("name").isNotNull()).select(*SHEET, "col_num", "name")
     body = c.where((F.col("row_num") > 1) & (F.col("cell_kind") != "blank")).select(
         *SHEET, F.col("row_num").alias("source_row"), "col_num", typed_cell(c).alias("cell"))
-    named = body.join(names, on=[*SHEET, "col_num"], how="inner")
-    per_row = named.groupBy(*SHEET, "source_row").agg(
-        F.array_sort(F.collect_list(F.struct("col_num", "name", "cell"))).alias("_cells"))
-    j = rows.join(per_row, on=[*SHEET, "source_row"], how="left")
-    entries = F.coalesce(F.col("_cells"), F.array())
-    m = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["name"], e["cell"])))
+    headers = names.groupBy(*SHEET).agg(F.array_sort(F.collect_set(F.struct("col_num", "name"))).alias("_header"))
+    per_row = body.groupBy(*SHEET, "source_row").agg(
+        F.array_sort(F.collect_list(F.struct("col_num", "cell"))).alias("_cells"))
+    j = rows.join(headers, on=SHEET, how="left").join(per_row, on=[*SHEET, "source_row"], how="left")
+    by_column = named_values(F.col("_cells.col_num"), F.col("_cells.cell"))
+    j = j.withColumn("_columns", by_column).withColumn("_entries", F.transform(
+        "_header", lambda h: F.struct(h["col_num"], h["name"], F.col("_columns").getItem(h["col_num"]).alias("cell"))))
+    entries = F.col("_entries")
+    m = named_values(F.col("_entries.name"), F.col("_entries.cell"))
     core = set(K.BUSINESS_FIELDS)
     return j.select(
         *SHEET, "source_sheet", "source_row",
@@ -282,7 +288,7 @@ def audit_packages(sources: DataFrame, mem: DataFrame) -> DataFrame:
 def resolve_target(target: Column) -> tuple[Column, Column]:
     """(resolved member path, escapes) for a relationship target of xl/workbook.xml."""
     absolute = target.startswith("/")
-    base = F.when(absolute, F.substring(target, 2, 1_000_000)).otherwise(F.concat(F.lit("xl/"), target))
+    base = F.when(absolute, F.regexp_replace(target, "^/", "")).otherwise(F.concat(F.lit("xl/"), target))
     segs = F.split(base, "/")
     # Walk the segments with a stack: '..' pops (or marks an escape), '.' and '' are skipped.
     walked = F.aggregate(

@@ -211,3 +211,17 @@ def test_loaded_orders_publish_and_verify(spark, data_dir, tmp_path):
 def test_reference_sql_lower_case_is_full(duck, text):
     got = duck.execute(f"SELECT {orders_sql._lower('x')} FROM (SELECT ? AS x)", [text]).fetchall()[0][0]
     assert got == text.lower()
+
+
+def test_every_header_name_gets_a_cell_and_repeated_names_do_no_harm(spark, tmp_path):
+    cells = header_cells(1, [*HEAD, "Note", "Rate", "Note"]) + [
+        text(1, 1, 2, 1, "A"), text(1, 1, 2, 7, "first"), text(1, 1, 2, 9, "second"),
+        (1, 1, 2, 8, "number", None, 100.0, None, None, None, None, 0),
+        text(1, 1, 3, 1, "B"), text(1, 1, 3, 1, "A"),
+    ]
+    base = workbook(spark, tmp_path, [sheet(1, "Orders")], cells)
+    recs = {r["source_row"]: r for r in P.sheet_records(spark, base).collect()}
+    assert recs[2]["extras"] == {"Note": ("text", "first"), "Rate": ("number", "100")}
+    assert recs[3]["extras"] == {"Note": None, "Rate": None}
+    assert recs[3]["order_id"] == ("text", "A")
+    assert not P.audit_file_drop(spark, base).collect()[0]["passes"]
