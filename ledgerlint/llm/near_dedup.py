@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest
 from ledgerlint.llm.grouping import components, in_blocks, linked, whole_groups
 from ledgerlint.llm.selection import with_ids
 from ledgerlint.llm.storage import saved
-from ledgerlint.llm.words import large_texts, split_words
+from ledgerlint.llm.words import frees_memory, large_texts, split_words
 
 SHINGLE_WORDS = 5
 #: 2**7 registers; 32 bands of 4. Of pairs at similarity 0.8, fewer than one in ten million share no band.
@@ -117,6 +117,7 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
 
 
+@frees_memory
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1)
@@ -214,6 +215,7 @@ def _confirm(percent: int):
     return confirm
 
 
+@frees_memory
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerlint.llm.storage import saved
+from ledgerlint.llm.words import frees_memory
 
 #: Context words in English, German, French and Spanish.
 TARGETS = "you your you're he she they them these those people du dich ihr euch sie tu toi vous ils elles eux tú usted ustedes ellos".split()
@@ -152,6 +153,7 @@ def _gist(text: str) -> int:
     return min(xxh3_64_intdigest(" ".join(words[k : k + 4])) for k in range(max(1, len(words) - 3))) >> 1
 
 
+@frees_memory
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the labelled documents in which each word beginning occurs, by label."""
     seen = (Counter(), Counter())

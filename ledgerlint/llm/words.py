@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -20,6 +20,19 @@ import pyarrow.compute as pc
 CACHED_WORDS = 600_000
 
 
+def frees_memory(task):
+    """Make a task over Arrow batches return Arrow's spare memory when it ends; its worker lives on."""
+
+    @wraps(task)
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def large_texts(texts: pa.Array) -> pa.Array:
     """Texts as large strings without nulls.
 
