@@ -228,14 +228,14 @@ def source_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = classified_orders(spark, base_dir).where("is_duplicate")
-    return c.groupBy("dup_key").agg(
+    v = validated_orders(spark, base_dir).where(F.col("dup_key").isNotNull())
+    return v.groupBy("dup_key").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("source_file").alias("files"),
         F.count_if("is_invalid").alias("invalid_occurrences"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-    )
+    ).where(F.col("occurrences") > 1)
 
 
 def cross_file_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,8 +244,8 @@ def cross_file_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     Pre-aggregates to distinct (key, file) pairs first, so a hot key costs one
     row per file in the final shuffle rather than one per record.
     """
-    c = classified_orders(spark, base_dir).where("is_duplicate")
-    per_file = c.groupBy("dup_key", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    v = validated_orders(spark, base_dir).where(F.col("dup_key").isNotNull())
+    per_file = v.groupBy("dup_key", "source_file").agg(F.count(F.lit(1)).alias("n"))
     g = per_file.groupBy("dup_key").agg(
         F.array_sort(F.collect_list("source_file")).alias("files"),
         F.sum("n").alias("occurrences"),
@@ -254,10 +254,10 @@ def cross_file_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = classified_orders(spark, base_dir).where("is_duplicate")
+    v = validated_orders(spark, base_dir).where(F.col("dup_key").isNotNull())
     def present(col):
         return F.when(F.col(col) != "", F.col(col))
-    g = c.groupBy("dup_key").agg(
+    g = v.groupBy("dup_key").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(present("customer_name_n")).alias("distinct_customers"),
         F.count_distinct("amount_text").alias("distinct_amounts"),
@@ -267,6 +267,13 @@ def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
                    | (F.col("distinct_statuses") > 1))
 
 
+def records_without_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that duplicate flagging can't judge, as their order ID is missing; found by file, sheet and row."""
+    v = validated_orders(spark, base_dir).where(F.col("dup_key").isNull())
+    return v.select("record_id", *LINEAGE_COLS, F.lit(None).cast("bigint").alias("occurrences"),
+                    F.lit(False).alias("is_duplicate"))
+
+
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose content and lineage repeat an earlier load under a new record_id.
 
