@@ -11,10 +11,15 @@ from ledgerlint import contract as K
 from ledgerlint.functions.rules import format_errors
 
 
-def text_of(c: str, df: DataFrame) -> Column:
-    """Text of a business column that may be a tagged cell."""
-    dtype = df.schema[c].dataType.simpleString()
-    return F.col(c)["text"] if dtype.startswith("struct") else F.col(c)
+def view_headers(extras: Sequence[str], keep: Sequence[str] = (), group: Sequence[str] = ()) -> dict[str, list[str]]:
+    """The columns that each report view must have, in order."""
+    record = [*keep, *K.BUSINESS_FIELDS, *extras, *K.LINEAGE_FIELDS]
+    return {
+        K.VIEW_SUMMARY: [*group, "line", "metric", "value"],
+        K.VIEW_VALID: record,
+        K.VIEW_INVALID: [*record, K.ERROR_COLUMN, "is_duplicate"],
+        K.VIEW_DUPLICATES: [*record, K.ERROR_COLUMN, "is_invalid"],
+    }
 
 
 def valid_view(c: DataFrame, extras: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -84,10 +89,3 @@ def utf16_units(c: Column) -> Column:
 
 # Characters XML 1.0 cannot hold: C0 controls but tab, LF and CR; U+FFFE and U+FFFF.
 ILLEGAL_XML_CHARS = r"[\x{0}-\x{8}\x{B}\x{C}\x{E}-\x{1F}\x{FFFE}\x{FFFF}]"
-
-
-def exported_values(records: DataFrame, text_cols: Sequence[str], id_col: str) -> DataFrame:
-    """(id, column_name, value) for every non-null report text value of every record."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in text_cols])
-    return records.select(id_col, F.inline(pairs)).where(F.col("value").isNotNull())

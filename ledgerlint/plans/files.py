@@ -13,12 +13,13 @@ from ledgerlint import contract as K
 from ledgerlint.operators.aggregates import summarize
 from ledgerlint.operators.classify import classify
 from ledgerlint.operators.joins import join_checked
-from ledgerlint.plans.publish import publish_views, report_root
+from ledgerlint.plans.publish import publish_groups, report_root
 from ledgerlint.session import materialize
 from ledgerlint.sources import csv_audit as C
 from ledgerlint.sources import workbooks as W
 from ledgerlint.sources.discover import DELIVERY
-from ledgerlint.sources.gate import SourceAudit
+from ledgerlint.sources.gate import SourceAudit, raise_on_failed_deliveries
+from ledgerlint.sources.tables import read_table
 
 CELL_TYPE = "struct<kind:string,text:string>"
 RECORD_KEY = ["file_id", "sheet_index", "source_row"]
@@ -81,6 +82,16 @@ def audit_workbook_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return SourceAudit(spark, base_dir).audit_links
 
 
+def audit_workbook_links_scope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The link audit of every workbook, with where it lies and whether a run would load it."""
+    a = SourceAudit(spark, base_dir)
+    listed = read_table(spark, base_dir, "source_files").select("file_id", "drop_dir", "file_name", "depth")
+    sources = a.xlsx_sources.select("file_id", F.lit(True).alias("_source")).distinct()
+    j = a.audit_links.join(listed.dropDuplicates(["file_id"]), "file_id", "left").join(sources, "file_id", "left")
+    return j.select("file_id", "drop_dir", "file_name", "depth",
+                    F.coalesce("_source", F.lit(False)).alias("is_source"), "passes", "faults")
+
+
 def audit_sheet_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     return SourceAudit(spark, base_dir).audit_limits.select(
         "file_id", "worksheets", "max_row", "max_col", "logical_cells", "passes")
@@ -160,19 +171,20 @@ def source_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loaded_records(a: SourceAudit) -> DataFrame:
     """Raw records of every passing delivery: CSV and data-sheet rows with typed cells."""
-    ps = a.passing_sources.select("file_id", "drop_dir", "batch_date", F.col("file_name").alias("source_file"))
+    ps = a.passing_sources.select("file_id", "drop_dir", "batch_date", F.col("file_name").alias("source_file"),
+                                   F.col("ordinal").alias("file_ordinal"))
     csv_recs = join_checked(C.bind_records(a.csv_tokens), ps, on="file_id", how="inner").select(
         "file_id", F.lit(0).alias("sheet_index"), "source_row", "source_file",
         F.lit(None).cast("string").alias("source_sheet"),
         *[_text_cell(F.col(f)).alias(f) for f in K.BUSINESS_FIELDS],
         F.transform_values("extras", lambda k, v: _text_cell(v)).alias("extras"),
         F.array().cast("array<string>").alias("formula_fields"),
-        "drop_dir", "batch_date",
+        "drop_dir", "batch_date", "file_ordinal",
     )
     sheet_recs = join_checked(W.sheet_records(a.worksheets, a.cells), ps, on="file_id", how="inner").select(
         "file_id", "sheet_index", "source_row", "source_file", "source_sheet",
         *[F.col(f).cast(CELL_TYPE).alias(f) for f in K.BUSINESS_FIELDS],
-        "extras", "formula_fields", "drop_dir", "batch_date",
+        "extras", "formula_fields", "drop_dir", "batch_date", "file_ordinal",
     )
     return csv_recs.unionByName(sheet_recs)
 
@@ -241,16 +253,18 @@ def consolidate_file_drop(spark: SparkSession, base_dir: str, output_root: str |
     """Per delivery: audit, gate, load, validate, flag, summarize and publish the report.
 
     Duplicates are judged within a delivery. Failing deliveries publish
-    nothing and report their first faulty file; the others write their four
-    views (partitioned by delivery) as one new verified report version.
+    nothing, keep their earlier report and name their first faulty file; the
+    others' four views are written and verified before they replace theirs.
     """
     a = SourceAudit(spark, base_dir)
     records = loaded_records(a)
     classified = materialize(classify(records, RECORD_KEY, scope=DELIVERY))
     s = summarize(classified, DELIVERY)
     root = output_root or report_root(spark, "file_drop")
-    publish_views(spark, classified, s, root, partition_by=DELIVERY)
     gate = a.gate
+    passing = gate.where("passes").select(*DELIVERY)
+    if not passing.isEmpty():
+        publish_groups(spark, classified, s, root, passing, ["file_ordinal", "sheet_index"])
     j = gate.join(s, on=DELIVERY, how="left")
     ok = F.col("passes")
     return j.select(
@@ -261,3 +275,10 @@ def consolidate_file_drop(spark: SparkSession, base_dir: str, output_root: str |
           ("total_records", "valid_records", "invalid_records", "duplicate_records")],
         F.when(ok, F.coalesce(F.col("paid_total"), F.lit("0.00"))).alias("paid_total"),
     )
+
+
+def run_file_drop(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """``consolidate_file_drop`` for scheduled runs: once all reports are out, a failed delivery fails the run."""
+    out = consolidate_file_drop(spark, base_dir, output_root)
+    raise_on_failed_deliveries(out.withColumn("passes", F.col("outcome") == "published"))
+    return out

@@ -1,12 +1,16 @@
 """Write-audit-publish of report views.
 
 Each publish writes every view to a brand-new version folder, reads it back
-from storage and compares row counts, column order and an order-independent
-checksum with what was intended. Only then is one commit entry added under
-``_commits``; the newest commit is the current version. A failure at any step
+from storage and compares row counts, header, row order and a checksum of the
+contents with what was intended. Only then is one pointer file moved into
+``_commits``; the newest pointer is the current version. A failure at any step
 leaves the previous version current and untouched, and a live version is
 never overwritten.
 
+A version may hold the reports of some groups only, such as the deliveries of
+one run. Its ``standing`` table then names the version in which each group's
+current report lies, so the reports of all other groups stay as they are.
+
 The intended counts and checksums are observed while the write runs
 (``DataFrame.observe``), so verification reads the new files once and never
 recomputes the pipeline.
@@ -14,13 +18,18 @@ recomputes the pipeline.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlint import contract as K
+from ledgerlint.operators.report import duplicate_view, invalid_view, summary_table, valid_view, view_headers
 from ledgerlint.session import lasting_dir
 
 VIEW_FOLDERS = {
@@ -31,6 +40,10 @@ VIEW_FOLDERS = {
 }
 
 
+#: Table of each version that names every group's current report, and the column that ties rows to it.
+STANDING, PUBLISHED_IN = "standing", "published_in"
+
+
 def view_folder(view: str) -> str:
     return VIEW_FOLDERS.get(view) or view.lower().replace(" ", "_")
 
@@ -97,44 +110,109 @@ def read_view(spark: SparkSession, root: str, view: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{view_folder(view)}")
 
 
-def stage_and_verify(spark: SparkSession, views: dict[str, DataFrame], stage: str) -> list[ViewCheck]:
+def read_standing_view(spark: SparkSession, root: str, view: str) -> DataFrame:
+    """The given view of every group's current report, whichever version published it."""
+    path = current_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no published report under {root}")
+    standing = spark.read.parquet(f"{path}/{STANDING}")
+    paths = [r["path"] for r in standing.select("path").distinct().collect()]
+    rows = spark.read.parquet(*[f"{p}/{view_folder(view)}" for p in paths])
+    keys = [c for c in standing.columns if c != "path"]
+    return rows.join(standing, on=keys, how="left_semi").select([c for c in rows.columns if c != PUBLISHED_IN])
+
+
+def rows_in_order(written: DataFrame, order: Sequence[str]) -> bool:
+    """Whether rows read file after file come in ``order``."""
+    rows = written.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"),
+                          F.struct(*order).alias("key"))
+    before = F.lag("key").over(Window.partitionBy("file").orderBy("at"))
+    files = rows.withColumn("before", before).groupBy("file").agg(
+        F.count_if(F.col("before") > F.col("key")).alias("steps_back"),
+        F.min("key").alias("least"), F.max("key").alias("greatest"))
+    # One row per file is left here, so a single task is enough.
+    files = files.withColumn("previous", F.lag("greatest").over(Window.orderBy("file")))
+    return files.where((F.col("steps_back") > 0) | (F.col("previous") > F.col("least"))).isEmpty()
+
+
+def write_view(df: DataFrame, path: str) -> dict:
+    """Write one view; returns the intended ``rows`` and ``checksum`` seen on the way."""
+    obs = Observation(f"intended_{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), row_checksum(df.columns).alias("checksum")) \
+        .write.mode("errorifexists").parquet(path)
+    return obs.get
+
+
+def stage_and_verify(spark: SparkSession, views: dict[str, DataFrame], stage: str,
+                     headers: dict[str, list[str]] | None = None,
+                     order: dict[str, list[str]] | None = None) -> list[ViewCheck]:
+    """Write the views and compare what storage holds with what was intended.
+
+    ``headers`` states each view's columns by the report's rules, apart from the
+    frame that is written; ``order`` names the columns that its rows are sorted by.
+    """
     checks = []
     for view, df in views.items():
-        cols = df.columns
-        folder = view_folder(view)
-        obs = Observation(f"intended_{folder}_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), row_checksum(cols).alias("checksum"))
-        path = f"{stage}/{folder}"
-        observed.write.mode("errorifexists").parquet(path)
-        intended = obs.get
+        cols = (headers or {}).get(view, df.columns)
+        keys = (order or {}).get(view, [])
+        path = f"{stage}/{view_folder(view)}"
+        intended = write_view(df.orderBy(*keys) if keys else df, path)
         back = spark.read.parquet(path)
-        got = back.agg(F.count(F.lit(1)).alias("rows"), row_checksum(cols).alias("checksum")).collect()[0] \
-            if set(cols) <= set(back.columns) else None
-        rows_read = int(got["rows"]) if got else back.count()
+        got = back.agg(F.count(F.lit(1)).alias("rows"), row_checksum(back.columns).alias("checksum")).collect()[0]
         checks.append(ViewCheck(
             view=view,
             rows_expected=int(intended["rows"]),
-            rows_read=rows_read,
+            rows_read=int(got["rows"]),
             columns_match=back.columns == cols,
-            values_match=got is not None and got["checksum"] == intended["checksum"],
+            values_match=got["checksum"] == intended["checksum"] and (not keys or rows_in_order(back, keys)),
         ))
     return checks
 
 
-def publish(spark: SparkSession, views: dict[str, DataFrame], root: str) -> PublishResult:
-    """Stage all views as a new version, verify them, then commit the version."""
+def _commit(spark: SparkSession, root: str, version: int, stage: str) -> None:
+    """Make ``stage`` the current version by moving one finished file; only one writer can."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    ready, pointer = hadoop.Path(f"{stage}/commit.json"), hadoop.Path(f"{root}/_commits/version={version}/commit.json")
+    files = ready.getFileSystem(conf)
+    out = files.create(ready, False)
+    out.write(bytearray(json.dumps({"version": version, "path": stage}).encode()))
+    out.close()
+    files.mkdirs(pointer.getParent())
+    plain = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(ready, pointer, plain)
+    except Py4JJavaError as error:
+        raise ReportNotPublished(f"version {version} under {root} was published by another writer") from error
+
+
+def publish(spark: SparkSession, views: dict[str, DataFrame], root: str,
+            headers: dict[str, list[str]] | None = None, order: dict[str, list[str]] | None = None,
+            replaces: DataFrame | None = None) -> PublishResult:
+    """Stage all views as a new version, verify them, then commit the version.
+
+    With ``replaces`` (one row per group, its columns part of every view) only
+    these groups' reports are replaced; ``read_standing_view`` reads them all.
+    """
+    root = root.rstrip("/")
     # An empty version 0 makes the commit log exist before its first read;
     # "ignore" leaves an existing log untouched.
-    spark.createDataFrame([], "path string").write.mode("ignore").json(f"{root.rstrip('/')}/_commits/version=0")
+    spark.createDataFrame([], "path string").write.mode("ignore").json(f"{root}/_commits/version=0")
+    previous = current_path(spark, root)
     version = current_version(spark, root) + 1
-    stage = f"{root.rstrip('/')}/versions/v{version:09d}-{uuid.uuid4().hex}"
-    checks = stage_and_verify(spark, views, stage)
+    stage = f"{root}/versions/v{version:09d}-{uuid.uuid4().hex}"
+    if replaces is not None:
+        views = {v: df.withColumn(PUBLISHED_IN, F.lit(version)) for v, df in views.items()}
+        headers = {v: [*cols, PUBLISHED_IN] for v, cols in (headers or {}).items()}
+        standing = replaces.distinct().withColumns({PUBLISHED_IN: F.lit(version), "path": F.lit(stage)})
+        if previous:
+            kept = spark.read.parquet(f"{previous}/{STANDING}").join(replaces, on=replaces.columns, how="left_anti")
+            standing = standing.unionByName(kept)
+        standing.write.parquet(f"{stage}/{STANDING}")
+    checks = stage_and_verify(spark, views, stage, headers, order)
     bad = [c for c in checks if not c.ok]
     if bad:
         raise ReportNotPublished(f"staged report at {stage} failed verification: {bad}")
-    commit = spark.createDataFrame([(version, stage)], "version long, path string")
-    # One new commit folder per version; an existing one means another writer won: fail.
-    commit.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/version={version}")
+    _commit(spark, root, version, stage)
     return PublishResult(version=version, path=stage, checks=checks)
 
 
@@ -145,17 +223,19 @@ def checks_frame(spark: SparkSession, result: PublishResult) -> DataFrame:
     )
 
 
-def publish_views(spark: SparkSession, classified: DataFrame, summary: DataFrame, root: str,
-                  partition_by=()) -> PublishResult:
-    """Publish the four views of a classified record frame (extras kept as they are)."""
-    from ledgerlint.operators.report import duplicate_view, invalid_view, summary_table, valid_view
+def publish_groups(spark: SparkSession, classified: DataFrame, summary: DataFrame, root: str,
+                   groups: DataFrame, order: Sequence[str]) -> PublishResult:
+    """Publish the four views of each of ``groups``, replacing only these groups' reports.
 
-    group = list(partition_by)
-    extras = ["extras"] if "extras" in classified.columns else []
+    ``order`` names columns of the classified records that sort them within a group.
+    """
+    group = groups.columns
+    keep, extras = [*group, *order], ["extras"]
     views = {
-        "Summary": summary_table(summary, group),
-        "Valid Records": valid_view(classified, extras, group),
-        "Invalid Records": invalid_view(classified, extras, group),
-        "Duplicates": duplicate_view(classified, extras, group),
+        K.VIEW_SUMMARY: summary_table(summary, group),
+        K.VIEW_VALID: valid_view(classified, extras, keep),
+        K.VIEW_INVALID: invalid_view(classified, extras, keep),
+        K.VIEW_DUPLICATES: duplicate_view(classified, extras, keep),
     }
-    return publish(spark, views, root)
+    by = {v: [*keep, "source_row"] for v in views} | {K.VIEW_SUMMARY: [*group, "line"]}
+    return publish(spark, views, root, view_headers(extras, keep, group), by, groups)

@@ -163,7 +163,9 @@ def _run_and_publish(spark: SparkSession, base_dir: str, root: str | None):
     rec = reconcile(df, views).collect()[0]
     if not rec["ok"]:
         raise ReportNotPublished(f"record views do not reconcile: {rec.asDict()}")
-    result = publish(spark, views, root or report_root(spark, "loaded_orders"))
+    order = {v: ["line" if v == K.VIEW_SUMMARY else "ordinal"] for v in views}
+    headers = Rp.view_headers(EXTRAS, ["record_id", "ordinal"])
+    result = publish(spark, views, root or report_root(spark, "loaded_orders"), headers, order)
     return c, result
 
 
@@ -198,15 +200,7 @@ def audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     checks.append(("view_names", "report", ", ".join(K.VIEWS), ", ".join(views)))
     for name, n in ((K.VIEW_VALID, counts["v"]), (K.VIEW_INVALID, counts["i"]), (K.VIEW_DUPLICATES, counts["d"])):
         checks.append(("row_count", name, str(n), str(views[name].count())))
-    expected_headers = {
-        K.VIEW_VALID: ["record_id", "ordinal", *K.BUSINESS_FIELDS, *EXTRAS, *K.LINEAGE_FIELDS],
-        K.VIEW_INVALID: ["record_id", "ordinal", *K.BUSINESS_FIELDS, *EXTRAS, *K.LINEAGE_FIELDS,
-                         K.ERROR_COLUMN, "is_duplicate"],
-        K.VIEW_DUPLICATES: ["record_id", "ordinal", *K.BUSINESS_FIELDS, *EXTRAS, *K.LINEAGE_FIELDS,
-                            K.ERROR_COLUMN, "is_invalid"],
-        K.VIEW_SUMMARY: ["line", "metric", "value"],
-    }
-    for name, cols in expected_headers.items():
+    for name, cols in Rp.view_headers(EXTRAS, ["record_id", "ordinal"]).items():
         checks.append(("header", name, ", ".join(cols), ", ".join(views[name].columns)))
     summary_rows = {r["line"]: r["value"] for r in views[K.VIEW_SUMMARY].collect()}
     s = summarize(c).collect()[0]

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.plans import files as P
+from ledgerlint.plans.publish import read_standing_view
+from ledgerlint.plans.reconcile import double_counted_orders, reconcile_file_loads
+from ledgerlint.sources.gate import DeliveryFailed
 from ledgerlint.sources.tables import SCHEMAS
 from tests.conftest import write_tables
 
@@ -116,6 +119,46 @@ def test_file_drop_publishes(spark, tmp_path):
                     "source_file", "source_sheet", "source_row", "validation_errors"]
 
 
+def test_failed_delivery_keeps_its_earlier_report(spark, tmp_path):
+    root = str(tmp_path / "report")
+    row = HEADER + b"\n%s,Ada,,2026-01-02,%s,paid\n"
+    other = [(9, "outbox", "c.csv", "file", 0, 5, WHEN, True)]
+
+    def run(name, inbox, outbox):
+        base = make_drop(spark, tmp_path / name, {"a.csv": inbox}, other)
+        spark.createDataFrame([(9, bytearray(outbox))], SCHEMAS["csv_payloads"]).write.mode("append").parquet(
+            f"{base}/csv_payloads.parquet")
+        return base
+
+    P.run_file_drop(spark, run("one", row % (b"A", b"1.00"), row % (b"B", b"2.00")), root)
+    with pytest.raises(DeliveryFailed, match="a.csv"):
+        P.run_file_drop(spark, run("two", b"", row % (b"C", b"3.00")), root)
+    view = read_standing_view(spark, root, "Valid Records")
+    assert {(r["drop_dir"], r["order_id"], r["amount"]) for r in view.collect()} == {
+        ("inbox", "A", "1.00"), ("outbox", "C", "3.00")}
+
+
+def test_orders_paid_in_two_reports(spark, tmp_path):
+    row = HEADER + b"\nA,Ada,,2026-01-02,%s,paid\nonly%s,Bo,,2026-01-02,5.00,paid\n"
+    listing = [(9, "outbox", "c.csv", "file", 0, 5, WHEN + dt.timedelta(days=1), True)]
+    base = make_drop(spark, tmp_path, {"a.csv": row % (b"1.50", b"1")}, listing)
+    spark.createDataFrame([(9, bytearray(row % (b"2.25", b"2")))], SCHEMAS["csv_payloads"]).write.mode(
+        "append").parquet(f"{base}/csv_payloads.parquet")
+    got = [tuple(r) for r in double_counted_orders(spark, base).collect()]
+    assert got == [("A", 2, "inbox", WHEN.date(), "3.75", "2.25")]
+
+
+def test_loaded_rows_are_compared_with_the_files(spark, tmp_path):
+    body = HEADER + b"\nA,Ada,,2026-01-02,1,paid\nB,Bo,,2026-01-02,1,paid\nC,Cy,,2026-01-02,1,paid\n"
+    base = make_drop(spark, tmp_path, {"a.csv": body})
+    loaded = [(1, "a.csv", 2), (2, "a.csv", 2), (3, "a.csv", 3), (4, "a.csv", 9), (5, "gone.csv", 2)]
+    rows = spark.createDataFrame(loaded, "record_id long, source_file string, source_row long")
+    empty = spark.createDataFrame([], SCHEMAS["order_records"])
+    write_tables(spark, tmp_path, {"order_records": empty.unionByName(rows, allowMissingColumns=True)})
+    got = {tuple(r) for r in reconcile_file_loads(spark, base).collect()}
+    assert got == {(1, "a.csv", 3, 4, 1, 1, 1, False), (None, "gone.csv", 0, 1, 0, 1, 0, False)}
+
+
 def test_group_ordinals_match_brute_force(spark):
     from ledgerlint.operators.ordering import group_ordinals
 

@@ -131,8 +131,8 @@ def test_publish_versions_and_failure_keeps_previous(spark, tmp_path, monkeypatc
 
     real = pub.stage_and_verify
 
-    def broken(spark_, views_, stage):
-        checks = real(spark_, views_, stage)
+    def broken(*args):
+        checks = real(*args)
         checks[0].values_match = False  # made-up corruption for the test
         return checks
 
@@ -142,6 +142,41 @@ def test_publish_versions_and_failure_keeps_previous(spark, tmp_path, monkeypatc
     assert pub.current_version(spark, root) == 2 and pub.current_path(spark, root) == before
 
 
+@pytest.mark.parametrize("fault", ["value", "header", "rows", "order"])
+def test_verification_finds_what_storage_got_wrong(spark, tmp_path, monkeypatch, fault):
+    root = str(tmp_path / "report")
+    views = {"Valid Records": spark.range(100).select(F.col("id").alias("ordinal"), F.lit("a").alias("status"))}
+    rules = ({"Valid Records": ["ordinal", "status"]}, {"Valid Records": ["ordinal"]})
+    assert pub.publish(spark, views, root, *rules).version == 1
+    real = pub.write_view
+    # Deliberate corruption, made up for the test: storage gets other rows than intended.
+    damage = {
+        "value": lambda df: df.withColumn("status", F.when(F.col("ordinal") == 7, "b").otherwise(F.col("status"))),
+        "header": lambda df: df.select("status", "ordinal"),
+        "rows": lambda df: df.where("ordinal <> 7"),
+        "order": lambda df: df.orderBy(F.desc("ordinal")),
+    }[fault]
+
+    def damaged(df, path):
+        intended = real(df, path + "-intended")
+        real(damage(df), path)
+        return intended
+
+    monkeypatch.setattr(pub, "write_view", damaged)
+    with pytest.raises(pub.ReportNotPublished):
+        pub.publish(spark, views, root, *rules)
+    assert pub.current_version(spark, root) == 1
+
+
+def test_only_one_writer_commits_a_version(spark, tmp_path):
+    root = str(tmp_path / "report")
+    views = {"Summary": spark.createDataFrame([(1, "a")], "line int, metric string")}
+    first = pub.publish(spark, views, root)
+    with pytest.raises(pub.ReportNotPublished):
+        pub._commit(spark, root, 1, str(tmp_path / "other"))
+    assert pub.current_path(spark, root) == first.path
+
+
 @pytest.fixture(scope="module")
 def duck(data_dir):
     con = duckdb.connect()
