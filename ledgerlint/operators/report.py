@@ -89,3 +89,23 @@ def utf16_units(c: Column) -> Column:
 
 # Characters XML 1.0 cannot hold: C0 controls but tab, LF and CR; U+FFFE and U+FFFF.
 ILLEGAL_XML_CHARS = r"[\x{0}-\x{8}\x{B}\x{C}\x{E}-\x{1F}\x{FFFE}\x{FFFF}]"
+
+
+def text_faults(cells: str) -> Column:
+    """The distinct reasons why a spreadsheet can't hold some text of the array column ``cells``."""
+    def some(test) -> Column:
+        return F.exists(cells, lambda t: F.coalesce(test(t), F.lit(False)))
+
+    return F.array_compact(F.array(
+        F.when(some(lambda t: t.rlike(ILLEGAL_XML_CHARS)), F.lit("illegal_char")),
+        F.when(some(lambda t: utf16_units(t) > K.OUTPUT_MAX_CELL_UNITS), F.lit("too_long"))))
+
+
+def number_fault(x: Column) -> Column:
+    """Why a spreadsheet can't hold a number exactly, or null: it keeps 16 digits and no sign of zero."""
+    sixteen = F.format_string("%.16g", x).try_cast("double")
+    return (
+        F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit("non_finite"))
+        .when((x == 0) & F.startswith(x.cast("string"), F.lit("-")), F.lit("negative_zero"))
+        .when(sixteen != x, F.lit("precision_loss"))
+    )

@@ -13,7 +13,7 @@ from ledgerlint import contract as K
 from ledgerlint.operators.aggregates import summarize
 from ledgerlint.operators.classify import classify
 from ledgerlint.operators.joins import join_checked
-from ledgerlint.plans.publish import publish_groups, report_root
+from ledgerlint.plans.publish import publish_groups, publish_table, report_root
 from ledgerlint.session import materialize
 from ledgerlint.sources import csv_audit as C
 from ledgerlint.sources import workbooks as W
@@ -153,11 +153,13 @@ def check_text_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- gate and loading
 
-def source_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+def source_violations(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Every structural violation of every source, published as a table for review."""
     a = SourceAudit(spark, base_dir)
     names = a.sources.select("file_id", "drop_dir", "file_name")
-    return a.violations.join(names, on="file_id", how="inner").select(
+    found = a.violations.join(names, on="file_id", how="inner").select(
         "file_id", "sheet_index", "rule", "audit", "drop_dir", "file_name")
+    return publish_table(spark, found, "Violations", output_root or report_root(spark, "source_violations"))
 
 
 def audit_file_drop(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,10 +191,11 @@ def loaded_records(a: SourceAudit) -> DataFrame:
     return csv_recs.unionByName(sheet_recs)
 
 
-def load_order_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = loaded_records(SourceAudit(spark, base_dir))
-    return r.select("file_id", "sheet_index", "source_row", "source_file", "source_sheet",
-                    *K.BUSINESS_FIELDS, "extras")
+def load_order_sources(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Load every passing delivery into one published table of raw records."""
+    r = loaded_records(SourceAudit(spark, base_dir)).select(
+        "file_id", "sheet_index", "source_row", "source_file", "source_sheet", *K.BUSINESS_FIELDS, "extras")
+    return publish_table(spark, r, "Raw Records", output_root or report_root(spark, "raw_records"))
 
 
 def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,13 +210,11 @@ def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("extra_names", F.array().cast("array<string>")).alias("extra_names"))
 
 
-def report_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ordered report columns per passing delivery, with the free error-column name."""
-    a = SourceAudit(spark, base_dir)
-    r = loaded_records(a)
-    extras = r.select(*DELIVERY, F.explode(F.map_keys("extras")).alias("name")).distinct() \
+def columns_of_reports(gate: DataFrame, records: DataFrame) -> DataFrame:
+    """Per passing delivery: its ``extras`` in order and all report ``columns``, the error column last."""
+    extras = records.select(*DELIVERY, F.explode(F.map_keys("extras")).alias("name")).distinct() \
         .groupBy(*DELIVERY).agg(F.array_sort(F.collect_list("name")).alias("extras"))
-    ok = a.gate.where("passes").select(*DELIVERY)
+    ok = gate.where("passes").select(*DELIVERY)
     j = ok.join(extras, on=DELIVERY, how="left").withColumn(
         "extras", F.coalesce("extras", F.array().cast("array<string>")))
     # First free name among validation_errors, validation_errors_2, ... (at most len(extras)+1 tries).
@@ -223,8 +224,15 @@ def report_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     free = F.filter(candidates, lambda c: ~F.array_contains(F.col("extras"), c))[0]
     cols = F.concat(F.array(*[F.lit(c) for c in K.BUSINESS_FIELDS]), F.col("extras"),
                     F.array(*[F.lit(c) for c in K.LINEAGE_FIELDS]), F.array(free))
-    j = j.where(~F.array_contains("extras", F.lit("")))
-    return j.select(*DELIVERY, F.posexplode(cols).alias("pos", "column_name"), F.size(cols).alias("_n")).select(
+    return j.where(~F.array_contains("extras", F.lit(""))).withColumn("columns", cols)
+
+
+def report_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered report columns per passing delivery, with the free error-column name."""
+    a = SourceAudit(spark, base_dir)
+    j = columns_of_reports(a.gate, loaded_records(a))
+    named = F.posexplode("columns").alias("pos", "column_name")
+    return j.select(*DELIVERY, named, F.size("columns").alias("_n")).select(
         *DELIVERY, (F.col("pos") + 1).cast("int").alias("position"), "column_name",
         (F.col("pos") + 1 == F.col("_n")).alias("is_error_column"))
 

@@ -20,6 +20,7 @@ from ledgerlint.operators.keycount import attach_key_stats
 from ledgerlint.operators.money_sum import exact_sum
 from ledgerlint.operators.ordering import source_ordinals
 from ledgerlint.operators.validate import validate_records
+from ledgerlint.session import materialize
 from ledgerlint.sources.tables import read_table, spread_small_input
 
 IDENTITY = ["record_id"]
@@ -202,6 +203,54 @@ def consolidate_loaded_orders_summary(spark: SparkSession, base_dir: str) -> Dat
     return consolidate_records(order_records(spark, base_dir))
 
 
+def report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report as it stood at each month end, and what later repeats have taken back since.
+
+    A record is valid at most from its own month until the month in which its ID comes a
+    second time. So one pass gives every month's report: loads are counted per ID and
+    month, then per span of months, and only these few spans are spread over the months.
+    """
+    v = validated_orders(spark, base_dir).select(
+        "dup_key", "is_invalid", F.trunc("loaded_at", "month").alias("month"),
+        F.when(~F.col("is_invalid") & (F.col("status_n") == "paid"), F.col("amount_text")).alias("paid"))
+    loads = v.groupBy("dup_key", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_invalid").alias("invalid"), F.min("paid").alias("paid"))
+    # An ID has one entry per month, so its list stays short however often it was loaded.
+    by_month = F.array_sort(F.collect_list(F.struct("month", "n", "invalid", "paid")))
+    ids = loads.groupBy("dup_key").agg(by_month.alias("in_months"))
+    first, second = F.col("in_months")[0], F.try_element_at("in_months", F.lit(2))
+    repeated = F.when(F.col("dup_key").isNotNull(), F.when(first["n"] > 1, first["month"]).otherwise(second["month"]))
+    e = ids.select("dup_key", repeated.alias("repeated"), F.inline("in_months"))
+    alone = F.col("repeated").isNull() | (F.col("month") < F.col("repeated"))
+    is_valid = F.col("dup_key").isNotNull() & alone & (F.col("invalid") == 0)
+    spans = materialize(e.select(
+        F.col("month").alias("since"),
+        F.when(F.col("repeated").isNotNull(), F.greatest("month", "repeated")).alias("repeated"),
+        "n", "invalid", is_valid.cast("int").alias("valid"), F.when(is_valid, F.col("paid")).alias("paid")))
+
+    span = ["since", "repeated"]
+    last = F.lit(spans.agg(F.max("since")).first()[0]).cast("date")
+    month = F.explode(F.sequence("since", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    counts = spans.groupBy(*span).agg(*[F.sum(c).alias(c) for c in ("n", "invalid", "valid")]).select(month, "*")
+    money = exact_sum(spans, span, "paid", "paid").select(month, "*")
+    taken_back = F.col("repeated") > F.col("month")
+    standing = F.col("repeated").isNull() | taken_back
+
+    def total(value: str, where=F.lit(True)):
+        return F.coalesce(F.sum(F.when(where, F.col(value))), F.lit(0)).cast("bigint")
+
+    out = counts.groupBy("month").agg(
+        total("n").alias("total_records"), total("valid", standing).alias("valid_records"),
+        total("invalid").alias("invalid_records"),
+        total("n", F.col("repeated") <= F.col("month")).alias("duplicate_records"),
+        total("valid", taken_back).alias("retracted_records"))
+    for name, where in (("paid_total", standing), ("retracted_total", taken_back)):
+        out = out.join(exact_sum(money.where(where), ["month"], "paid", name), on="month", how="left")
+    return out.fillna(ZERO_MONEY, ["paid_total", "retracted_total"]).select(
+        "month", "total_records", "valid_records", "invalid_records", "duplicate_records", "paid_total",
+        "retracted_records", "retracted_total")
+
+
 def error_counts_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per field and error code, with their share of all records."""
     v = validated_orders(spark, base_dir)
@@ -277,14 +326,14 @@ def records_without_id(spark: SparkSession, base_dir: str) -> DataFrame:
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose content and lineage repeat an earlier load under a new record_id.
 
-    The content key is the JSON text of every column but record_id and
-    loaded_at: exact and null-aware. Per-key first copy and count are joined
+    The content key is the SHA-256 of the JSON text of every column but
+    record_id and loaded_at: null-aware, and short however long a row is. Per-key first copy and count are joined
     back with the hot-key split, so one huge group of copies stays spread.
     """
     df = order_records(spark, base_dir)
     content = [c for c in df.columns if c not in ("record_id", "loaded_at")]
     keyed = df.select("record_id", "loaded_at",
-                      F.to_json(F.struct(*content), {"ignoreNullFields": "false"}).alias("_content"))
+                      F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256).alias("_content"))
     stats = {"first_record_id": F.min_by("record_id", F.struct("loaded_at", "record_id"))}
     out = attach_key_stats(keyed, "_content", ["record_id"], stats, "copies")
     return out.where((F.col("copies") > 1) & (F.col("record_id") != F.col("first_record_id"))).select(

@@ -216,6 +216,12 @@ def publish(spark: SparkSession, views: dict[str, DataFrame], root: str,
     return PublishResult(version=version, path=stage, checks=checks)
 
 
+def publish_table(spark: SparkSession, table: DataFrame, view: str, root: str) -> DataFrame:
+    """Publish one table as a report of its own and return it as read back."""
+    result = publish(spark, {view: table}, root)
+    return spark.read.parquet(f"{result.path}/{view_folder(view)}")
+
+
 def checks_frame(spark: SparkSession, result: PublishResult) -> DataFrame:
     return spark.createDataFrame(
         [(c.view, c.rows_expected, c.rows_read, c.columns_match, c.values_match) for c in result.checks],

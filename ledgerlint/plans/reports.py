@@ -12,10 +12,12 @@ from ledgerlint.functions.rules import format_errors
 from ledgerlint.operators import report as Rp
 from ledgerlint.operators.aggregates import summarize
 from ledgerlint.operators.classify import classify
+from ledgerlint.operators.keycount import attach_key_stats
 from ledgerlint.operators.ordering import source_ordinals
+from ledgerlint.operators.validate import validate_records
 from ledgerlint.plans import orders as O
-from ledgerlint.plans.publish import ReportNotPublished, checks_frame, publish, report_root
-from ledgerlint.session import materialize
+from ledgerlint.plans.publish import ReportNotPublished, checks_frame, current_version, publish, read_view, report_root
+from ledgerlint.session import materialize, work_path
 from ledgerlint.sources import workbooks as W
 
 EXTRAS = list(K.ORDER_RECORD_EXTRAS)
@@ -94,11 +96,8 @@ def render_cells(spark: SparkSession, base_dir: str) -> DataFrame:
         .when((kind == "text") & (F.col("text_value") == ""), F.lit("empty"))
         .otherwise(F.lit("string"))
     )
-    sixteen = F.format_string("%.16g", x).try_cast("double")
     fault = (
-        F.when((kind == "number") & (F.isnan(x) | (F.abs(x) == float("inf"))), F.lit("non_finite"))
-        .when((kind == "number") & (x == 0) & F.startswith(x.cast("string"), F.lit("-")), F.lit("negative_zero"))
-        .when((kind == "number") & (sixteen != x), F.lit("precision_loss"))
+        F.when(kind == "number", Rp.number_fault(x))
         .when(kind.isin("text", "formula") & text.rlike(Rp.ILLEGAL_XML_CHARS), F.lit("illegal_char"))
         .when(kind.isin("text", "formula") & (Rp.utf16_units(text) > K.OUTPUT_MAX_CELL_UNITS), F.lit("too_long"))
         .when((kind == "formula") & cell["text"].isNull(), F.lit("unsupported_formula"))
@@ -223,33 +222,42 @@ def audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
 UPSERT_CUTOFF = dt.datetime(2026, 7, 1)
 
 
-def merge_flags(existing: DataFrame, merged: DataFrame) -> DataFrame:
-    """Merge by record_id: batch rows are inserted, earlier rows whose class changed updated."""
-    e = existing.select("record_id", F.col("is_duplicate").alias("_old_dup"), F.col("is_valid").alias("_old_valid"))
-    j = merged.join(e, on="record_id", how="left")
-    action = (
-        F.when(F.col("_old_dup").isNull(), F.lit("inserted"))
-        .when((F.col("_old_dup") != F.col("is_duplicate")) | (F.col("_old_valid") != F.col("is_valid")),
-              F.lit("updated"))
-        .otherwise(F.lit("unchanged"))
-    )
-    return j.select("record_id", "is_invalid", "is_duplicate", "is_valid", action.alias("action"))
+MERGED = "Merged Records"
+MERGED_COLS = ["record_id", "dup_key", "status_n", "amount_text", "is_invalid"]
 
 
-def upsert_order_report(spark: SparkSession, base_dir: str, output_root: str | None = None,
-                        cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
-    """Merge rows loaded from ``cutoff`` on into the report classified before it.
+def merge_rows(report: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The report's records and the batch's, by ``record_id``, with flags over both and an ``action``.
 
-    The existing report holds the earlier rows classified among themselves;
-    after the merge every record carries the flags of a classification over
-    all rows. The merged flags and the refreshed summary are published as a
-    new report version; merging the same batch again yields the same rows.
+    Only the batch is validated. An earlier record is 'updated' if the batch changes its
+    class, judged against the report without the batch, so merging a batch again gives the
+    same rows.
     """
+    rows = validate_records(batch).select(*MERGED_COLS, F.lit(True).alias("_new"))
+    if report is not None:
+        earlier = report.select(*MERGED_COLS).join(batch.select("record_id"), on="record_id", how="left_anti")
+        rows = rows.unionByName(earlier.withColumn("_new", F.lit(False)))
+    counted = attach_key_stats(rows, "dup_key", O.IDENTITY, {"_before": F.count_if(~F.col("_new"))}, "_now")
+    is_duplicate, was_duplicate = (F.coalesce(F.col(c) > 1, F.lit(False)) for c in ("_now", "_before"))
+    action = (F.when(F.col("_new"), F.lit("inserted")).when(is_duplicate != was_duplicate, F.lit("updated"))
+              .otherwise(F.lit("unchanged")))
+    return counted.select(*MERGED_COLS, is_duplicate.alias("is_duplicate"),
+                          (~F.col("is_invalid") & ~is_duplicate).alias("is_valid"), action.alias("action"))
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge newly loaded rows into the report published under ``root`` and refresh its summary."""
+    report = read_view(spark, root, MERGED) if current_version(spark, root) else None
+    merged = materialize(merge_rows(report, batch))
+    publish(spark, {MERGED: merged, K.VIEW_SUMMARY: Rp.summary_table(summarize(merged))}, root)
+    return read_view(spark, root, MERGED)
+
+
+def upsert_order_report(spark: SparkSession, base_dir: str, output_root: str | None = None,
+                        cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
+    """Report the rows loaded before ``cutoff``, then merge those loaded since into that report."""
     df = O.order_records(spark, base_dir)
-    before = df.where(F.col("loaded_at") < F.lit(cutoff))
-    existing = classify(before, O.IDENTITY).select("record_id", "is_duplicate", "is_valid")
-    merged_all = materialize(classify(df, O.IDENTITY))
-    out = materialize(merge_flags(existing, merged_all.select("record_id", "is_invalid", "is_duplicate", "is_valid")))
-    root = output_root or report_root(spark, "merged_orders")
-    publish(spark, {"Merged Records": out, K.VIEW_SUMMARY: Rp.summary_table(summarize(merged_all))}, root)
-    return out
+    root = output_root or work_path(spark, "merged_orders")
+    merge_batch(spark, root, df.where(F.col("loaded_at") < F.lit(cutoff)))
+    merged = merge_batch(spark, root, df.where(F.col("loaded_at") >= F.lit(cutoff)))
+    return merged.select("record_id", "is_invalid", "is_duplicate", "is_valid", "action")
