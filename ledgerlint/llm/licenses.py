@@ -5,7 +5,11 @@ unique in both, keep the longest run of anchors in rising order, and align the g
 between them in the same way. The share of the notice's words that are matched is its
 coverage. Reflowed, shortened or interrupted notices are found as well as exact ones.
 
-Words are runs of letters and digits, in lower case. A text without enough of a
+Coverage alone doesn't tell one license from another whose notice differs in a word. So
+the words that name a license and its version must all be matched, and no word that
+names another one may stand beside or between them, unless "or" or "and" lists both.
+
+Words are runs of letters and digits, in lower case; "v3" is read as "3". A text without enough of a
 notice's words can't reach the coverage asked for and isn't aligned, which loses
 nothing. Null and empty texts hold no notice. Each occurrence is a row; where notices
 overlap, the one that matches more words stays, then the one named first.
@@ -17,6 +21,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from math import ceil
 
 import pandas as pd
@@ -24,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Notices to look for: the short lines that files carry, and the opening terms of common licenses.
+#: Square brackets mark the words that name the license and its version.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0": "Licensed under the [Apache] License, Version [2.0].",
     "Apache-2.0-header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        'Licensed under the [Apache] License, Version [2.0] (the "License"); you may not use this file except in compliance with the License. '
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
         'in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
         "either express or implied. See the License for the specific language governing permissions and limitations under the License."
@@ -37,22 +43,31 @@ NOTICES = {
         "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
         "following disclaimer."
     ),
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "CC-BY-4.0": "Licensed under [CC BY 4.0].",
+    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0].",
+    "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4.0].",
+    "GPL-3.0": "This work is licensed under the [GNU General Public] License, version [3].",
+    "MIT": "Released under the [MIT] License.",
     "MIT-text": (
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
         "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
         "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so."
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0].",
 }
 #: Share of a notice's words that must be matched.
 COVERAGE = 0.8
 
-_WORD = re.compile(r"[^\W_]+")
+#: Words that name a license. Between the naming words of a notice they make it another license's, as does a version number.
+NAMES = frozenset("affero apache apsl artistic boost bsd cc0 cddl eclipse epl eupl gnu gpl agpl lgpl isc lesser library mit mozilla mpl nc nd sa zlib".split())
+
+_WORD = re.compile(r"(?:\bv(?=\d))?([^\W_]+)")
+
+
+def naming_words(notice: str) -> list[int]:
+    """Places of a notice's words that stand in square brackets."""
+    starts = [m.start(1) for m in _WORD.finditer(notice)]
+    return [k for k, at in enumerate(starts) if notice.rfind("[", 0, at) > notice.rfind("]", 0, at)]
 
 
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -95,18 +110,44 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def find_notices(text: str, notices: dict[str, list[str]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int, int]]:
+def names_it(pairs: list[tuple[int, int]], naming: list[int], words: list[str], text: str) -> bool:
+    """Whether matched places hold all ``naming`` words of a notice and no other license's name among them."""
+    if not naming:
+        return True
+    at = {there: k for k, (_, there) in enumerate(pairs)}
+    if any(there not in at for there in naming):
+        return False
+    first, last = at[naming[0]], at[naming[-1]]
+    around = pairs[max(first - 1, 0) : last + 2]
+    for (a, _), (b, _) in zip(around, around[1:]):
+        between = words[a + 1 : b]
+        if any(w in NAMES or (len(w) == 1 and w.isdigit()) for w in between) and not {"or", "and"} & set(between):
+            return False
+    # Version 2 isn't version 2.1.
+    end = pairs[last][0]
+    if words[end].isdigit() and end + 1 < len(words) and words[end + 1].isdigit() and words[end + 1] != "0":
+        here, following = islice(_WORD.finditer(text), end, end + 2)
+        return text[here.end() : following.start()] != "."
+    return True
+
+
+def find_notices(
+    text: str, notices: dict[str, list[str]], coverage: float = COVERAGE, naming: dict[str, list[int]] | None = None
+) -> list[tuple[str, float, int, int, int]]:
     """Notices in a text: ``(name, coverage, first word, last word, words matched)``, in order, none overlapping.
 
     A long text is aligned window by window, around each occurrence of the notice word
-    that is rarest in it, so a repeated notice is found each time.
+    that is rarest in it, so a repeated notice is found each time. ``naming`` has the
+    places of each notice's words that can't be missing.
     """
-    words = _WORD.findall(text.lower())
+    text = text.lower()
+    words = _WORD.findall(text)
     held = set(words)
     found = []
     places: dict[str, list[int]] | None = None
     for name, notice in notices.items():
-        if sum(w in held for w in notice) < coverage * len(notice):
+        named = (naming or {}).get(name, [])
+        if any(notice[k] not in held for k in named) or sum(w in held for w in notice) < coverage * len(notice):
             continue
         if places is None:
             places = {w: [] for n in notices.values() for w in n}
@@ -116,15 +157,23 @@ def find_notices(text: str, notices: dict[str, list[str]], coverage: float = COV
         # A notice may lack some words: with more rare words tried than can be missing, one of them is there.
         missing = len(notice) - ceil(coverage * len(notice)) + 1
         rare = sorted({w for w in notice if places[w]}, key=lambda w: (len(places[w]), w))[:missing]
+        if named:
+            rare = [min((notice[k] for k in named), key=lambda w: (len(places[w]), w))]
         done = -1
         for at in sorted({k for w in rare for k in places[w]}):
             if at <= done:
                 continue
-            low = max(done + 1, at - int(1.25 * len(notice)))
-            pairs = align(words[low : at + int(1.25 * len(notice)) + 1], notice)
-            if len(pairs) >= coverage * len(notice):
-                done = low + pairs[-1][0]
-                found.append((name, len(pairs) / len(notice), low + pairs[0][0], done, len(pairs)))
+            # Another license's line may stand close by: then only the words are read that this notice would take up.
+            before, spare = notice.index(words[at]), len(notice) // 4
+            wide = (at - int(1.25 * len(notice)), at + int(1.25 * len(notice)) + 1)
+            close = ((at - before - spare, at - before + len(notice) + spare), (at - before, at - before + len(notice)))
+            for low, high in (wide, *close) if named else (wide,):
+                low = max(done + 1, low)
+                pairs = [(low + a, b) for a, b in align(words[low : max(low, high)], notice)]
+                if len(pairs) >= coverage * len(notice) and names_it(pairs, named, words, text):
+                    done = pairs[-1][0]
+                    found.append((name, len(pairs) / len(notice), pairs[0][0], done, len(pairs)))
+                    break
     kept: list[tuple[str, float, int, int, int]] = []
     for row in sorted(found, key=lambda r: (-r[4], -r[1], r[0])):
         if all(row[3] < other[2] or row[2] > other[3] for other in kept):
@@ -135,10 +184,11 @@ def find_notices(text: str, notices: dict[str, list[str]], coverage: float = COV
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """All license notices of all documents: ``doc_id, license, coverage, first_word, last_word, matched_words``."""
     known = {name: _WORD.findall(text.lower()) for name, text in (notices or NOTICES).items()}
+    naming = {name: naming_words(text.lower()) for name, text in (notices or NOTICES).items()}
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, *row) for doc, text in zip(batch["doc_id"], batch["text"]) for row in find_notices(text, known, coverage)]
+            rows = [(doc, *row) for doc, text in zip(batch["doc_id"], batch["text"]) for row in find_notices(text, known, coverage, naming)]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "first_word", "last_word", "matched_words"])
 
     schema = "doc_id string, license string, coverage double, first_word long, last_word long, matched_words long"

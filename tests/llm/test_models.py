@@ -62,6 +62,17 @@ def test_notices_are_found_each_time(documents):
     assert got == [(1, "MIT"), (1, "MIT"), (5, "Apache-2.0-header"), (6, "CC-BY-NC-4.0")]
 
 
+def test_notices_of_other_licenses_are_not_taken_for_known_ones(documents):
+    docs = documents(
+        (1, "Released under the BSD License."), (2, "This work is licensed under the GNU General Public License, version 2."),
+        (3, "Licensed under CC BY-ND 4.0."), (4, "Released under the BSD License. Released under the MIT License."),
+        (5, "This work is licensed under the GNU General Public License v3"), (6, "Released under the BSD or MIT License."),
+        (7, "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0."),
+    )
+    got = sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect())
+    assert got == [(4, "MIT"), (5, "GPL-3.0"), (6, "MIT"), (7, "CC-BY-4.0"), (7, "CC-BY-NC-4.0"), (7, "CC-BY-SA-4.0")]
+
+
 def test_context_changes_an_insults_weight():
     plain, insult = [("other", 0.0)], [("insult", 2.0)]
     assert clause_weight(plain * 3) == 0
