@@ -55,6 +55,55 @@ NOTICES = {
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0].",
 }
+
+
+def _gnu_header(work: str, name: str, version: str) -> str:
+    """The notice that files under a license of the GPL family carry."""
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the [{name}] License as published by "
+        f"the Free Software Foundation, either version [{version}] of the License, or (at your option) any later version. This {work} is "
+        "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
+        f"FITNESS FOR A PARTICULAR PURPOSE. See the {name} License for more details."
+    )
+
+
+def _gnu_grant(work: str, name: str, version: str) -> str:
+    """The first sentence of that notice, which often stands alone."""
+    return _gnu_header(work, name, version).partition(", or (at")[0]
+
+
+def _gnu_text(name: str, version: str, date: str, opening: str) -> str:
+    """The head of a full text of the GPL family, up to the first words that only this text has."""
+    return (
+        f"[{name}] LICENSE Version [{version}], {date} Free Software Foundation, Inc. Everyone is permitted to copy and distribute "
+        f"verbatim copies of this license document, but changing it is not allowed. {opening}"
+    )
+
+
+_GNU = {
+    "GPL-1.0": ("program", "GNU General Public", "1"),
+    "GPL-2.0": ("program", "GNU General Public", "2"),
+    "GPL-3.0": ("program", "GNU General Public", "3"),
+    "LGPL-2.0": ("library", "GNU Library General Public", "2"),
+    "LGPL-2.1": ("library", "GNU Lesser General Public", "2.1"),
+    "LGPL-3.0": ("program", "GNU Lesser General Public", "3"),
+    "AGPL-3.0": ("program", "GNU Affero General Public", "3"),
+}
+NOTICES |= {f"{name}-header": _gnu_header(*parts) for name, parts in _GNU.items()}
+NOTICES |= {f"{name}-grant": _gnu_grant(*parts) for name, parts in _GNU.items()}
+NOTICES |= {
+    "GPL-1.0-text": _gnu_text("GNU General Public", "1", "February 1989", "Preamble The license agreements of most software companies"),
+    "GPL-2.0-text": _gnu_text("GNU General Public", "2", "June 1991", "Preamble The licenses for most software are designed"),
+    "GPL-3.0-text": _gnu_text("GNU General Public", "3", "29 June 2007", "Preamble The GNU General Public License is a free, copyleft license"),
+    "LGPL-2.0-text": _gnu_text("GNU Library General Public", "2", "June 1991", "This is the first released version of the library GPL."),
+    "LGPL-2.1-text": _gnu_text("GNU Lesser General Public", "2.1", "February 1999", "This is the first released version of the Lesser GPL."),
+    "LGPL-3.0-text": _gnu_text("GNU Lesser General Public", "3", "29 June 2007", "This version of the GNU Lesser General Public License incorporates"),
+    "AGPL-3.0-text": _gnu_text("GNU Affero General Public", "3", "19 November 2007", "Preamble The GNU Affero General Public License is a free, copyleft license"),
+    "ISC-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies."
+    ),
+}
 #: Share of a notice's words that must be matched.
 COVERAGE = 0.8
 

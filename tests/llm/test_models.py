@@ -73,6 +73,25 @@ def test_notices_of_other_licenses_are_not_taken_for_known_ones(documents):
     assert got == [(4, "MIT"), (5, "GPL-3.0"), (6, "MIT"), (7, "CC-BY-4.0"), (7, "CC-BY-NC-4.0"), (7, "CC-BY-SA-4.0")]
 
 
+def test_headers_and_full_texts_of_common_licenses(documents):
+    header = """This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {} License as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version."""
+    full = """GNU {} LICENSE\nVersion {}\nCopyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+        Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.\n{}"""
+    docs = documents(
+        (1, header.format("General Public", 3)), (2, header.format("General Public", 2)), (3, header.format("Lesser General Public", 2.1)),
+        (4, header.format("Affero General Public", 3)),
+        (5, full.format("GENERAL PUBLIC", "3, 29 June 2007", "Preamble\nThe GNU General Public License is a free, copyleft license for")),
+        (6, full.format("LESSER GENERAL PUBLIC", "3, 29 June 2007", "This version of the GNU Lesser General Public License incorporates")),
+        (7, "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    )
+    got = [r.license for r in scan_licenses(docs).orderBy("doc_id").collect()]
+    assert got == ["GPL-3.0-grant", "GPL-2.0-grant", "LGPL-2.1-grant", "AGPL-3.0-grant", "GPL-3.0-text", "LGPL-3.0-text", "ISC-text"]
+
+
 def test_context_changes_an_insults_weight():
     plain, insult = [("other", 0.0)], [("insult", 2.0)]
     assert clause_weight(plain * 3) == 0
