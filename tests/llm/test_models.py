@@ -30,6 +30,13 @@ def test_top_k_of_few_and_no_rows(spark):
     assert [(r.query_id, r.vec_id, r.score) for r in top_k(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1)]
 
 
+def test_top_k_leaves_out_a_single_longer_vector(spark):
+    make = lambda rows: spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    vectors = make([(0, [1.0, 2.0]), (1, [3.0, -1.0]), (2, [1.0, 1.0]), (3, [9.0, 9.0, 9.0])])
+    got = top_k(vectors, vectors.where("vec_id IN (0, 3)")).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 2, 3), (0, 1, 1)]
+
+
 def test_mix_reaches_its_targets(documents, spark):
     good = [(i, f"Plain words about number {i} that follow each other. " * (1 + i % 4)) for i in range(200)]
     poor = [(i, "### $$$ %%% " * (5 + i % 9)) for i in range(200, 300)]
