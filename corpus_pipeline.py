@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlint.llm.exact_dedup import remove_exact_copies
 from ledgerlint.llm.mixing import QUALITY_TARGETS, mix, quality_labels, take_copies
-from ledgerlint.llm.near_dedup import find_near_copies
+from ledgerlint.llm.near_dedup import without_near_copies
 from ledgerlint.llm.packing import pack_documents
-from ledgerlint.llm.selection import without_ids
 from ledgerlint.llm.storage import saved
 from ledgerlint.llm.toxicity import THRESHOLD, learn, score_toxicity
 from ledgerlint.llm.words import vocabulary_file
@@ -32,8 +31,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    dropped = saved(find_near_copies(docs, percent=80).where("NOT kept").select("doc_id"), "near-dropped")
-    return without_ids(docs, dropped)
+    return without_near_copies(docs, percent=80)
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ A band or group of any size is compared whole: large ones are cut into blocks, a
 each two blocks are a task. A task returns only the links that connect its rows, so
 no list of all pairs ever arises. Words are split at ASCII white space after A-Z
 are lower-cased. Null and blank texts have no shingles and link with nothing. Rows
-that repeat an id are in one group. Documents without an id are left out.
+that repeat an id are grouped each by its own text. Documents without an id are left out.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerlint.llm.grouping import components, in_blocks, linked, whole_groups
-from ledgerlint.llm.selection import with_ids
+from ledgerlint.llm.selection import matched, with_ids, without_ids
 from ledgerlint.llm.storage import saved
 from ledgerlint.llm.words import frees_memory, large_texts, split_words
 
@@ -114,7 +114,7 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     yield from zip(cuts[:-1].tolist(), cuts[1:].tolist())
 
 
-SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
+SKETCHED = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
 
 
 @frees_memory
@@ -130,12 +130,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0)[first:last],
+                    batch.column(2)[first:last],
                     pa.array(np.diff(edges)),
                     *map(pa.array, totals),
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REGISTERS), len(registers), [None, pa.py_buffer(registers.tobytes())]).cast(pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)), pa.array(keys.ravel())),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
+                ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "sketch", "bands"],
             )
 
 
@@ -156,7 +157,7 @@ def likely(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
 def _compare(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task", 20_000):
-            task, doc = table["task"].to_numpy(), table["doc_id"].to_numpy()
+            task, node = table["task"].to_numpy(), table["set_id"].to_numpy()
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
             first, second, step = [], [], 1
             near = np.flatnonzero(task[1:] == task[:-1])
@@ -171,7 +172,7 @@ def _compare(similarity: float):
             if first:
                 root = linked(np.concatenate(first), np.concatenate(second), len(task))
                 far = root != np.arange(len(task))
-                yield pa.RecordBatch.from_arrays([pa.array(doc[root[far]]), pa.array(doc[far])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(node[root[far]]), pa.array(node[far])], ["a", "b"])
 
     return compare
 
@@ -203,14 +204,14 @@ def confirmed(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task", 500):
-            task, doc = table["task"].to_numpy(), table["doc_id"].to_numpy()
+            task, node = table["task"].to_numpy(), table["set_id"].to_numpy()
             sets = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
             ends = np.cumsum(table["n_shingles"].to_numpy())
             sets = np.split(sets, ends[:-1])
             cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
             root = np.concatenate([low + confirmed(sets[low:high], percent) if high - low > 1 else [low] for low, high in zip(cuts[:-1], cuts[1:])])
             far = root != np.arange(len(task))
-            yield pa.RecordBatch.from_arrays([pa.array(doc[root[far]]), pa.array(doc[far])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(node[root[far]]), pa.array(node[far])], ["a", "b"])
 
     return confirm
 
@@ -224,46 +225,65 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = values.tobytes()
             sets = pa.array([data[8 * low : 8 * high] for low, high in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary())
             rest = [batch.column(k)[first:last] for k in (0, 2, 3)]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(np.diff(edges)), sets], ["doc_id", "cluster", "held", "n_shingles", "shingles"])
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(np.diff(edges)), sets], ["set_id", "cluster", "held", "n_shingles", "shingles"])
 
 
-def find_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by ``100 * shared >= percent * united`` distinct shingles.
+def _text_key() -> Column:
+    """Tells texts apart that share an id."""
+    return F.xxhash64("text").alias("text_key")
 
-    Returns ``doc_id, n_shingles, component_id`` (the smallest id in reach) and ``kept``
-    (whether it is the document's own), one row for each document.
-    """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+
+def near_groups(docs: DataFrame, percent: int) -> DataFrame:
+    """The columns of ``find_near_copies`` and ``text_key``, which tells rows of the same id apart."""
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", _text_key())
     sketched = saved(texts.mapInArrow(_sketch, SKETCHED), "near-sketches")
     same = ["n_shingles", "set_a", "set_b"]
-    alone = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct("doc_id", "text_key")).alias("first")
+    # Each distinct set gets a number of its own: an id may stand for several sets.
+    alone = sketched.where("n_shingles > 0").groupBy(*same).agg(first).select(*same, "first.*", F.monotonically_increasing_id().alias("set_id"))
     alone = saved(alone, "near-sets")
-    chosen = sketched.select("doc_id", *same, "sketch", "bands").join(alone, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id", *same])
-    chosen = saved(chosen.select("doc_id", "sketch", "bands"), "near-chosen")
+    chosen = matched(sketched, alone.select("doc_id", "text_key", "set_id"), ("doc_id", "text_key"), "inner").dropDuplicates(["set_id"])
+    chosen = saved(chosen.select("set_id", "sketch", "bands"), "near-chosen")
 
-    banded = chosen.select("doc_id", F.explode("bands").alias("band"))
+    banded = chosen.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("held")).where("held > 1")
-    members = banded.join(shared, "band").join(chosen.select("doc_id", "sketch"), "doc_id")
-    tasks = in_blocks(members.withColumn("place", F.col("doc_id")), "band", SKETCH_BLOCK).select("task", "doc_id", "sketch")
+    members = banded.join(shared, "band").join(chosen.select("set_id", "sketch"), "set_id")
+    tasks = in_blocks(members.withColumn("place", F.col("set_id")), "band", SKETCH_BLOCK).select("task", "set_id", "sketch")
     tasks = tasks.repartition("task").sortWithinPartitions("task")
     clusters = components(tasks.mapInArrow(_compare(percent / 100), "a long, b long"))
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("held"))
-    ids = alone.select("doc_id").distinct().withColumn("node", F.xxhash64("doc_id"))
-    clusters = saved(ids.join(clusters.join(sizes, "component"), "node").select("doc_id", "component", "held"), "near-clusters")
-    found = with_ids(texts, clusters).select("doc_id", "text", "component", "held")
-    sets = found.mapInArrow(_full_sets, "doc_id long, cluster long, held long, n_shingles long, shingles binary")
-    blocks = in_blocks(sets.withColumn("place", F.col("doc_id")), "cluster", SET_BLOCK)
-    blocks = blocks.select("task", "doc_id", "n_shingles", "shingles").repartition("task").sortWithinPartitions("task")
+    nodes = alone.withColumn("node", F.xxhash64("set_id"))
+    clusters = nodes.join(clusters.join(sizes, "component"), "node").select("doc_id", "text_key", "set_id", "component", "held")
+    found = with_ids(texts, saved(clusters, "near-clusters"), ("doc_id", "text_key")).select("set_id", "text", "component", "held")
+    sets = found.mapInArrow(_full_sets, "set_id long, cluster long, held long, n_shingles long, shingles binary")
+    blocks = in_blocks(sets.withColumn("place", F.col("set_id")), "cluster", SET_BLOCK)
+    blocks = blocks.select("task", "set_id", "n_shingles", "shingles").repartition("task").sortWithinPartitions("task")
     groups = components(blocks.mapInArrow(_confirm(percent), "a long, b long"))
 
-    labelled = alone.withColumn("node", F.xxhash64("doc_id")).join(groups, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labelled = labelled.join(least, "component").select(*same, "component_id")
-    out = sketched.select("doc_id", *same).join(labelled, same, "left")
-    component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = labelled.join(labelled.groupBy("component").agg(first), "component").select(*same, "first")
+    out = sketched.select("doc_id", "text_key", *same).join(labelled, same, "left")
+    # Texts without shingles are in no group and stay.
+    mine = F.struct("doc_id", "text_key")
+    first = F.coalesce("first", mine)
+    return out.select("doc_id", "text_key", "n_shingles", first["doc_id"].alias("component_id"), first.eqNullSafe(mine).alias("kept"))
+
+
+def find_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by ``100 * shared >= percent * united`` distinct shingles.
+
+    Returns ``doc_id, n_shingles, component_id`` (the smallest id in reach) and ``kept``
+    (whether the document is the one of its group that stays), one row for each document.
+    """
+    return near_groups(docs, percent).drop("text_key")
+
+
+def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents that ``find_near_copies`` keeps. Of rows that share an id only the copies go."""
+    dropped = near_groups(docs, percent).where("NOT kept").select("doc_id", "text_key").distinct()
+    keyed = docs.select("*", _text_key())
+    return without_ids(keyed, saved(dropped, "near-dropped"), ("doc_id", "text_key")).select(docs.columns)
 
 
 def near_copies(spark, sf_dir: str) -> DataFrame:

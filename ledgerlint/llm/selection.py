@@ -7,6 +7,9 @@ many ids rules out fewer documents, which costs time but changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +37,22 @@ def split_by_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[
     return tuple(marked.where(which).select(docs.columns) for which in ("_held", "NOT _held"))
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``ids``, with the other columns of ``ids``, which has no id twice."""
-    return split_by_ids(docs, ids)[0].join(ids, "doc_id")
+def matched(docs: DataFrame, ids: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+    """Join on ``keys``, where null equals null."""
+    named = ids.withColumnsRenamed({k: f"_asked_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_asked_{k}")) for k in keys))
+    return docs.join(named, same, how).drop(*(f"_asked_{k}" for k in keys))
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The documents whose ``keys`` are among ``ids``, with the other columns of ``ids``, which has no keys twice.
+
+    The first key is the id; more keys tell documents apart that share it.
+    """
+    return matched(split_by_ids(docs, ids, keys[0])[0], ids, keys, "inner")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't among ``ids``."""
-    maybe, rest = split_by_ids(docs, ids)
-    return rest.unionByName(maybe.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns))
+def without_ids(docs: DataFrame, ids: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The documents whose ``keys`` aren't among ``ids``."""
+    maybe, rest = split_by_ids(docs, ids, keys[0])
+    return rest.unionByName(matched(maybe, ids.select(*keys), keys, "left_anti").select(docs.columns))

@@ -115,10 +115,12 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     keys = keys.where(F.col("size") >= REVISIT_BYTES)
     keys = saved(keys, "warc-keys")
     stored = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = keys.join(stored, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
+    revisits = keys.join(stored, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
     revisits = saved(revisits, "warc-revisits")
     maybe, rest = split_by_ids(pages.select("page_id", "url", "html", F.sha1(payload).alias("sha1")), revisits, "page_id")
-    return maybe.join(revisits, "page_id", "left").unionByName(rest.withColumn("refers_to", F.lit(None).cast("long")))
+    # Pages may share an id: only those with the payload too are revisits.
+    maybe = maybe.withColumn("digest", F.sha2(payload, 256)).join(revisits, ["page_id", "digest"], "left").drop("digest")
+    return maybe.unionByName(rest.withColumn("refers_to", F.lit(None).cast("long")))
 
 
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:

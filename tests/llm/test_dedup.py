@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlint.llm.exact_dedup import directory, find_exact_copies, remove_exact_copies
 from ledgerlint.llm.grouping import components
-from ledgerlint.llm.near_dedup import find_near_copies
+from ledgerlint.llm.near_dedup import find_near_copies, without_near_copies
 from ledgerlint.llm.selection import with_ids, without_ids
 
 
@@ -67,6 +67,14 @@ def test_near_copies_equal_brute_force(documents, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, percent)
 
 
+def test_texts_that_share_an_id_are_told_apart(documents):
+    words = [f"w{k}" for k in range(100)]
+    text, copy, other = " ".join(words), " ".join([*words[:-1], "new"]), " ".join(reversed(words))
+    docs = documents((1, text), (5, copy), (5, other), (7, other + " more"), (8, text), (8, copy))
+    kept = without_near_copies(docs)
+    assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (5, other)]
+
+
 def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr("ledgerlint.llm.near_dedup.SKETCH_BLOCK", 8)
     monkeypatch.setattr("ledgerlint.llm.near_dedup.SET_BLOCK", 5)

@@ -35,6 +35,13 @@ def test_archive_round_trip(spark):
     assert sorted(r.page_id for r in read_records(found, folder).collect()) == [-4, 5]
 
 
+def test_only_the_repeated_payload_of_a_shared_id_is_a_revisit(spark):
+    same, other = "a" * 2000, "b" * 2000
+    captures, _, folder = archive_pages(pages(spark, (9, "http://a.example/", same), (5, "http://b.example/", same), (5, "http://c.example/", other)))
+    got = {(r.page_id, r.record_type, r.payload and r.payload.decode()) for r in read_records(captures, folder).collect()}
+    assert got == {(9, "response", same), (5, "revisit", None), (5, "response", other)}
+
+
 def test_every_capture_is_found_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr("ledgerlint.llm.warc.BLOCK_CAPTURES", 3)
     rows = [(i, f"http://h{i % 7}.example/{i % 3}", f"page {i}") for i in range(100)]
