@@ -136,8 +136,11 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total:
 
 
 def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents, each as often as ``copies`` says. Most stay as they are; only the others move."""
-    changed = saved(mixed.where("copies <> 1").select("doc_id", "copies").distinct(), "mix-changed")
+    """The documents, each as often as ``copies`` says. Most stay as they are; only the others move.
+
+    Documents without an id can't be told apart by it, so each of them stays once.
+    """
+    changed = saved(mixed.where("copies <> 1 AND doc_id IS NOT NULL").select("doc_id", "copies").distinct(), "mix-changed")
     maybe, rest = split_by_ids(docs, changed)
     asked = changed.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
     found = maybe.join(asked, maybe["doc_id"].eqNullSafe(asked["_id"]), "left")

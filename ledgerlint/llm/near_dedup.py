@@ -13,7 +13,8 @@ A band or group of any size is compared whole: large ones are cut into blocks, a
 each two blocks are a task. A task returns only the links that connect its rows, so
 no list of all pairs ever arises. Words are split at ASCII white space after A-Z
 are lower-cased. Null and blank texts have no shingles and link with nothing. Rows
-that repeat an id are grouped each by its own text. Documents without an id are left out.
+that repeat an id are grouped each by its own text. Documents without an id take
+part; one of them stays only where no copy has an id.
 """
 
 from __future__ import annotations
@@ -205,6 +206,11 @@ def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task", 500):
             task, node = table["task"].to_numpy(), table["set_id"].to_numpy()
+            # Rows repeated in full bring their set again.
+            again = np.flatnonzero((task[1:] == task[:-1]) & (node[1:] == node[:-1])) + 1
+            if len(again):
+                table = table.take(np.delete(np.arange(len(task)), again))
+                task, node = table["task"].to_numpy(), table["set_id"].to_numpy()
             sets = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
             ends = np.cumsum(table["n_shingles"].to_numpy())
             sets = np.split(sets, ends[:-1])
@@ -235,12 +241,13 @@ def _text_key() -> Column:
 
 def near_groups(docs: DataFrame, percent: int) -> DataFrame:
     """The columns of ``find_near_copies`` and ``text_key``, which tells rows of the same id apart."""
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", _text_key())
+    texts = docs.select("doc_id", "text", _text_key())
     sketched = saved(texts.mapInArrow(_sketch, SKETCHED), "near-sketches")
     same = ["n_shingles", "set_a", "set_b"]
-    first = F.min(F.struct("doc_id", "text_key")).alias("first")
+    mine = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = F.min(mine).alias("first")
     # Each distinct set gets a number of its own: an id may stand for several sets.
-    alone = sketched.where("n_shingles > 0").groupBy(*same).agg(first).select(*same, "first.*", F.monotonically_increasing_id().alias("set_id"))
+    alone = sketched.where("n_shingles > 0").groupBy(*same).agg(first).select(*same, "first.doc_id", "first.text_key", F.monotonically_increasing_id().alias("set_id"))
     alone = saved(alone, "near-sets")
     chosen = matched(sketched, alone.select("doc_id", "text_key", "set_id"), ("doc_id", "text_key"), "inner").dropDuplicates(["set_id"])
     chosen = saved(chosen.select("set_id", "sketch", "bands"), "near-chosen")
@@ -258,14 +265,13 @@ def near_groups(docs: DataFrame, percent: int) -> DataFrame:
     found = with_ids(texts, saved(clusters, "near-clusters"), ("doc_id", "text_key")).select("set_id", "text", "component", "held")
     sets = found.mapInArrow(_full_sets, "set_id long, cluster long, held long, n_shingles long, shingles binary")
     blocks = in_blocks(sets.withColumn("place", F.col("set_id")), "cluster", SET_BLOCK)
-    blocks = blocks.select("task", "set_id", "n_shingles", "shingles").repartition("task").sortWithinPartitions("task")
+    blocks = blocks.select("task", "set_id", "n_shingles", "shingles").repartition("task").sortWithinPartitions("task", "set_id")
     groups = components(blocks.mapInArrow(_confirm(percent), "a long, b long"))
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = labelled.join(labelled.groupBy("component").agg(first), "component").select(*same, "first")
     out = sketched.select("doc_id", "text_key", *same).join(labelled, same, "left")
     # Texts without shingles are in no group and stay.
-    mine = F.struct("doc_id", "text_key")
     first = F.coalesce("first", mine)
     return out.select("doc_id", "text_key", "n_shingles", first["doc_id"].alias("component_id"), first.eqNullSafe(mine).alias("kept"))
 

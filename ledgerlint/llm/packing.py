@@ -7,7 +7,7 @@ of a sliding window, which a monotone queue gives in constant time. Only a run o
 tokens without any sentence end is cut inside a sentence.
 
 A null text counts as empty: just its end id. Repeated rows are packed each. Documents
-without an id are left out. An empty table gives no pieces.
+without an id come first. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ledgerlint.llm.selection import in_id_order
 from ledgerlint.llm.words import text_slices, vocabulary_file, word_tokenizer
 
 WINDOW = 4096
@@ -90,12 +90,15 @@ class Stream:
         self.ids = np.zeros(0, np.uint32)
         # Where each document begins (before 0 if its first pieces are out already), and its size.
         self.docs, self.begins, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
+        # Whether each document has an id.
+        self.named = np.zeros(0, bool)
         self.next = number << 32
 
-    def add(self, docs: np.ndarray, ids: np.ndarray, begins: np.ndarray) -> None:
+    def add(self, docs: pa.Array, ids: np.ndarray, begins: np.ndarray) -> None:
         self.begins = np.concatenate((self.begins, begins[:-1] + len(self.ids)))
         self.ids = np.concatenate((self.ids, ids))
-        self.docs = np.concatenate((self.docs, docs))
+        self.docs = np.concatenate((self.docs, docs.fill_null(0).to_numpy()))
+        self.named = np.concatenate((self.named, docs.is_valid().to_numpy(zero_copy_only=False)))
         self.sizes = np.concatenate((self.sizes, np.diff(begins)))
 
     def pack(self, last: bool) -> pa.RecordBatch:
@@ -110,11 +113,13 @@ class Stream:
         window = np.searchsorted(cuts, low, "right") - 1
         data = memoryview(self.ids.astype("<u4").tobytes())
         sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(low.tolist(), high.tolist())]
-        columns = [self.docs[doc], low - begins[doc], high - low, np.array(sums, np.int64), self.sizes[doc], self.next + window, low - cuts[window]]
+        ids = pa.array(self.docs[doc], mask=~self.named[doc])
+        columns = [low - begins[doc], high - low, np.array(sums, np.int64), self.sizes[doc], self.next + window, low - cuts[window]]
         self.next += len(cuts) - 1
         left = self.begins + self.sizes > end
-        self.docs, self.begins, self.sizes, self.ids = self.docs[left], self.begins[left] - end, self.sizes[left], self.ids[end:]
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], [f.split()[0] for f in PIECES.split(", ")])
+        self.docs, self.named = self.docs[left], self.named[left]
+        self.begins, self.sizes, self.ids = self.begins[left] - end, self.sizes[left], self.ids[end:]
+        return pa.RecordBatch.from_arrays([ids, *(pa.array(c.astype(np.int64)) for c in columns)], [f.split()[0] for f in PIECES.split(", ")])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -130,14 +135,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         stream = Stream(words.ending_in(".!?"), TaskContext.get().partitionId())
         for batch in batches:
             for part in text_slices(batch, "text"):
-                stream.add(part["doc_id"].to_numpy(), *words.encode(part["text"], end_id))
+                stream.add(part["doc_id"], *words.encode(part["text"], end_id))
                 if len(stream.ids) >= STRETCH:
                     yield stream.pack(last=False)
         if len(stream.ids):
             yield stream.pack(last=True)
 
-    ordered = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(pack, PIECES)
+    return in_id_order(docs).mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark, sf_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pick documents by id without moving the texts of all others.
+"""Order documents by id, and pick some by id without moving the texts of all others.
 
 The ids looked for are put into a bitmap of fixed size. Documents that it rules out
 stay where they are, and only the rest meet the ids in a join. A bitmap filled by very
@@ -37,6 +37,15 @@ def split_by_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[
     return tuple(marked.where(which).select(docs.columns) for which in ("_held", "NOT _held"))
 
 
+def in_id_order(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in ascending id order over all partitions; those without an id come first.
+
+    Texts without an id are spread by their hash, so many of them don't fill one partition.
+    """
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return docs.select("doc_id", "text").repartitionByRange("doc_id", spread).sortWithinPartitions("doc_id")
+
+
 def matched(docs: DataFrame, ids: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
     """Join on ``keys``, where null equals null."""
     named = ids.withColumnsRenamed({k: f"_asked_{k}" for k in keys})

@@ -7,7 +7,8 @@ that takes a key to its place in constant time. A stored fingerprint tells a key
 that isn't there from one that is.
 
 A null text counts as empty: just its end id. Rows that repeat an id follow each other
-and are found together. Documents without an id are left out. Files are named for the
+and are found together. Documents without an id come first and are
+read by asking for them. Files are named for the
 task attempt that wrote them and listed only once it has ended, so a lost executor
 does no harm. An empty table gives no shards.
 """
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlint.llm.selection import in_id_order
 from ledgerlint.llm.storage import file_system, new_folder, saved
 from ledgerlint.llm.words import text_slices, vocabulary_file, word_tokenizer
 
@@ -83,20 +85,22 @@ class ShardIndex:
     def __init__(self, data: bytes):
         with np.load(io.BytesIO(data)) as held:
             self.keys, self.begins, self.width = held["keys"], held["begins"], int(held["width"])
+            #: Documents without an id, which come before all others.
+            self.unnamed = int(held["unnamed"])
             self.prints, self.firsts, self.counts = held["prints"], held["firsts"], held["counts"]
             self.hash = PerfectHash([np.unpackbits(held[f"level{k}"])[: held["sizes"][k]].astype(bool) for k in range(len(held["sizes"]))])
 
     @staticmethod
-    def pack(keys: np.ndarray, begins: np.ndarray, width: int) -> bytes:
+    def pack(keys: np.ndarray, begins: np.ndarray, width: int, unnamed: int = 0) -> bytes:
         distinct, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
         found = PerfectHash.of(distinct)
         place = found.places(distinct)
         prints, first, count = np.zeros(len(distinct), np.uint32), np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-        prints[place], first[place], count[place] = _mix(distinct, 1000) >> np.uint64(32), firsts, counts
+        prints[place], first[place], count[place] = _mix(distinct, 1000) >> np.uint64(32), firsts + unnamed, counts
         out = io.BytesIO()
         levels = {f"level{k}": np.packbits(bits) for k, bits in enumerate(found.levels)}
         sizes = np.array([len(bits) for bits in found.levels], np.int64)
-        np.savez(out, keys=keys, begins=begins, width=width, prints=prints, firsts=first, counts=count, sizes=sizes, **levels)
+        np.savez(out, keys=keys, begins=begins, width=width, unnamed=unnamed, prints=prints, firsts=first, counts=count, sizes=sizes, **levels)
         return out.getvalue()
 
     def rows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,25 +124,26 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
         kind = np.uint16 if words.vocabulary <= 1 << 16 else np.uint32
         files, base = file_system(folder)
         files.create_dir(base, recursive=True)
-        name, keys, lengths, out = uuid.uuid4().hex, [], [], None
+        name, keys, lengths, unnamed, out = uuid.uuid4().hex, [], [], 0, None
         for batch in batches:
             for part in text_slices(batch, "text"):
                 out = out or files.open_output_stream(f"{base}/{name}.ids", compression=None)
                 ids, begins = words.encode(part["text"], end_id)
                 out.write(ids.astype(kind).tobytes())
-                keys.append(part["doc_id"].to_numpy())
+                keys.append(part["doc_id"].drop_null().to_numpy())
+                unnamed += part["doc_id"].null_count
                 lengths.append(np.diff(begins))
         if out is None:
             return
         out.close()
         keys, begins = np.concatenate(keys), np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
         with files.open_output_stream(f"{base}/{name}.idx", compression=None) as out:
-            out.write(ShardIndex.pack(keys, begins, np.dtype(kind).itemsize))
-        row = {"shard": [name], "first_id": [keys[0]], "last_id": [keys[-1]], "documents": [len(keys)], "tokens": [begins[-1]]}
-        yield pa.RecordBatch.from_pydict(row)
+            out.write(ShardIndex.pack(keys, begins, np.dtype(kind).itemsize, unnamed))
+        first, last = None if unnamed else keys[0], keys[-1] if len(keys) else None
+        numbers = {"first_id": first, "last_id": last, "documents": unnamed + len(keys), "tokens": begins[-1]}
+        yield pa.RecordBatch.from_pydict({"shard": pa.array([name])} | {k: pa.array([v], pa.int64()) for k, v in numbers.items()})
 
-    ordered = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return saved(ordered.mapInArrow(write, SHARD), "token-shards")
+    return saved(in_id_order(docs).mapInArrow(write, SHARD), "token-shards")
 
 
 def open_shard(folder: str, shard: str) -> tuple[ShardIndex, object]:
@@ -148,13 +153,18 @@ def open_shard(folder: str, shard: str) -> tuple[ShardIndex, object]:
         return ShardIndex(source.read()), files.open_input_file(f"{base}/{shard}.ids")
 
 
-def read_ids(folder: str, shard: str, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each document under ``keys`` of a shard its key, where its ids begin there, and the ids."""
+def read_ids(folder: str, shard: str, keys: np.ndarray, unnamed: bool = False) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """For each document under ``keys`` of a shard its key, where its ids begin there, and the ids.
+
+    With ``unnamed``, the documents without an id come first, under the key None.
+    """
     index, source = open_shard(folder, shard)
     first, count = index.rows(keys)
     kind, width = f"<u{index.width}", index.width
     rows = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    asked, begins = np.repeat(keys, count), index.begins
+    asked, begins = np.repeat(keys, count).tolist(), index.begins
+    if unnamed:
+        rows, asked = np.concatenate((np.arange(index.unnamed), rows)), [None] * index.unnamed + asked
     at = 0
     with source:
         while at < len(rows):
@@ -167,7 +177,7 @@ def read_ids(folder: str, shard: str, keys: np.ndarray) -> Iterator[tuple[int, i
             ids = np.frombuffer(source.read(int(begins[rows[upto - 1] + 1] - low) * width), kind)
             for k in range(at, upto):
                 start, end = begins[rows[k]], begins[rows[k] + 1]
-                yield int(asked[k]), int(start), ids[start - low : end - low]
+                yield asked[k], int(start), ids[start - low : end - low]
             at = upto
 
 
@@ -177,7 +187,7 @@ def read_digests(shards: DataFrame, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before; the checksum is over the ids as
     little-endian unsigned 32-bit numbers.
     """
-    before = F.sum("tokens").over(Window.orderBy("first_id", "shard")) - F.col("tokens")
+    before = F.sum("tokens").over(Window.orderBy("first_id", "last_id", "shard")) - F.col("tokens")
     placed = shards.withColumn("before", before).select("shard", "before")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,9 +197,11 @@ def read_digests(shards: DataFrame, folder: str) -> DataFrame:
                 source.close()
                 found = [
                     (key, before + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
-                    for key, start, ids in read_ids(folder, shard, np.unique(index.keys))
+                    for key, start, ids in read_ids(folder, shard, np.unique(index.keys), unnamed=True)
                 ]
-                yield pd.DataFrame(found, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
+                # Built apart, as ids beside a null would become floats.
+                ids = pd.array([row[0] for row in found], "Int64")
+                yield pd.DataFrame([row[1:] for row in found], columns=["start", "n_tokens", "ids_crc32"]).assign(doc_id=ids)
 
     # One shard is one task's work: as many partitions as shards, dealt out in turn.
     spread = placed.repartition(max(1, shards.count()))

@@ -10,7 +10,8 @@ A payload of at least ``REVISIT_BYTES`` is stored once, in the record of its lar
 page id; other captures of it are revisits. A null page counts as an empty payload,
 a null URL has the key ``-``. Rows repeated in full each get a record. Files are named
 for the task attempt that wrote them, so a lost executor leaves nothing half written
-in the index. Pages without an id can't be addressed and are left out. An empty table gives an archive without records.
+in the index. Pages without an id have a record of their own name,
+to which no revisit refers, and come first among the captures of their URL. An empty table gives an archive without records.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.selection import split_by_ids
+from ledgerlint.llm.selection import matched, split_by_ids
 from ledgerlint.llm.storage import file_system, new_folder, saved
 
 #: Payloads below this size are always stored in full.
@@ -63,15 +64,17 @@ def url_key(url: str | None) -> str:
 def sort_key() -> Column:
     """The index's key of a capture: its URL key, then its page id in digits that sort by value."""
     shifted = F.col("page_id").cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(20,0)")
-    return F.concat("url_key", F.lit(" "), F.lpad(shifted.cast("decimal(20,0)").cast("string"), 20, "0"))
+    digits = F.lpad(shifted.cast("decimal(20,0)").cast("string"), 20, "0")
+    return F.concat("url_key", F.lit(" "), F.coalesce(digits, F.lit("-" * 20)))
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, sha1: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, sha1: str) -> bytes:
     """One WARC 1.1 record. A revisit keeps the HTTP header, which has the payload's length, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page_id}>"]
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{name}>"]
     if url is not None:
         lines.append(f"WARC-Target-URI: {quote(url, safe=_URL_SAFE)}")
     if revisit:
@@ -109,17 +112,17 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     Copies are counted by digest before anything is joined, and only the ids of
     revisits meet the pages, so a payload on a third of all pages does no harm.
     """
-    pages = pages.where(F.col("page_id").isNotNull())
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     keys = pages.select("page_id", F.octet_length(F.coalesce("html", F.lit(""))).alias("size"), F.sha2(payload, 256).alias("digest"))
     keys = keys.where(F.col("size") >= REVISIT_BYTES)
     keys = saved(keys, "warc-keys")
     stored = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = keys.join(stored, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
+    earlier = F.col("refers_to").isNotNull() & (F.col("page_id").isNull() | (F.col("page_id") < F.col("refers_to")))
+    revisits = keys.join(stored, "digest").where(earlier).select("page_id", "digest", "refers_to").distinct()
     revisits = saved(revisits, "warc-revisits")
     maybe, rest = split_by_ids(pages.select("page_id", "url", "html", F.sha1(payload).alias("sha1")), revisits, "page_id")
     # Pages may share an id: only those with the payload too are revisits.
-    maybe = maybe.withColumn("digest", F.sha2(payload, 256)).join(revisits, ["page_id", "digest"], "left").drop("digest")
+    maybe = matched(maybe.withColumn("digest", F.sha2(payload, 256)), revisits, ("page_id", "digest"), "left").drop("digest")
     return maybe.unionByName(rest.withColumn("refers_to", F.lit(None).cast("long")))
 
 
@@ -135,16 +138,16 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             out = out or files.open_output_stream(f"{base}/{name}", compression=None)
             rows = []
             for page_id, url, html, sha1, refers_to in batch[["page_id", "url", "html", "sha1", "refers_to"]].itertuples(index=False):
-                refers_to = None if pd.isna(refers_to) else int(refers_to)
+                page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
                 member = gzip.compress(record(page_id, url, (html or "").encode("utf-8"), refers_to, sha1), 5, mtime=0)
                 out.write(member)
                 rows.append((page_id, url_key(url), name, at, len(member)))
                 at += len(member)
-            yield pd.DataFrame(rows, columns=["page_id", "url_key", "file", "offset", "length"])
+            yield _table(rows, ["page_id", "url_key", "file", "offset", "length"], ["page_id"])
         if out:
             out.close()
 
-    columns = pages.withColumn("refers_to", F.col("refers_to").cast("string"))
+    columns = pages.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
     return saved(columns.mapInPandas(write, CAPTURES), "warc-captures")
 
 
@@ -284,12 +287,19 @@ def _fetch(source, offsets: list[int], lengths: list[int]) -> Iterator[pd.DataFr
             refers_to = got.get("warc-refers-to")
             rows.append((_page(got["warc-record-id"]), got["warc-type"], got["payload"], int(got["http"]["content-length"]), digest, refers_to and _page(refers_to)))
         columns = ["page_id", "record_type", "payload", "payload_bytes", "payload_digest", "refers_to"]
-        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+        yield _table(rows, columns, ["page_id", "refers_to"])
         first = upto
 
 
-def _page(urn: str) -> int:
-    return int(urn.removeprefix("<urn:page:").removesuffix(">"))
+def _table(rows: list[tuple], columns: list[str], ids: list[str]) -> pd.DataFrame:
+    """Rows as a table whose ``ids`` stay whole numbers beside nulls."""
+    table = pd.DataFrame(rows, columns=columns, dtype=object).infer_objects()
+    return table.assign(**{c: pd.array([row[columns.index(c)] for row in rows], "Int64") for c in ids})
+
+
+def _page(urn: str) -> int | None:
+    """The page id in a record's name, or null for a page without one."""
+    return int(urn.removeprefix("<urn:page:").removesuffix(">")) if urn.startswith("<urn:page:") else None
 
 
 def archive_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, str]:

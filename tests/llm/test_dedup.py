@@ -75,6 +75,16 @@ def test_texts_that_share_an_id_are_told_apart(documents):
     assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (5, other)]
 
 
+def test_near_dedup_keeps_texts_without_an_id(documents):
+    words = [f"w{k}" for k in range(100)]
+    text, copy, other = " ".join(words), " ".join([*words[:-1], "new"]), " ".join(reversed(words))
+    docs = documents((4, text), (None, copy), (None, other), (None, other), (None, other + " more"), (None, None))
+    found = find_near_copies(docs)
+    assert found.count() == 6 and {r.component_id for r in found.collect()} == {4, None}
+    kept = [r.text for r in without_near_copies(docs).collect()]
+    assert text in kept and None in kept and copy not in kept and len(set(kept)) == 3
+
+
 def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr("ledgerlint.llm.near_dedup.SKETCH_BLOCK", 8)
     monkeypatch.setattr("ledgerlint.llm.near_dedup.SET_BLOCK", 5)

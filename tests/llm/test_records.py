@@ -8,7 +8,7 @@ from ledgerlint.llm.packing import WINDOW, choose_cuts, pack_documents
 from ledgerlint.llm.shard_ring import assign_shards
 from ledgerlint.llm.storage import new_folder
 from ledgerlint.llm.token_shards import PerfectHash, read_digests, read_ids, write_shards
-from ledgerlint.llm.warc import archive_pages, lookup, read_records, url_key
+from ledgerlint.llm.warc import archive_pages, lookup, read_records, sort_key, url_key
 
 
 def pages(spark, *rows):
@@ -42,6 +42,15 @@ def test_only_the_repeated_payload_of_a_shared_id_is_a_revisit(spark):
     assert got == {(9, "response", same), (5, "revisit", None), (5, "response", other)}
 
 
+def test_pages_without_an_id_are_archived(spark):
+    same, big = "a" * 2000, 2**60 + 1
+    rows = [(big, "http://a.example/", same), (None, "http://a.example/", same), (None, "http://a.example/", "one"), (None, None, "two")]
+    captures, index, folder = archive_pages(pages(spark, *rows))
+    found = lookup(index, folder, captures.select(sort_key().alias("key")))
+    got = [(r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in read_records(found, folder).collect()]
+    assert sorted(got, key=str) == sorted([(big, None, same), (None, big, None), (None, None, "one"), (None, None, "two")], key=str)
+
+
 def test_every_capture_is_found_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr("ledgerlint.llm.warc.BLOCK_CAPTURES", 3)
     rows = [(i, f"http://h{i % 7}.example/{i % 3}", f"page {i}") for i in range(100)]
@@ -79,6 +88,18 @@ def test_token_shards_round_trip(documents, tokenizer, spark):
     assert held == {7, 8}
 
 
+def test_texts_without_an_id_are_packed_and_sharded_first(documents, tokenizer, spark):
+    big = 2**60 + 1
+    docs = documents((big, "last"), (None, "no id"), (None, "none here either"), (-3, "some words"))
+    pieces = pack_documents(docs, tokenizer, end_id=2).orderBy("sequence_id", "offset").collect()
+    assert [p.doc_id for p in pieces] == [None, None, -3, big]
+    folder = new_folder(spark, "test-tokens")
+    got = read_digests(write_shards(docs, folder, tokenizer, end_id=2), folder).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, -3, big]
+    assert sorted(r.ids_crc32 for r in got) == sorted(p.ids_crc32 for p in pieces)
+    assert [r.start for r in got] == [sum(q.n_tokens for q in got[:k]) for k in range(4)]
+
+
 def test_cuts_cost_least():
     draw = np.random.default_rng(3)
     for _ in range(30):
