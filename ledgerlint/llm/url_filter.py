@@ -65,6 +65,15 @@ def _hashes(key: Column) -> Column:
     return F.array(F.xxhash64(key), F.xxhash64(F.lit("url"), key))
 
 
+_ODD = 0x9E3779B97F4A7C15
+
+
+def _scramble(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(32)) * np.uint64(_ODD)
+    x = (x ^ x >> np.uint64(29)) * np.uint64(_ODD)
+    return x ^ x >> np.uint64(32)
+
+
 class Level:
     """One Bloom filter: ``data`` holds its bits, eight to a byte."""
 
@@ -79,9 +88,10 @@ class Level:
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """The bit positions of each key, given as a row of two hashes."""
         first, second = hashes.view(np.uint64).T
-        turn = np.uint64(self.number * 2 + 1)
-        step = second * turn ^ first >> np.uint64(29) | np.uint64(1)
-        return ((first * turn)[:, None] + np.arange(1, self.probes + 1, dtype=np.uint64) * step[:, None]) % np.uint64(self.bits)
+        # Scrambled anew for each level, so that keys that meet in one don't meet in the next.
+        start = _scramble(first + np.uint64(self.number * _ODD % 2**64))
+        step = _scramble(second ^ start) | np.uint64(1)
+        return (start[:, None] + np.arange(self.probes, dtype=np.uint64) * step[:, None]) % np.uint64(self.bits)
 
     def accepts(self, hashes: np.ndarray) -> np.ndarray:
         at = self.places(hashes).astype(np.int64)
