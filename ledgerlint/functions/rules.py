@@ -43,8 +43,8 @@ def normalized(kind: Column, text: Column, lowercase: bool = False) -> Column:
 
 
 def is_missing(kind: Column, ntext: Column) -> Column:
-    """Null, or text that is empty after trimming."""
-    return ntext.isNull() | kind.isNull() | (is_text(kind) & (ntext == F.lit("")))
+    """Null, or text that is empty after trimming. A formula is never missing, even without text."""
+    return kind.isNull() | (ntext.isNull() & (kind != F.lit("formula"))) | (is_text(kind) & (ntext == F.lit("")))
 
 
 def required_error(field: str, kind: Column, ntext: Column) -> Column:

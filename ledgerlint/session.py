@@ -49,6 +49,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "ledgerlint", *parts, uuid.uuid4().hex])
 
 
+def stored(df: DataFrame, name: str, by: str) -> DataFrame:
+    """Write ``df`` once to the shared folder, one subfolder for each value of ``by``, and read it back.
+
+    For tables of mixed rows whose readers each want one kind.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for command-line runs and tests."""
     return (

@@ -27,6 +27,7 @@ SCHEMAS = {
         "text_value string, number_value double, bool_value boolean, formula_type string, "
         "formula_ref string, formula_attrs array<string>, style_id int"
     ),
+    "workbook_bytes": "file_id bigint, delivery_id bigint, file_name string, content binary",
     "order_records": (
         "record_id bigint, source_file string, source_sheet string, source_row bigint, "
         "order_id string, customer_name string, email string, order_date string, amount string, "

@@ -304,8 +304,12 @@ def resolve_target(target: Column) -> tuple[Column, Column]:
     return F.array_join(walked["stack"], "/"), walked["escaped"]
 
 
-def audit_workbook_links(sh: DataFrame, mem: DataFrame) -> DataFrame:
-    """One row per workbook with sheets: each sheet resolves to a unique internal part."""
+def audit_workbook_links(sh: DataFrame, mem: DataFrame, wb_parts: DataFrame | None = None) -> DataFrame:
+    """One row per workbook with sheets: each sheet resolves to a unique internal part.
+
+    ``wb_parts`` tells whether each file has a workbook part and its relationships
+    (``file_id, has_wb, has_rels``). Without it they must lie at their usual paths.
+    """
     names = mem.select("file_id", F.col("member_name").alias("resolved")).distinct()
     path, escapes = resolve_target(F.col("target"))
     s = sh.select(
@@ -315,10 +319,11 @@ def audit_workbook_links(sh: DataFrame, mem: DataFrame) -> DataFrame:
     )
     present = names.withColumn("exists", F.lit(True))
     s = s.join(present, on=["file_id", "resolved"], how="left")
-    wb_parts = mem.groupBy("file_id").agg(
-        F.max(F.col("member_name") == "xl/workbook.xml").alias("has_wb"),
-        F.max(F.col("member_name") == "xl/_rels/workbook.xml.rels").alias("has_rels"),
-    )
+    if wb_parts is None:
+        wb_parts = mem.groupBy("file_id").agg(
+            F.max(F.col("member_name") == "xl/workbook.xml").alias("has_wb"),
+            F.max(F.col("member_name") == "xl/_rels/workbook.xml.rels").alias("has_rels"),
+        )
     shared = s.where(F.col("resolved").isNotNull() & ~F.col("escapes")).groupBy("file_id", "resolved").count() \
         .where(F.col("count") > 1).groupBy("file_id").agg(F.lit(True).alias("shared"))
     rep_id = s.groupBy("file_id", "sheet_id").count().where(F.col("count") > 1).groupBy("file_id").agg(
