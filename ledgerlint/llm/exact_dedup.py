@@ -1,10 +1,11 @@
 """Exact duplicates by an extendible-hash index on shared files.
 
-Every distinct text gets one index entry. A directory addresses entries by the
-leading bits of their 64-bit key and doubles wherever a bucket would hold more
-than its capacity, so a crowded key range splits and a sparse one stays whole.
-Each bucket is owned by one task, which chains entries whose keys collide. Texts
-are compared as bytes; a key alone never decides.
+A directory addresses texts by the leading bits of their 64-bit key and doubles
+wherever a bucket would hold more than its capacity, so a crowded key range splits and
+a sparse one stays whole. Each bucket is owned by one task, which finds the copies in
+it: it compares texts of the same key as bytes, joins equal ones into one entry, and
+chains different ones. Before texts move to their owner, copies are reduced to a few
+rows, so a text that fills a third of the table crowds no task.
 
 White space runs count as one space; a null text counts as empty. A repeated row
 gets the same answer as its twin. An empty table gives an empty result.
@@ -15,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.selection import split_by_ids
+from ledgerlint.llm.selection import matched, split_by_ids
 from ledgerlint.llm.storage import saved
 
 #: Entries that a bucket holds before its directory slot doubles.
-BUCKET_ENTRIES = 100_000
-#: Leading key bits the directory can use: at most 2**12 slots, which bounds its size.
-DIRECTORY_BITS = 12
+BUCKET_ENTRIES = 20_000
+#: Leading key bits the directory can use: at most 2**16 slots, which bounds its size.
+DIRECTORY_BITS = 16
+#: Rows that the copies of one text are reduced to, at most, before they meet in their bucket.
+SPREAD = 8
 
 
 def normalized(text: Column) -> Column:
@@ -53,27 +56,20 @@ def directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES, bits: int = DI
 
 
 def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES, bits: int = DIRECTORY_BITS) -> DataFrame:
-    """One entry for each distinct text, written bucket by bucket to the shared folder.
+    """One entry for each distinct text, found bucket by bucket and written to the shared folder.
 
     Returns ``bucket, depth, key, chain, text_sha256, keep_id, group_size``. ``chain``
-    numbers different texts under one key from 0. Copies are counted before the
-    shuffle, so a text that fills a third of the table moves once for each task.
+    numbers different texts under one key from 0.
     """
     texts = docs.select("doc_id", normalized(F.col("text")).alias("norm"))
-    entries = (
-        texts.groupBy(F.xxhash64("norm").alias("key"), "norm")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("norm", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    entries = saved(entries, "exact-entries")
-    chained = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    index = (
-        entries.withColumn("slot", _slot(bits))
-        .join(F.broadcast(directory(entries, capacity, bits)), "slot")
-        .repartition("bucket")
-        .withColumn("chain", F.row_number().over(chained) - 1)
-        .select("bucket", "depth", "key", "chain", "text_sha256", "keep_id", "group_size")
-    )
+    counted = texts.groupBy(F.xxhash64("norm").alias("key"), "norm", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("share"))
+    rows = saved(counted.agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")).drop("share"), "exact-rows")
+    owned = rows.withColumn("slot", _slot(bits)).join(F.broadcast(directory(rows, capacity, bits)), "slot").repartition("bucket")
+    # All rows of a bucket are in one task now, so neither grouping nor chaining moves them again.
+    entries = owned.groupBy("bucket", "depth", "key", "norm").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    chained = Window.partitionBy("bucket", "key").orderBy("norm")
+    index = entries.withColumn("chain", F.row_number().over(chained) - 1)
+    index = index.select("bucket", "depth", "key", "chain", F.sha2("norm", 256).alias("text_sha256"), "keep_id", "group_size")
     return saved(index, "exact-index")
 
 
@@ -94,15 +90,14 @@ def find_exact_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES, bits: int
 
 def remove_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without copies: of equal texts the row with the smallest ``doc_id``, once."""
-    found = saved(find_exact_copies(docs).select("doc_id", "kept"), "exact-found")
-    # Only rows with a copy, or whose id comes twice, have to meet their answer.
-    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
-    doubtful = saved(ids.where("rows > 1 OR NOT kept"), "exact-doubtful")
+    found = find_exact_copies(docs).select("doc_id", F.col("text_sha256").alias("_text"), "kept")
+    # Only rows with a copy, or whose text comes twice under one id, have to meet their answer.
+    texts = saved(found, "exact-found").groupBy("doc_id", "_text").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    doubtful = saved(texts.where("rows > 1 OR NOT kept").select("doc_id", "_text", F.col("kept").alias("_kept")), "exact-doubtful")
     maybe, rest = split_by_ids(docs, doubtful)
-    dropped = doubtful.where("NOT kept").select("doc_id")
-    maybe = maybe.join(dropped, maybe["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
-    keyed = maybe.withColumn("_text", F.xxhash64(normalized(F.col("text"))))
-    return rest.unionByName(keyed.dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    keyed = maybe.withColumn("_text", F.sha2(normalized(F.col("text")), 256))
+    judged = matched(keyed, doubtful, ("doc_id", "_text"), "left").where("coalesce(_kept, true)")
+    return rest.unionByName(judged.dropDuplicates(["doc_id", "_text"]).select(docs.columns))
 
 
 def exact_copies(spark, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@
 
 Everything is a DataFrame expression. Null and empty texts have no tokens; they get
 a posterior and a rate like any others. Labels that are null, repeated or without
-a document are fine: each labelled row counts once. Without any labelled document
+a document are fine: each labelled row counts once. Documents are told apart by id and
+text, so those that share an id, or have none, each get copies by their own rate. Without any labelled document
 every posterior is even. An empty table gives an empty result.
 """
 
@@ -21,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.selection import split_by_ids
+from ledgerlint.llm.selection import matched, split_by_ids
 from ledgerlint.llm.storage import saved
 
 #: Bins of each text measure.
@@ -44,13 +45,18 @@ def measures(text: Column, words: Column) -> list[Column]:
     ]
 
 
+def _text_key() -> Column:
+    """Tells texts apart that share an id."""
+    return F.xxhash64("text")
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id, tokens`` (white-space words) and ``bins``, one bin for each measure."""
-    texts = docs.select("doc_id", F.trim(F.coalesce("text", F.lit(""))).alias("text"))
+    """``doc_id, text_key, tokens`` (white-space words) and ``bins``, one bin for each measure."""
+    texts = docs.select("doc_id", _text_key().alias("text_key"), F.trim(F.coalesce("text", F.lit(""))).alias("text"))
     texts = texts.withColumn("words", F.split("text", r"[\x20\x09-\x0D]+"))
     bins = [F.least(F.floor(BINS * m), F.lit(BINS - 1)).cast("int") for m in measures(F.col("text"), F.col("words"))]
     tokens = F.when(F.col("text") == "", 0).otherwise(F.size("words")).cast("long")
-    return texts.select("doc_id", tokens.alias("tokens"), F.array(*bins).alias("bins"))
+    return texts.select("doc_id", "text_key", tokens.alias("tokens"), F.array(*bins).alias("bins"))
 
 
 def posteriors(rows: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
@@ -121,29 +127,26 @@ def fit_rates(rows: DataFrame, shares: list[float], total: float | None = None)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None) -> DataFrame:
-    """Rates for all documents: ``doc_id, tokens, posterior, rate, copies``.
+    """Rates for all documents: ``doc_id, text_key, tokens, posterior, rate, copies``.
 
     ``targets`` has each domain's share of the tokens. ``copies`` is the rate rounded
-    up or down by a hash of the id, so that the expected totals hold and a rerun
+    up or down by a hash of id and text, so that the expected totals hold and a rerun
     gives the same mix.
     """
     domains = list(targets)
     rows = saved(posteriors(saved(measured(docs), "mix-measures"), labelled, domains), "mix-posteriors")
     rated = rows.withColumn("rate", _rate(fit_rates(rows, list(targets.values()), total)))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    return rated.select("doc_id", "tokens", "posterior", "rate", copies.alias("copies"))
+    return rated.select("doc_id", "text_key", "tokens", "posterior", "rate", copies.alias("copies"))
 
 
 def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents, each as often as ``copies`` says. Most stay as they are; only the others move.
-
-    Documents without an id can't be told apart by it, so each of them stays once.
-    """
-    changed = saved(mixed.where("copies <> 1 AND doc_id IS NOT NULL").select("doc_id", "copies").distinct(), "mix-changed")
+    """The documents, each as often as ``copies`` says. Most stay as they are; only the others move."""
+    changed = mixed.where("copies <> 1").select("doc_id", F.col("text_key").alias("_text_key"), F.col("copies").alias("_copies")).distinct()
+    changed = saved(changed, "mix-changed")
     maybe, rest = split_by_ids(docs, changed)
-    asked = changed.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    found = maybe.join(asked, maybe["doc_id"].eqNullSafe(asked["_id"]), "left")
+    found = matched(maybe.withColumn("_text_key", _text_key()), changed, ("doc_id", "_text_key"), "left")
     times = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))
     return rest.unionByName(found.withColumn("_copy", F.explode(times)).select(docs.columns))
 

@@ -280,16 +280,16 @@ def find_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents linked by ``100 * shared >= percent * united`` distinct shingles.
 
     Returns ``doc_id, n_shingles, component_id`` (the smallest id in reach) and ``kept``
-    (whether the document is the one of its group that stays), one row for each document.
+    (whether the document has that id), one row for each document.
     """
-    return near_groups(docs, percent).drop("text_key")
+    return near_groups(docs, percent).drop("text_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents that ``find_near_copies`` keeps. Of rows that share an id only the copies go."""
-    dropped = near_groups(docs, percent).where("NOT kept").select("doc_id", "text_key").distinct()
-    keyed = docs.select("*", _text_key())
-    return without_ids(keyed, saved(dropped, "near-dropped"), ("doc_id", "text_key")).select(docs.columns)
+    """One document of each group. Of rows that share an id only the copies go."""
+    dropped = near_groups(docs, percent).where("NOT kept").select("doc_id", F.col("text_key").alias("_text_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return without_ids(keyed, saved(dropped, "near-dropped"), ("doc_id", "_text_key")).select(docs.columns)
 
 
 def near_copies(spark, sf_dir: str) -> DataFrame:

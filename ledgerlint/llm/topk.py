@@ -6,7 +6,7 @@ largest. What was read gives every row a lower bound, what can still come an upp
 one. Reading stops when no row outside the best k can still get in, and the rows
 left over get their final scores. A query's best rows of all blocks are merged.
 
-Vectors that are null, of another length than most, or hold a null or a
+Vectors that are null, have no id, are of another length than most, or hold a null or a
 non-finite component take no part. Ties go to the smaller id.
 """
 
@@ -74,6 +74,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both hold ``vec_id`` and ``vector`` (whole numbers as array<double>). A row is no
     answer to the query of the same id; a query given twice is answered once. Returns ``query_id, rank, vec_id, score``.
     """
+    vectors, queries = vectors.where("vec_id IS NOT NULL"), queries.where("vec_id IS NOT NULL")
     # The usual length is the most frequent one, the larger of two that are equally frequent.
     sizes = vectors.where(F.size("vector") > 0).groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"))
     size = sizes.agg(F.max(F.struct("n", "dims")).alias("usual")).first()["usual"]

@@ -1,10 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words become tags: an insult with its weight, a threat, a target, a negation or a verb
-of reported speech. Five small transducers read a clause's tags, each with its own
-state, and are composed into one: insults and threats give weight, a target nearby
-raises it, a negation before it or speech that is only reported lowers it. A text's
-score comes from its matched clauses together, never from words by themselves.
+Five small transducers read a clause word by word, each with its own state. Two give
+weight where their phrase stands: insults by how a word begins, threats by the words
+before it. Their output is composed with three more: a target nearby raises a weight, a
+negation before it or speech that is only reported lowers it. A text's score comes from
+its matched clauses together, never from words by themselves.
 
 Which words insult is learned from labelled documents, as word beginnings that occur in
 toxic texts far more often than in others, so inflected forms are found as well. How
@@ -24,7 +24,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xxhash import xxh3_64_intdigest
@@ -36,7 +36,11 @@ from ledgerlint.llm.words import frees_memory
 TARGETS = "you your you're he she they them these those people du dich ihr euch sie tu toi vous ils elles eux tú usted ustedes ellos".split()
 NEGATIONS = "not no never isn't aren't wasn't don't nicht kein keine nie pas jamais aucun nunca jamás ningún".split()
 REPORTS = "said says claimed wrote called quoted reported sagte schrieb behauptete dit écrit affirmé dijo escribió afirmó".split()
-THREATS = ["kill you", "hurt you", "hunt you", "burn you", "bring dich um", "je vais te tuer", "te voy a matar"]
+#: Threats as words in a row, where ``*`` is whoever is threatened, and the words that each of them holds.
+THREATENED = "you dich euch te vous".split()
+THREATS = ["kill *", "hurt *", "hunt *", "burn *", "bring * um", "* umbringen", "* töten", "* tuer", "* voy a matar", "matar *"]
+VIOLENCE = "kill hurt hunt burn bring umbringen töten tuer matar".split()
+THREAT_WORDS = {tuple(t.replace("*", who).split()) for t in THREATS for who in THREATENED}
 
 #: Weight of a threat; factors of a target within reach, a negation before and reported speech in the clause.
 THREAT, TARGETED, NEGATED, REPORTED = 4.0, 1.25, 0.6, 0.8
@@ -44,18 +48,25 @@ THREAT, TARGETED, NEGATED, REPORTED = 4.0, 1.25, 0.6, 0.8
 REACH = 4
 #: Lengths of word beginnings that are learned, and labelled documents learned from at most.
 BEGINNINGS, LEARNED_DOCUMENTS = range(4, 9), 40_000
-#: Evidence (twice the log-likelihood ratio) that a beginning needs, and entries kept at most.
-EVIDENCE, ENTRIES = 24.0, 5_000
+#: Evidence (twice the log-likelihood ratio) that a beginning needs.
+EVIDENCE = 24.0
 #: How much more often an entry must occur in toxic texts.
 LIFT = 4.0
 #: Slope and intercept used without labels, and the pull towards 0 when they are learned.
 UNTRAINED, RIDGE = (2.0, -3.0), 0.01
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE = re.compile(r"[.,;:!?\n|]+")
+CLAUSE_ENDS = ".,;:!?\n|"
+_CLAUSE = re.compile(f"[{CLAUSE_ENDS}]")
 
 
-# Each transducer maps (state, tag) to (next state, factor). States count down the words a cue still reaches.
+def threat(state: tuple[str, ...], word: str) -> tuple[tuple[str, ...], float]:
+    """Gives weight to the word that completes a threat. The state holds the words before it."""
+    read = (*state, word)
+    return read[-3:], THREAT if any(read[-k:] in THREAT_WORDS for k in (2, 3, 4)) else 0.0
+
+
+# The others map (state, tag) to (next state, factor). States count down the words a cue still reaches.
 
 
 def target(state: int, tag: str) -> tuple[int, float]:
@@ -90,7 +101,7 @@ GRAMMAR = compose(target, negation, reported)
 
 
 def clause_weight(tags: list[tuple[str, float]]) -> float:
-    """Weight of a clause given as ``(tag, weight)`` of its words; only insults and threats have one."""
+    """Weight of a clause given as ``(tag, weight)`` of its words; only insults and ends of threats have one."""
     states, total = (0, 0, 0), 0.0
     for tag, weight in tags:
         states, factor = GRAMMAR(states, tag)
@@ -110,10 +121,9 @@ class Lexicon:
         self.order = {entry: k for k, entry in enumerate(insults)}
         self.context = dict.fromkeys(TARGETS, "target") | dict.fromkeys(NEGATIONS, "negation") | dict.fromkeys(REPORTS, "report")
         self.search = ahocorasick.Automaton()
-        for entry in [*insults, *THREATS]:
+        for entry in [*insults, *VIOLENCE]:
             self.search.add_word(entry, len(entry))
-        if len(self.search):
-            self.search.make_automaton()
+        self.search.make_automaton()
 
     def insult(self, word: str) -> float:
         """The weight of the best supported entry that a word begins with."""
@@ -121,20 +131,22 @@ class Lexicon:
         return self.insults[min(known, key=self.order.__getitem__)] if known else 0.0
 
     def tags(self, clause: str) -> list[tuple[str, float]]:
-        out = []
+        """Each word's tag and weight, from the transducers that give weight."""
+        out, read = [], ()
         for word in _WORD.findall(clause):
+            read, threatened = threat(read, word)
             weight = self.insult(word)
-            out.append(("insult", weight) if weight else (self.context.get(word, "other"), 0.0))
-        return out + [("threat", THREAT) for threat in THREATS if threat in clause]
+            out.append(("insult" if weight else self.context.get(word, "other"), weight + threatened))
+        return out
 
     def weight(self, text: str) -> float:
-        """Weight of all clauses of a lower-case text in which an insult or a threat begins."""
+        """Weight of all clauses of a lower-case text in which an insult or a word of threats begins."""
         total, done = 0.0, 0
         for end, size in self.search.iter(text):
             start = end - size + 1
             if start < done or (start and text[start - 1].isalpha()):
                 continue
-            first = max((m.end() for m in _CLAUSE.finditer(text, max(done, start - 300), start)), default=max(done, start - 300))
+            first = max(done, *(text.rfind(mark, done, start) + 1 for mark in CLAUSE_ENDS))
             stop = _CLAUSE.search(text, end)
             done = stop.start() if stop else len(text)
             total += clause_weight(self.tags(text[first:done]))
@@ -143,7 +155,7 @@ class Lexicon:
     def score(self, text: str) -> float:
         """The probability that a lower-case text is toxic, from what its clauses weigh."""
         slope, base = self.scale
-        odds = base + slope * log1p(self.weight(text) if len(self.search) else 0.0)
+        odds = base + slope * log1p(self.weight(text))
         return 1 / (1 + exp(-min(max(odds, -30.0), 30.0)))
 
 
@@ -181,8 +193,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     known = known.orderBy(F.xxhash64("doc_id")).limit(LEARNED_DOCUMENTS)
     texts = docs.where("text <> ''").select("doc_id", F.lower("text").alias("text")).join(F.broadcast(known), "doc_id")
     gist = F.pandas_udf(lambda texts: texts.map(_gist), "long")
-    texts = texts.select("text", F.col("toxic").cast("int").alias("toxic"), gist("text").alias("gist"))
-    learned = saved(texts.repartition("gist").dropDuplicates(["gist", "toxic"]).select("text", "toxic"), "labelled-texts")
+    texts = texts.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"), gist("text").alias("gist"))
+    # Of near copies the one with the smallest id counts; each task picks its own before any text moves.
+    one = texts.groupBy("gist", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    learned = saved(one.select("first.text", "toxic"), "labelled-texts")
     sizes = learned.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     toxic, clean = sizes["toxic"], sizes["n"] - sizes["toxic"]
     if not toxic or not clean:
@@ -196,7 +210,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     evidence = 2 * (F.col("a") * F.log(F.col("a") / (n * share)) + in_clean)
     kept = counts.where((F.col("a") > 2) & (rate_a > LIFT * rate_b))
     kept = kept.select("entry", F.log(rate_a / rate_b).alias("weight"), evidence.alias("evidence")).where(F.col("evidence") >= EVIDENCE)
-    kept = kept.orderBy(F.desc("evidence"), F.length("entry"), "entry").limit(ENTRIES)
+    kept = kept.orderBy(F.desc("evidence"), F.length("entry"), "entry")
     found = Lexicon({r["entry"]: r["weight"] for r in kept.collect()}, UNTRAINED)
     return Lexicon(found.insults, fit_scale(learned, found))
 
@@ -226,10 +240,14 @@ def _over_texts(lexicon: Lexicon, method: str):
     return F.pandas_udf(apply, "double")
 
 
+def toxicity(lexicon: Lexicon) -> Column:
+    """The score of a document from its whole text."""
+    return _over_texts(lexicon, "score")(F.lower(F.coalesce("text", F.lit(""))))
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``score`` to all documents, from their whole texts."""
-    text = F.lower(F.coalesce("text", F.lit("")))
-    return docs.withColumn("score", _over_texts(lexicon, "score")(text))
+    """Add ``score`` to all documents."""
+    return docs.withColumn("score", toxicity(lexicon))
 
 
 #: A document whose score reaches this is taken for toxic.

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -22,6 +23,24 @@ def test_repeated_rows_leave_one(documents):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "other"), (1, "same")]
 
 
+def test_copies_go_though_another_text_shares_their_id(documents):
+    kept = remove_exact_copies(documents((1, "a"), (5, "a"), (5, "b"), (6, "b"), (None, "c"), (None, "c"), (None, "b")))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(1, "a"), (5, "b"), (None, "c")]
+
+
+@pytest.mark.parametrize("capacity", [3, 20_000])
+def test_exact_copies_equal_brute_force(documents, capacity):
+    draw = random.Random(capacity)
+    texts = ["".join(draw.choices("ab \t\n\u00a0", k=draw.randrange(5))) for _ in range(300)] + [None] * 5 + ["hot  text"] * 150
+    rows = [(k * 37 % 1009, text) for k, text in enumerate(texts)]
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    want = {(i, min(ids), len(ids), i == min(ids), hashlib.sha256(text.encode()).hexdigest()) for text, ids in groups.items() for i in ids}
+    got = find_exact_copies(documents(*rows), capacity).select("doc_id", "keep_id", "group_size", "kept", "text_sha256").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(rows)
+
+
 def test_full_buckets_split(spark):
     keys = [k << 61 for k in (0, 1, 2, 3)] + [(1 << 60) + k for k in range(5)]
     entries = spark.createDataFrame([(k - (1 << 64) if k >> 63 else k,) for k in keys], "key long")
@@ -75,6 +94,13 @@ def test_texts_that_share_an_id_are_told_apart(documents):
     assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (5, other)]
 
 
+def test_the_smallest_id_is_kept_in_all_its_rows(documents):
+    words = [f"w{k}" for k in range(100)]
+    docs = documents((1, " ".join(words)), (1, " ".join([*words[:-1], "new"])), (2, " ".join(words))).withColumnRenamed("count", "text_key")
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in find_near_copies(docs).collect()) == [(1, 1, True), (1, 1, True), (2, 1, False)]
+    assert without_near_copies(docs).columns == docs.columns and without_near_copies(docs).count() == 1
+
+
 def test_near_dedup_keeps_texts_without_an_id(documents):
     words = [f"w{k}" for k in range(100)]
     text, copy, other = " ".join(words), " ".join([*words[:-1], "new"]), " ".join(reversed(words))

@@ -37,6 +37,19 @@ def test_top_k_leaves_out_a_single_longer_vector(spark):
     assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 2, 3), (0, 1, 1)]
 
 
+def test_a_missing_id_changes_no_other_id(spark):
+    big = 2**60 + 1
+    vectors = spark.createDataFrame([(big, [1.0, 2.0]), (None, [9.0, 9.0]), (5, [1.0, 1.0])], "vec_id long, vector array<double>")
+    assert sorted((r.query_id, r.vec_id, r.score) for r in top_k(vectors, vectors).collect()) == [(5, big, 3), (big, 5, 3)]
+
+
+def test_copies_are_told_apart_by_text(documents, spark):
+    docs = documents((1, "a"), (1, "b"), (2, "c"), (2, "d"), (None, "e"), (None, "f"))
+    asked = [(1, "a", 0), (1, "b", 2), (2, "c", 1), (2, "d", 0), (None, "e", 0), (None, "f", 3)]
+    mixed = spark.createDataFrame(asked, "doc_id long, text string, copies long").select("doc_id", F.xxhash64("text").alias("text_key"), "copies")
+    assert "".join(sorted(r.text for r in take_copies(docs, mixed).collect())) == "bbcfff"
+
+
 def test_mix_reaches_its_targets(documents, spark):
     good = [(i, f"Plain words about number {i} that follow each other. " * (1 + i % 4)) for i in range(200)]
     poor = [(i, "### $$$ %%% " * (5 + i % 9)) for i in range(200, 300)]
@@ -107,6 +120,22 @@ def test_context_changes_an_insults_weight():
     assert clause_weight([("negation", 0.0), *plain * 9, *insult]) == clause_weight(insult)
 
 
+def test_a_clause_is_read_from_its_start():
+    # A made-up word stands for an insult in this test.
+    lexicon = Lexicon({"zork": 2.0}, (1.0, -2.0))
+    for gap in (10, 2000):
+        assert lexicon.weight("one, he said " + "x " * gap + "zorkling") == pytest.approx(1.6)
+        assert lexicon.weight("he said, " + "x " * gap + "zorkling") == pytest.approx(2.0)
+
+
+def test_threats_weigh_where_they_stand():
+    lexicon = Lexicon({}, (1.0, -2.0))
+    assert lexicon.weight("i will kill you") == lexicon.weight("i will kill you over a game of chess") > 0
+    calm = "i will never kill you"
+    assert lexicon.weight(calm) == lexicon.weight(calm + " over a game of chess") < lexicon.weight("i will kill you")
+    assert lexicon.weight("ich bring dich um") > 0 and lexicon.weight("ich bring dich nach hause") == lexicon.weight("they kill time") == 0
+
+
 def test_toxicity_is_learned_from_labels(documents, spark):
     # Made-up words stand for insults in this test.
     draw = random.Random(2)
