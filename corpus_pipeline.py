@@ -7,21 +7,20 @@ before it kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlint.llm.exact_dedup import remove_exact_copies
 from ledgerlint.llm.mixing import QUALITY_TARGETS, mix, quality_labels, take_copies
 from ledgerlint.llm.near_dedup import without_near_copies
 from ledgerlint.llm.packing import pack_documents
 from ledgerlint.llm.storage import saved
-from ledgerlint.llm.toxicity import THRESHOLD, learn, score_toxicity
+from ledgerlint.llm.toxicity import THRESHOLD, learn, toxicity
 from ledgerlint.llm.words import vocabulary_file
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from ``labels``, doesn't reject."""
     lexicon = learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, lexicon).where(F.col("score") < THRESHOLD).drop("score")
+    return docs.where(toxicity(lexicon) < THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
