@@ -34,13 +34,13 @@ def limbs_little_endian(digits: Column) -> Column:
 
 
 def _fold_sql(col_name: str) -> str:
-    """SQL fold of sorted limb sums into digits, carrying between limbs."""
+    """SQL fold of sorted limb sums into digits, carrying between limbs; single sums may be below zero."""
     return f"""
     aggregate(
       array_sort({col_name}),
       named_struct('carry', cast(0 as decimal(38,0)), 'digits', ''),
       (acc, x) -> named_struct(
-        'carry', cast((x.s + acc.carry) div {_BASE} as decimal(38,0)),
+        'carry', cast((x.s + acc.carry - pmod(x.s + acc.carry, {_BASE})) div {_BASE} as decimal(38,0)),
         'digits', concat(lpad(cast(cast(pmod(x.s + acc.carry, {_BASE}) as decimal(38,0)) as string), {LIMB}, '0'),
                          acc.digits)),
       acc -> concat(cast(acc.carry as string), acc.digits))

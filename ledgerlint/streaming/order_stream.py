@@ -1,214 +1,193 @@
-"""Streaming consolidation of order rows: classification and summaries kept current.
-
-Order rows arrive as a stream in load order. Validation needs only the row,
-but duplicate status depends on every row seen so far, so the processor keeps
-a per-ID state table. Each micro-batch (``foreachBatch``) does set work only:
-
-1. validate the batch and append its records under ``records/batch_id=N``;
-2. reduce the batch per ID (partial aggregation; the first two occurrences
-   via a salted two-level top-2, so a hot ID never lands in one task);
-3. merge with the current state of just those IDs and append the changed
-   state rows under ``state/batch_id=N``; the current state of an ID is its
-   row with the largest batch id;
-4. append duplicate alerts for IDs whose second occurrence arrived now, and
-   refresh the running summary under ``summary/batch_id=N``.
-
-Every write replaces the folder of its own batch id, and Structured
-Streaming's checkpoint replays an unfinished batch with the same id and the
-same rows, so a restart never counts a row twice and never loses one.
+"""Streaming consolidation of order rows: classes, alerts and totals kept current.
+
+Whether a record is a duplicate depends on all rows before it, so Spark's state store
+remembers, for each order ID, its first record and whether the ID came again. From a
+micro-batch and this state come only changes: new records with their class, earlier
+records that a repeat has just turned into duplicates, and alerts. Each batch then
+
+1. stores its changes under ``changes/batch_id=N``;
+2. adds them to the small running tables ``totals`` (paid money by order day) and
+   ``summary`` (one row), each written anew under its own batch id.
+
+The newest batch id holds what counts. Earlier changes are never read again to do this. A
+batch that is repeated after a stop gets the same rows and state from Spark's checkpoint
+and replaces its own folders, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlint.functions.money import cents_to_text
 from ledgerlint.operators.aggregates import ZERO_MONEY
-from ledgerlint.operators.keycount import attach_key_stats
-from ledgerlint.operators.money_sum import exact_sum
+from ledgerlint.operators.money_sum import _fold_sql, cents_digits, limbs_little_endian
 from ledgerlint.operators.validate import validate_records
 
-# State key for records without a usable ID (they count, but never repeat).
-NO_ID = ""
-TOP2_SALTS = 64
+#: Rows without an ID never repeat; they are dealt over this many groups.
+NO_ID_GROUPS = 64
+MOMENT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-STATE_SCHEMA = (
-    "dup_key string, n bigint, n_invalid bigint, "
-    "single struct<order_date:date, amount_text:string, status:string, is_invalid:boolean>, "
-    "first struct<loaded_at:timestamp_ntz, record_id:bigint>, "
-    "second struct<loaded_at:timestamp_ntz, record_id:bigint>"
+RECORD = ["record_id", "loaded_at", "is_invalid", "order_date", "paid"]
+STATE = "record_id long, loaded_at string, is_invalid boolean, order_date string, paid string, repeated boolean"
+CHANGES = (
+    "change string, record_id long, loaded_at string, is_invalid boolean, order_date string, paid string, "
+    "is_duplicate boolean, dup_key string, first_record_id long"
 )
+COUNTS = ["total_records", "valid_records", "invalid_records", "duplicate_records", "both_records"]
+SUMMARY = ", ".join(f"{c} bigint" for c in COUNTS) + ", paid_total string, last_loaded_at timestamp_ntz"
+TOTALS = "order_date date, pos int, s decimal(38,0), records bigint"
 
 
 @dataclass
 class OrderStreamStore:
-    """Folders of one streaming consolidation: records, per-ID state, alerts, summary."""
+    """Folders of one streaming consolidation: changes, totals and summary."""
 
     root: str
 
-    def path(self, part: str) -> str:
-        return f"{self.root.rstrip('/')}/{part}"
+    def path(self, part: str, batch_id: int | None = None) -> str:
+        return f"{self.root.rstrip('/')}/{part}" + ("" if batch_id is None else f"/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, part: str, schema: str | None = None) -> DataFrame | None:
+    def newest(self, spark: SparkSession, part: str, schema: str, before: int | None = None) -> DataFrame:
+        """The rows of ``part`` that the newest batch wrote, or the newest one before a given batch."""
         try:
-            reader = spark.read.schema(schema) if schema else spark.read
-            return reader.parquet(self.path(part))
+            log = spark.read.schema(f"{schema}, batch_id bigint").parquet(self.path(part))
         except AnalysisException:
-            return None
-
-    def current_state(self, spark: SparkSession, keys: DataFrame | None = None,
-                      before_batch: int | None = None) -> DataFrame:
-        """Latest state row per ID (optionally only for ``keys``, and only from earlier batches)."""
-        log = self.read(spark, "state")
-        if log is None:
-            return spark.createDataFrame([], STATE_SCHEMA)
-        if before_batch is not None:
-            log = log.where(F.col("batch_id") < before_batch)
-        if keys is not None:
-            log = log.join(keys, on="dup_key", how="left_semi")
-        latest = log.groupBy("dup_key").agg(F.max("batch_id").alias("batch_id"))
-        return log.join(latest, on=["dup_key", "batch_id"], how="left_semi").drop("batch_id")
-
-
-def _occurrence(c_loaded: str = "loaded_at", c_id: str = "record_id") -> Column:
-    return F.struct(F.col(c_loaded).alias("loaded_at"), F.col(c_id).alias("record_id"))
-
-
-def batch_top2(records: DataFrame) -> DataFrame:
-    """First two occurrences per ID in (loaded_at, record_id) order, skew-safe.
-
-    Each ID is split over ``TOP2_SALTS`` sub-groups; each keeps its two
-    smallest, and the final pick looks at no more than 2 x TOP2_SALTS rows per ID.
-    """
-    salted = records.withColumn("_salt", F.pmod(F.xxhash64("record_id"), F.lit(TOP2_SALTS)))
-    w1 = Window.partitionBy("dup_key", "_salt").orderBy("loaded_at", "record_id")
-    cand = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= 2)
-    w2 = Window.partitionBy("dup_key").orderBy("loaded_at", "record_id")
-    top = cand.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= 2)
-    return top.groupBy("dup_key").agg(
-        F.min_by(_occurrence(), F.col("_r")).alias("b_first"),
-        F.max_by(F.when(F.col("_r") == 2, _occurrence()), F.col("_r")).alias("b_second"),
-    )
-
-
-def merge_state(old: DataFrame, batch: DataFrame) -> DataFrame:
-    """New state of every ID touched by the batch."""
-    j = batch.join(old, on="dup_key", how="left")
-    n_old = F.coalesce(F.col("n"), F.lit(0))
-    n_new = n_old + F.col("b_n")
-    cands = F.array_sort(F.array_compact(F.array("first", "second", "b_first", "b_second")))
-    single = F.when(n_new == 1, F.coalesce(F.col("single"), F.col("b_single")))
-    return j.select(
-        "dup_key",
-        n_new.alias("n"),
-        (F.coalesce(F.col("n_invalid"), F.lit(0)) + F.col("b_n_invalid")).alias("n_invalid"),
-        single.alias("single"),
-        F.try_element_at(cands, F.lit(1)).alias("first"),
-        F.when(F.col("dup_key") != NO_ID, F.try_element_at(cands, F.lit(2))).alias("second"),
-        F.col("second").isNull().alias("_had_no_second"),
-    )
-
-
-def summary_from_state(state: DataFrame) -> DataFrame:
-    """Counts by class and the exact paid total from the per-ID state."""
-    keyed = F.col("dup_key") != NO_ID
-    valid = keyed & (F.col("n") == 1) & (F.col("n_invalid") == 0)
-    counts = state.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_records"),
-        F.count_if(valid).cast("bigint").alias("valid_records"),
-        F.coalesce(F.sum("n_invalid"), F.lit(0)).cast("bigint").alias("invalid_records"),
-        F.coalesce(F.sum(F.when(keyed & (F.col("n") > 1), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("duplicate_records"),
-    ).withColumn("_k", F.lit(0))
-    paid = state.where(valid & (F.col("single.status") == "paid")).select(
-        F.lit(0).alias("_k"), F.col("single.amount_text").alias("amount_text"))
-    money = exact_sum(paid, ["_k"], "amount_text", "paid_total")
-    return counts.join(money, on="_k", how="left").select(
-        "total_records", "valid_records", "invalid_records", "duplicate_records",
-        F.coalesce("paid_total", F.lit(ZERO_MONEY)).alias("paid_total"))
-
-
-def process_batch(store: OrderStreamStore, batch: DataFrame, batch_id: int) -> None:
-    """One micro-batch: records, per-ID state, alerts and summary, each idempotent by batch id."""
-    spark = batch.sparkSession
-    v = validate_records(batch).select(
-        "record_id", "loaded_at", F.coalesce("dup_key", F.lit(NO_ID)).alias("dup_key"), "is_invalid",
-        F.col("order_date_value").alias("order_date"), "amount_text", F.col("status_n").alias("status"))
-    v.write.mode("overwrite").parquet(store.path(f"records/batch_id={batch_id}"))
-    v = spark.read.parquet(store.path(f"records/batch_id={batch_id}"))
-
-    per_key = v.groupBy("dup_key").agg(
-        F.count(F.lit(1)).alias("b_n"),
-        F.count_if("is_invalid").alias("b_n_invalid"),
-        F.min_by(F.struct("order_date", "amount_text", "status", "is_invalid"),
-                 _occurrence()).alias("b_single"),
-    )
-    keyed = v.where(F.col("dup_key") != NO_ID)
-    per_key = per_key.join(batch_top2(keyed), on="dup_key", how="left")
-    old = store.current_state(spark, per_key.select("dup_key"), before_batch=batch_id)
-    new = merge_state(old, per_key)
-    new.drop("_had_no_second").write.mode("overwrite").parquet(store.path(f"state/batch_id={batch_id}"))
-
-    new = spark.read.parquet(store.path(f"state/batch_id={batch_id}")).join(
-        old.select("dup_key", F.col("second").alias("_old_second")), on="dup_key", how="left")
-    alerts = new.where(F.col("second").isNotNull() & F.col("_old_second").isNull()).select(
-        "dup_key", F.col("first.record_id").alias("first_record_id"),
-        F.col("second.record_id").alias("second_record_id"), F.col("second.loaded_at").alias("alert_at"))
-    alerts.write.mode("overwrite").parquet(store.path(f"alerts/batch_id={batch_id}"))
-
-    summary_from_state(store.current_state(spark)).write.mode("overwrite").parquet(
-        store.path(f"summary/batch_id={batch_id}"))
+            return spark.createDataFrame([], schema)
+        log = log if before is None else log.where(F.col("batch_id") < before)
+        last = log.agg(F.max("batch_id")).first()[0]
+        return log.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def follow_id(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The changes that a batch brings for one order ID. Its rows pass through in parts, whatever their number."""
+    dup_key = key[0]
+
+    def out(rows: pd.DataFrame, change: str, is_duplicate: bool, first: int | None = None) -> pd.DataFrame:
+        return rows[RECORD].assign(change=change, is_duplicate=is_duplicate, dup_key=dup_key, first_record_id=pd.array([first] * len(rows), "Int64"))
+
+    if dup_key is None or (state.exists and state.get[-1]):
+        yield from (out(rows, "new", dup_key is not None) for rows in frames)
+        return
+    known = pd.DataFrame([state.get[:-1]], columns=RECORD) if state.exists else None
+    firsts, repeated, alone = known, known is not None, None
+    for rows in frames:
+        firsts = (rows if firsts is None else pd.concat([firsts, rows[RECORD]])).sort_values(["loaded_at", "record_id"]).head(2)
+        if not repeated and alone is None and len(rows) == 1:
+            # This may be the ID's only record: the next part will tell.
+            alone = rows
+            continue
+        repeated = True
+        if alone is not None:
+            yield out(alone, "new", True)
+            alone = None
+        yield out(rows, "new", True)
+    if alone is not None:
+        yield out(alone, "new", False)
+    elif known is not None:
+        yield out(known, "turned", True)
+    if alone is None:
+        yield out(firsts.tail(1), "alert", True, int(firsts["record_id"].iloc[0]))
+    state.update((*_plain(firsts), alone is None))
+
+
+def _plain(rows: pd.DataFrame) -> tuple:
+    """The first row's values as plain Python ones."""
+    record_id, loaded_at, is_invalid, order_date, paid = rows[RECORD].iloc[0]
+    return int(record_id), loaded_at, bool(is_invalid), order_date, paid
+
+
+def order_changes(stream: DataFrame) -> DataFrame:
+    """The stream of ``CHANGES`` that a stream of order rows brings."""
+    v = validate_records(stream)
+    paid = F.when(~F.col("is_invalid") & (F.col("status_n") == "paid"), F.col("amount_text"))
+    spread = F.when(F.col("dup_key").isNull(), F.pmod(F.xxhash64("record_id"), F.lit(NO_ID_GROUPS)))
+    rows = v.select("dup_key", spread.alias("spread"), "record_id", F.date_format("loaded_at", MOMENT).alias("loaded_at"), "is_invalid",
+                    F.col("order_date_value").cast("string").alias("order_date"), paid.alias("paid"))
+    return rows.groupBy("dup_key", "spread").applyInPandasWithState(follow_id, CHANGES, STATE, "update", "NoTimeout")
+
+
+def add_totals(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Paid money by order day after ``changes``, in 18-digit limbs that stay exact at any magnitude."""
+    # Only a valid record has paid money: it counts while it is new and alone, and no longer once a repeat turned it.
+    sign = F.when((F.col("change") == "new") & ~F.col("is_duplicate"), 1).when(F.col("change") == "turned", -1)
+    counted = changes.where(F.col("paid").isNotNull()).withColumn("_sign", sign).where("_sign IS NOT NULL")
+    limbs = counted.select(F.col("order_date").cast("date"), "_sign", F.posexplode(limbs_little_endian(cents_digits(F.col("paid")))).alias("pos", "limb"))
+    added = limbs.select("order_date", "pos", (F.col("limb").cast("decimal(37,0)") * F.col("_sign")).cast("decimal(38,0)").alias("s"),
+                         F.when(F.col("pos") == 0, F.col("_sign")).otherwise(0).cast("bigint").alias("records"))
+    return before.unionByName(added).groupBy("order_date", "pos").agg(F.sum("s").cast("decimal(38,0)").alias("s"), F.sum("records").alias("records"))
+
+
+def _money(totals: DataFrame, by: list[str]) -> DataFrame:
+    per_pos = totals.groupBy(*by, "pos").agg(F.sum("s").cast("decimal(38,0)").alias("s"), F.sum("records").alias("records"))
+    folded = per_pos.groupBy(*by).agg(F.collect_list(F.struct("pos", "s")).alias("_limbs"), F.sum("records").alias("records"))
+    return folded.select(*by, "records", cents_to_text(F.expr(_fold_sql("_limbs")), F.lit(False)).alias("amount_total"))
+
+
+def add_summary(before: DataFrame, changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """The one-row summary after ``changes``."""
+    new, turned = F.col("change") == "new", F.col("change") == "turned"
+    invalid, duplicate = F.col("is_invalid"), F.col("is_duplicate")
+    added = changes.where("change <> 'alert'").agg(
+        F.count_if(new).alias("total_records"), (F.count_if(new & ~invalid & ~duplicate) - F.count_if(turned & ~invalid)).alias("valid_records"),
+        F.count_if(new & invalid).alias("invalid_records"), F.count_if(duplicate).alias("duplicate_records"),
+        F.count_if(duplicate & invalid).alias("both_records"), F.max(F.col("loaded_at").cast("timestamp_ntz")).alias("last_loaded_at"))
+    counts = before.drop("paid_total").unionByName(added).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS], F.max("last_loaded_at").alias("last_loaded_at"))
+    money = _money(totals, []).select(F.col("amount_total").alias("paid_total"))
+    return counts.join(money, how="left").select(*COUNTS, F.coalesce("paid_total", F.lit(ZERO_MONEY)).alias("paid_total"), "last_loaded_at")
+
+
+def store_batch(store: OrderStreamStore, changes: DataFrame, batch_id: int) -> None:
+    """Store a batch's changes and bring totals and summary up to date."""
+    spark = changes.sparkSession
+    changes.write.mode("overwrite").parquet(store.path("changes", batch_id))
+    changes = spark.read.schema(CHANGES).parquet(store.path("changes", batch_id))
+    totals = add_totals(store.newest(spark, "totals", TOTALS, before=batch_id), changes)
+    totals.coalesce(1).write.mode("overwrite").parquet(store.path("totals", batch_id))
+    totals = spark.read.schema(TOTALS).parquet(store.path("totals", batch_id))
+    summary = add_summary(store.newest(spark, "summary", SUMMARY, before=batch_id), changes, totals)
+    summary.coalesce(1).write.mode("overwrite").parquet(store.path("summary", batch_id))
 
 
 def start(stream: DataFrame, store: OrderStreamStore, checkpoint: str, **trigger) -> StreamingQuery:
     """Start consolidating a stream of order rows into ``store``."""
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(store, df, bid)).option(
-        "checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    writer = order_changes(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda df, batch_id: store_batch(store, df, batch_id))
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 # ------------------------------------------------------------------ results
 
 def current_flags(spark: SparkSession, store: OrderStreamStore) -> DataFrame:
-    """Every record seen so far with flags over all rows seen so far.
-
-    A record's ID repeats iff the stored records hold it more than once; the
-    count is attached with the hot-key split so a very common ID stays spread.
-    """
-    recs = store.read(spark, "records").select(
-        "record_id", "is_invalid", F.when(F.col("dup_key") != NO_ID, F.col("dup_key")).alias("_k"))
-    counted = attach_key_stats(recs, "_k", ["record_id"], {}, "_n")
-    dup = F.coalesce(F.col("_n") > 1, F.lit(False))
-    return counted.select("record_id", "is_invalid", dup.alias("is_duplicate"),
-                          (~F.col("is_invalid") & ~dup).alias("is_valid"))
+    """Every record seen so far with its flags. A duplicate stays one, so any change that says so counts."""
+    changes = spark.read.schema(CHANGES).parquet(store.path("changes")).where("change <> 'alert'")
+    flags = changes.groupBy("record_id").agg(F.bool_or("is_invalid").alias("is_invalid"), F.bool_or("is_duplicate").alias("is_duplicate"))
+    return flags.withColumn("is_valid", ~F.col("is_invalid") & ~F.col("is_duplicate"))
 
 
 def paid_by_day(spark: SparkSession, store: OrderStreamStore) -> DataFrame:
-    """Valid paid records and exact totals per order day, from the current state."""
-    state = store.current_state(spark)
-    valid_paid = state.where((F.col("dup_key") != NO_ID) & (F.col("n") == 1) & (F.col("n_invalid") == 0)
-                             & (F.col("single.status") == "paid"))
-    base = valid_paid.select(F.col("single.order_date").alias("order_date"),
-                             F.col("single.amount_text").alias("amount_text"))
-    return exact_sum(base, ["order_date"], "amount_text", "amount_total", "records").select(
-        "order_date", "records", "amount_total")
+    """Valid paid records and exact totals per order day."""
+    days = _money(store.newest(spark, "totals", TOTALS), ["order_date"])
+    return days.where("records > 0")
 
 
 def alerts(spark: SparkSession, store: OrderStreamStore) -> DataFrame:
-    a = store.read(spark, "alerts")
-    return a.select("dup_key", "first_record_id", "second_record_id", "alert_at")
+    """One row per repeated ID with its first two records."""
+    found = spark.read.schema(CHANGES).parquet(store.path("changes")).where("change = 'alert'")
+    return found.select("dup_key", "first_record_id", F.col("record_id").alias("second_record_id"), F.col("loaded_at").cast("timestamp_ntz").alias("alert_at"))
 
 
 def latest_summary(spark: SparkSession, store: OrderStreamStore) -> DataFrame:
-    s = store.read(spark, "summary")
-    last = s.agg(F.max("batch_id")).collect()[0][0]
-    return s.where(F.col("batch_id") == last).drop("batch_id")
+    """The summary over all records so far: always one row, of zeros before the first batch."""
+    found = store.newest(spark, "summary", SUMMARY)
+    return found if not found.isEmpty() else spark.createDataFrame([(0, 0, 0, 0, 0, ZERO_MONEY, None)], SUMMARY)
 
 
 def hourly_intake(stream: DataFrame) -> DataFrame:
