@@ -67,9 +67,9 @@ def csv_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header faults of every CSV source and of every worksheet, wherever its workbook lies."""
     a = SourceAudit(spark, base_dir)
-    sheet_part = a.sheet_headers.join(a.xlsx_sources.select("file_id"), on="file_id", how="left_semi")
-    return a.csv_headers.unionByName(sheet_part)
+    return a.csv_headers.unionByName(a.sheet_headers)
 
 
 # ------------------------------------------------------------------ workbooks

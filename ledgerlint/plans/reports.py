@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerlint import contract as K
 from ledgerlint.functions.rules import format_errors
 from ledgerlint.operators import report as Rp
-from ledgerlint.operators.aggregates import summarize
+from ledgerlint.operators.aggregates import ZERO_MONEY, summarize
 from ledgerlint.operators.classify import classify
 from ledgerlint.operators.keycount import attach_key_stats
+from ledgerlint.operators.money_sum import exact_sum
 from ledgerlint.operators.ordering import source_ordinals
 from ledgerlint.operators.validate import validate_records
 from ledgerlint.plans import orders as O
@@ -20,7 +21,8 @@ from ledgerlint.plans.publish import ReportNotPublished, checks_frame, current_v
 from ledgerlint.session import materialize, work_path
 from ledgerlint.sources import workbooks as W
 
-EXTRAS = list(K.ORDER_RECORD_EXTRAS)
+#: Extra columns, in the order that reports give them.
+EXTRAS = sorted(K.ORDER_RECORD_EXTRAS)
 SUMMARY_COLS = ["total_records", "valid_records", "invalid_records", "duplicate_records", "paid_total"]
 
 
@@ -188,35 +190,63 @@ def verify_written(spark: SparkSession, base_dir: str, output_root: str | None =
     return checks_frame(spark, result)
 
 
-def audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recheck rendered views before writing: one row per check with expected and actual values."""
-    df = O.order_records(spark, base_dir)
-    c = materialize(classify(df, O.IDENTITY))
-    views = order_views(c, source_ordinals(df))
-    counts = c.agg(F.count_if("is_valid").alias("v"), F.count_if("is_invalid").alias("i"),
-                   F.count_if("is_duplicate").alias("d")).collect()[0]
-    checks: list[tuple[str, str, str, str]] = []
-    checks.append(("view_names", "report", ", ".join(K.VIEWS), ", ".join(views)))
-    for name, n in ((K.VIEW_VALID, counts["v"]), (K.VIEW_INVALID, counts["i"]), (K.VIEW_DUPLICATES, counts["d"])):
-        checks.append(("row_count", name, str(n), str(views[name].count())))
-    for name, cols in Rp.view_headers(EXTRAS, ["record_id", "ordinal"]).items():
-        checks.append(("header", name, ", ".join(cols), ", ".join(views[name].columns)))
-    summary_rows = {r["line"]: r["value"] for r in views[K.VIEW_SUMMARY].collect()}
-    s = summarize(c).collect()[0]
-    for line, col in zip(range(2, 7), SUMMARY_COLS):
-        checks.append(("summary_value", K.SUMMARY_METRICS[line - 2], str(s[col]), str(summary_rows.get(line))))
-    # Money text derived a second way: from the decimal value, with the sign taken from the text.
-    second = F.concat(F.when(F.startswith("amount_text", F.lit("-")) & (F.col("amount_value") == 0), F.lit("-"))
-                      .otherwise(F.lit("")), F.col("amount_value").cast("string"))
-    bad_money = c.where(F.col("amount_value").isNotNull() & (second != F.col("amount_text"))).count()
-    checks.append(("money_text", "amount", "0", str(bad_money)))
-    rendered = _written_values(c).withColumn("value", Rp.protect(F.col("value")))
-    live = rendered.where(F.col("value").rlike(Rp.FORMULA_TRIGGER)).count()
-    checks.append(("formula_trigger", "all views", "0", str(live)))
+def rendered_views(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The views as a spreadsheet gets them: no text in them is run as a formula."""
+    def safe(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: Rp.protect(F.col(c)) for c, kind in df.dtypes if kind == "string"})
+
+    return {name: df if name == K.VIEW_SUMMARY else safe(df) for name, df in views.items()}
+
+
+def check_views(spark: SparkSession, views: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
+    """Check finished views against each other and the report's rules: one row per check.
+
+    ``expected`` has the number of records that belong in each record view. Summary
+    values are compared with what the record views themselves hold.
+    """
+    headers = Rp.view_headers(EXTRAS, ["record_id", "ordinal"])
+    checks = [("view_names", "report", ", ".join(K.VIEWS), ", ".join(views))]
+    held, live, bad_money, both = {}, 0, 0, 0
+    for name, n in expected.items():
+        df = views[name]
+        texts = [F.col(c) for c, kind in df.dtypes if kind == "string"]
+        money = ~F.coalesce(F.col("amount"), F.lit("")).rlike(r"\A[0-9]+\.[0-9]{2}\z") if name == K.VIEW_VALID else F.lit(False)
+        also = F.col("is_duplicate") if name == K.VIEW_INVALID else F.lit(False)
+        found = df.agg(F.count("*"), F.coalesce(F.sum(sum((F.coalesce(t.rlike(Rp.FORMULA_TRIGGER), F.lit(False)).cast("int") for t in texts), F.lit(0))), F.lit(0)),
+                       F.count_if(money), F.count_if(also)).first()
+        held[name], live, bad_money, both = found[0], live + found[1], bad_money + found[2], both + found[3]
+        checks += [("row_count", name, str(n), str(found[0])), ("header", name, ", ".join(headers[name]), ", ".join(df.columns))]
+    summary = {r["line"]: r["value"] for r in views[K.VIEW_SUMMARY].collect()}
+    checks.append(("header", K.VIEW_SUMMARY, ", ".join(headers[K.VIEW_SUMMARY]), ", ".join(views[K.VIEW_SUMMARY].columns)))
+    valid = views[K.VIEW_VALID]
+    countable = valid.where("status = 'paid'").select(F.lit(0).alias("k"), F.when(F.col("amount").rlike(r"\A[0-9]+\.[0-9]{2}\z"), F.col("amount")).alias("amount"))
+    paid = exact_sum(countable, ["k"], "amount").first()
+    own = [sum(held.values()) - both, held[K.VIEW_VALID], held[K.VIEW_INVALID], held[K.VIEW_DUPLICATES], paid["total"] if paid else ZERO_MONEY]
+    checks += [("summary_value", metric, str(value), str(summary.get(line))) for line, (metric, value) in enumerate(zip(K.SUMMARY_METRICS, own), start=2)]
+    checks += [("money_text", K.VIEW_VALID, "0", str(bad_money)), ("formula_trigger", "all views", "0", str(live))]
     return spark.createDataFrame(checks, "check string, subject string, expected string, actual string") \
         .withColumn("ok", F.col("expected") == F.col("actual"))
 
 
+def publish_checked(spark: SparkSession, views: dict[str, DataFrame], expected: dict[str, int], root: str) -> DataFrame:
+    """Publish finished views if every check of ``check_views`` holds; returns the checks."""
+    checks = materialize(check_views(spark, views, expected))
+    failed = checks.where("NOT ok").limit(5).collect()
+    if failed:
+        raise ReportNotPublished(f"rendered views fail their checks: {failed}")
+    publish(spark, views, root, Rp.view_headers(EXTRAS, ["record_id", "ordinal"]))
+    return checks
+
+
+def audit_report(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Render the report for spreadsheets, recheck the rendered views, and publish them only if all checks hold."""
+    df = O.order_records(spark, base_dir)
+    c = materialize(classify(df, O.IDENTITY))
+    flags = {K.VIEW_VALID: "is_valid", K.VIEW_INVALID: "is_invalid", K.VIEW_DUPLICATES: "is_duplicate"}
+    expected = c.agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()]).first().asDict()
+    return publish_checked(spark, rendered_views(order_views(c, source_ordinals(df))), expected, output_root or report_root(spark, "rendered_orders"))
+
+
 # ---------------------------------------------------------------------- merging
 
 UPSERT_CUTOFF = dt.datetime(2026, 7, 1)

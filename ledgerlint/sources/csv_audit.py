@@ -104,10 +104,16 @@ def header_faults(header: Column) -> tuple[Column, Column]:
 
 
 def audit_csv_headers(sources: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per CSV source whose content decodes: header faults (sheet_index 0)."""
+    """One row per CSV source whose content decodes: header faults (sheet_index 0).
+
+    A line 1 that can't be read for its quoting has no faults here; ``audit_csv`` names that one.
+    """
     j = sources.join(facts, on="file_id", how="inner").where(F.col("utf8_ok") & F.col("readable"))
     faults, names = header_faults(F.col("header"))
-    return j.select("file_id", F.lit(0).alias("sheet_index"), faults.alias("faults"), names.alias("names"))
+    unread = F.col("header").isNull() & (F.col("has_header_row") > 0)
+    none = F.array().cast("array<string>")
+    return j.select("file_id", F.lit(0).alias("sheet_index"), F.when(unread, none).otherwise(faults).alias("faults"),
+                    F.when(unread, none).otherwise(names).alias("names"))
 
 
 def passing_csv_files(sources: DataFrame, facts: DataFrame) -> DataFrame:
