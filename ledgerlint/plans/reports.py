@@ -198,6 +198,10 @@ def rendered_views(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: df if name == K.VIEW_SUMMARY else safe(df) for name, df in views.items()}
 
 
+#: An amount of a valid record. A zero may have kept its sign, which makes it text to be protected.
+MONEY = r"\A(?:[0-9]+\.[0-9]{2}|'-0\.00)\z"
+
+
 def check_views(spark: SparkSession, views: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
     """Check finished views against each other and the report's rules: one row per check.
 
@@ -210,7 +214,7 @@ def check_views(spark: SparkSession, views: dict[str, DataFrame], expected: dict
     for name, n in expected.items():
         df = views[name]
         texts = [F.col(c) for c, kind in df.dtypes if kind == "string"]
-        money = ~F.coalesce(F.col("amount"), F.lit("")).rlike(r"\A[0-9]+\.[0-9]{2}\z") if name == K.VIEW_VALID else F.lit(False)
+        money = ~F.coalesce(F.col("amount"), F.lit("")).rlike(MONEY) if name == K.VIEW_VALID else F.lit(False)
         also = F.col("is_duplicate") if name == K.VIEW_INVALID else F.lit(False)
         found = df.agg(F.count("*"), F.coalesce(F.sum(sum((F.coalesce(t.rlike(Rp.FORMULA_TRIGGER), F.lit(False)).cast("int") for t in texts), F.lit(0))), F.lit(0)),
                        F.count_if(money), F.count_if(also)).first()

@@ -14,7 +14,7 @@ from ledgerlint.sources.tables import SCHEMAS
 from tests.conftest import write_tables
 
 WHEN = dt.datetime(2026, 1, 2)
-ROWS = [("1", "12.5", "paid", "=1+1"), ("2", "7", "pending", None), ("3", "x", "paid", "-"), ("3", "1", "paid", "plain"), ("4", "2.25", "paid", "@a")]
+ROWS = [("1", "12.5", "paid", "=1+1"), ("2", "7", "pending", None), ("3", "x", "paid", "-"), ("3", "1", "paid", "plain"), ("4", "2.25", "paid", "@a"), ("5", "-0.0", "paid", "b")]
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +29,13 @@ def views(spark, tmp_path_factory):
     return {name: read_view(spark, str(folder / "report"), name) for name in K.VIEWS}
 
 
-EXPECTED = {K.VIEW_VALID: 3, K.VIEW_INVALID: 1, K.VIEW_DUPLICATES: 2}
+EXPECTED = {K.VIEW_VALID: 4, K.VIEW_INVALID: 1, K.VIEW_DUPLICATES: 2}
 
 
 def test_extras_stand_between_fields_and_lineage_in_name_order(views):
     fields = ["order_id", "customer_name", "email", "order_date", "amount", "status", "note", "region", "sales_channel", "source_file", "source_sheet", "source_row"]
     assert views[K.VIEW_VALID].columns == ["record_id", "ordinal", *fields]
-    assert {r.note for r in views[K.VIEW_VALID].collect()} == {"'=1+1", None, "'@a"}
+    assert {r.note for r in views[K.VIEW_VALID].collect()} == {"'=1+1", None, "'@a", "b"}
 
 
 DAMAGE = {
