@@ -169,13 +169,21 @@ def stage_and_verify(spark: SparkSession, views: dict[str, DataFrame], stage: st
     return checks
 
 
-def _commit(spark: SparkSession, root: str, version: int, stage: str) -> None:
-    """Make ``stage`` the current version by moving one finished file; only one writer can."""
+def open_log(spark: SparkSession, root: str) -> None:
+    """Make the commit log exist before its first read, with an empty version 0; an existing log stays."""
+    spark.createDataFrame([], "path string").write.mode("ignore").json(f"{root}/_commits/version=0")
+
+
+def commit(spark: SparkSession, root: str, version: int, stage: str, **facts) -> None:
+    """Make ``stage`` the current version by moving one finished file; only one writer can.
+
+    ``facts`` are kept with the version in the log.
+    """
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     ready, pointer = hadoop.Path(f"{stage}/commit.json"), hadoop.Path(f"{root}/_commits/version={version}/commit.json")
     files = ready.getFileSystem(conf)
     out = files.create(ready, False)
-    out.write(bytearray(json.dumps({"version": version, "path": stage}).encode()))
+    out.write(bytearray(json.dumps({"version": version, "path": stage} | facts).encode()))
     out.close()
     files.mkdirs(pointer.getParent())
     plain = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
@@ -194,9 +202,7 @@ def publish(spark: SparkSession, views: dict[str, DataFrame], root: str,
     these groups' reports are replaced; ``read_standing_view`` reads them all.
     """
     root = root.rstrip("/")
-    # An empty version 0 makes the commit log exist before its first read;
-    # "ignore" leaves an existing log untouched.
-    spark.createDataFrame([], "path string").write.mode("ignore").json(f"{root}/_commits/version=0")
+    open_log(spark, root)
     previous = current_path(spark, root)
     version = current_version(spark, root) + 1
     stage = f"{root}/versions/v{version:09d}-{uuid.uuid4().hex}"
@@ -212,7 +218,7 @@ def publish(spark: SparkSession, views: dict[str, DataFrame], root: str,
     bad = [c for c in checks if not c.ok]
     if bad:
         raise ReportNotPublished(f"staged report at {stage} failed verification: {bad}")
-    _commit(spark, root, version, stage)
+    commit(spark, root, version, stage)
     return PublishResult(version=version, path=stage, checks=checks)
 
 

@@ -173,7 +173,7 @@ def test_only_one_writer_commits_a_version(spark, tmp_path):
     views = {"Summary": spark.createDataFrame([(1, "a")], "line int, metric string")}
     first = pub.publish(spark, views, root)
     with pytest.raises(pub.ReportNotPublished):
-        pub._commit(spark, root, 1, str(tmp_path / "other"))
+        pub.commit(spark, root, 1, str(tmp_path / "other"))
     assert pub.current_path(spark, root) == first.path
 
 
