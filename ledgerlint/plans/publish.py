@@ -135,11 +135,11 @@ def rows_in_order(written: DataFrame, order: Sequence[str]) -> bool:
     return files.where((F.col("steps_back") > 0) | (F.col("previous") > F.col("least"))).isEmpty()
 
 
-def write_view(df: DataFrame, path: str) -> dict:
-    """Write one view; returns the intended ``rows`` and ``checksum`` seen on the way."""
+def write_view(df: DataFrame, path: str, folders: Sequence[str] = ()) -> dict:
+    """Write one view, with subfolders for the values of ``folders``; returns the intended ``rows`` and ``checksum`` seen on the way."""
     obs = Observation(f"intended_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows"), row_checksum(df.columns).alias("checksum")) \
-        .write.mode("errorifexists").parquet(path)
+        .write.mode("errorifexists").partitionBy(*folders).parquet(path)
     return obs.get
 
 
