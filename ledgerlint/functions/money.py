@@ -9,6 +9,8 @@ expressions, so whole-stage codegen covers it.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -122,12 +124,16 @@ def expand_exponent(t: Column) -> Column:
 def shortest_double_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double (like Python's repr).
 
-    Tries 1 to 17 significant digits and keeps the first that round-trips.
-    Always plain digits: 100, never 1e+02. Non-finite values give null.
+    Always plain digits: 100, never 1e+02. Non-finite values give null. Up to 15 digits
+    survive every normal double, so 15 to 17 digits are tried and trailing zeros cut; only
+    numbers too small for full precision need fewer.
     """
-    cands = [
-        F.when(F.format_string(f"%.{p}g", x).try_cast("double") == x, F.format_string(f"%.{p}g", x))
-        for p in range(1, 18)
-    ]
+    def first_exact(digits: range) -> Column:
+        return F.coalesce(*[F.when(F.format_string(f"%.{p}g", x).try_cast("double") == x, F.format_string(f"%.{p}g", x))
+                            for p in digits])
+
+    text = F.coalesce(F.when((x != 0) & (F.abs(x) < sys.float_info.min), first_exact(range(1, 15))), first_exact(range(15, 18)))
     finite = ~(F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(x.isNotNull() & finite, expand_exponent(F.coalesce(*cands)))
+    # As a lambda's variable the text is found once per number, however often the expansion names it.
+    plain = F.transform(F.array(text), lambda t: F.regexp_replace(expand_exponent(t), r"\.0*$|(\.[0-9]*[1-9])0+$", "$1"))
+    return F.when(x.isNotNull() & finite, plain[0])
