@@ -109,3 +109,16 @@ def number_fault(x: Column) -> Column:
         .when((x == 0) & F.startswith(x.cast("string"), F.lit("-")), F.lit("negative_zero"))
         .when(sixteen != x, F.lit("precision_loss"))
     )
+
+
+def beyond_exact_integers(x: Column) -> Column:
+    """Whether a number is whole and too large for a spreadsheet to tell it from its neighbours."""
+    return (F.abs(x) > 2.0**53) & (F.abs(x) < float("inf"))
+
+
+def time_fault(text: Column) -> Column:
+    """Why a spreadsheet can't hold an ISO date or time, or null: it knows no zones and no parts of a millisecond."""
+    return (
+        F.when(text.rlike(r":[0-9.]+ *([Zz]|[+-][0-9:]+)\z"), F.lit("zoned_time"))
+        .when(text.rlike(r"\.[0-9]{3}[0-9]*[1-9]"), F.lit("finer_than_millisecond"))
+    )

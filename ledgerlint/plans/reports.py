@@ -23,6 +23,8 @@ from ledgerlint.sources import workbooks as W
 
 #: Extra columns, in the order that reports give them.
 EXTRAS = sorted(K.ORDER_RECORD_EXTRAS)
+#: Columns that sort each view.
+VIEW_ORDER = {v: ["line" if v == K.VIEW_SUMMARY else "ordinal"] for v in K.VIEWS}
 SUMMARY_COLS = ["total_records", "valid_records", "invalid_records", "duplicate_records", "paid_total"]
 
 
@@ -81,17 +83,20 @@ def render_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored cell's spreadsheet output type and value, or why it cannot be written.
 
     Numbers stay native when finite, not negative zero, and unchanged by
-    printing 16 significant digits; text is formula-protected and must be
-    legal XML within the cell size; dates and booleans are native; formulas
-    are written as protected trace text.
+    printing 16 significant digits; whole numbers beyond 2^53 become text, as do
+    formulas by their trace. Text is formula-protected and must be legal XML within
+    the cell size. Dates and booleans are native, and so are times without a zone
+    and no finer than a millisecond.
     """
     c = W.cells(spark, base_dir)
     cell = W.typed_cell(c)
     kind = F.col("cell_kind")
     x = F.col("number_value")
     text = Rp.protect(cell["text"])
+    huge = F.coalesce((kind == "number") & Rp.beyond_exact_integers(x), F.lit(False))
     out_type = (
         F.when(kind == "blank", F.lit("empty"))
+        .when(huge, F.lit("string"))
         .when(kind == "number", F.lit("number"))
         .when(kind == "bool", F.lit("bool"))
         .when(kind.isin("date", "datetime"), kind)
@@ -99,12 +104,13 @@ def render_cells(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     fault = (
-        F.when(kind == "number", Rp.number_fault(x))
+        F.when((kind == "number") & ~huge, Rp.number_fault(x))
+        .when(kind.isin("date", "datetime"), Rp.time_fault(F.col("text_value")))
         .when(kind.isin("text", "formula") & text.rlike(Rp.ILLEGAL_XML_CHARS), F.lit("illegal_char"))
         .when(kind.isin("text", "formula") & (Rp.utf16_units(text) > K.OUTPUT_MAX_CELL_UNITS), F.lit("too_long"))
         .when((kind == "formula") & cell["text"].isNull(), F.lit("unsupported_formula"))
     )
-    value = F.when(kind.isin("text", "formula"), text).when(kind != "blank", cell["text"])
+    value = F.when(kind.isin("text", "formula") | huge, text).when(kind != "blank", cell["text"])
     return c.select(*W.CELL, kind.alias("kind"), out_type.alias("output_type"),
                     F.when(fault.isNull(), value).alias("output_value"), fault.alias("fault"))
 
@@ -164,9 +170,8 @@ def _run_and_publish(spark: SparkSession, base_dir: str, root: str | None):
     rec = reconcile(df, views).collect()[0]
     if not rec["ok"]:
         raise ReportNotPublished(f"record views do not reconcile: {rec.asDict()}")
-    order = {v: ["line" if v == K.VIEW_SUMMARY else "ordinal"] for v in views}
     headers = Rp.view_headers(EXTRAS, ["record_id", "ordinal"])
-    result = publish(spark, views, root or report_root(spark, "loaded_orders"), headers, order)
+    result = publish(spark, views, root or report_root(spark, "loaded_orders"), headers, VIEW_ORDER)
     return c, result
 
 
@@ -257,7 +262,8 @@ UPSERT_CUTOFF = dt.datetime(2026, 7, 1)
 
 
 MERGED = "Merged Records"
-MERGED_COLS = ["record_id", "dup_key", "status_n", "amount_text", "is_invalid"]
+MERGED_COLS = ["record_id", "dup_key", *[f"{f}_n" for f in K.BUSINESS_FIELDS], "order_date_value", "amount_text",
+               *EXTRAS, *K.LINEAGE_FIELDS, "errors", "is_invalid"]
 
 
 def merge_rows(report: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -280,10 +286,11 @@ def merge_rows(report: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge newly loaded rows into the report published under ``root`` and refresh its summary."""
+    """Merge newly loaded rows into the report published under ``root``: its record views and its summary."""
     report = read_view(spark, root, MERGED) if current_version(spark, root) else None
     merged = materialize(merge_rows(report, batch))
-    publish(spark, {MERGED: merged, K.VIEW_SUMMARY: Rp.summary_table(summarize(merged))}, root)
+    views = order_views(merged, source_ordinals(merged))
+    publish(spark, {MERGED: merged} | views, root, Rp.view_headers(EXTRAS, ["record_id", "ordinal"]), VIEW_ORDER)
     return read_view(spark, root, MERGED)
 
 

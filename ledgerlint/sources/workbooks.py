@@ -42,7 +42,11 @@ def members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cells with repeated identical records counted once."""
-    return read_table(spark, base_dir, "sheet_cells").dropDuplicates()
+    c = read_table(spark, base_dir, "sheet_cells")
+    x = F.col("number_value")
+    # Grouping turns -0.0 into 0.0, so its sign is carried along.
+    signed = c.withColumn("_minus_zero", F.coalesce((x == 0) & F.startswith(x.cast("string"), F.lit("-")), F.lit(False)))
+    return signed.dropDuplicates().withColumn("number_value", F.when(F.col("_minus_zero"), F.lit(-0.0)).otherwise(x)).select(c.columns)
 
 
 # ------------------------------------------------------------------ cell values

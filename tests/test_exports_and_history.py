@@ -10,7 +10,7 @@ from ledgerlint import contract as K
 from ledgerlint.operators.aggregates import summarize
 from ledgerlint.operators.classify import classify
 from ledgerlint.plans import exports, orders, reports
-from ledgerlint.plans.publish import read_standing_view
+from ledgerlint.plans.publish import read_standing_view, read_view
 from ledgerlint.sources.tables import SCHEMAS
 from tests.conftest import write_tables
 
@@ -90,3 +90,38 @@ def test_merging_a_batch_again_changes_nothing(spark, data_dir, tmp_path):
     batch = orders.order_records(spark, base).where(F.col("loaded_at") >= F.lit(reports.UPSERT_CUTOFF))
     again = reports.merge_batch(spark, root, batch).select(merged.columns)
     assert sorted(map(tuple, again.collect())) == once
+    for view, flag in exports.RECORD_VIEWS.items():
+        shown = read_view(spark, root, view).select("record_id")
+        flagged = merged.where(flag).select("record_id")
+        assert shown.exceptAll(flagged).count() == 0 and flagged.exceptAll(shown).count() == 0
+    fields = ["record_id", "ordinal", *K.BUSINESS_FIELDS, "region"]
+    valid, whole = read_view(spark, root, K.VIEW_VALID).select(fields), orders.valid_records(spark, base).select(fields)
+    assert valid.exceptAll(whole).count() == 0
+    summary = {r["metric"]: r["value"] for r in read_view(spark, root, K.VIEW_SUMMARY).collect()}
+    assert summary[K.SUMMARY_METRICS[4]] == orders.summary(spark, base).first()["paid_total"]
+
+
+def test_cells_are_rendered_by_their_kind(spark, tmp_path):
+    kinds = {"number": ["number_value"], "bool": ["bool_value"]}
+    cells = [
+        ("text", "plain", ("string", "plain", None)), ("text", " =1+1", ("string", "' =1+1", None)), ("text", "", ("empty", "", None)),
+        ("text", "\x01", ("string", None, "illegal_char")), ("text", "x" * 32_768, ("string", None, "too_long")),
+        ("number", 1.5, ("number", "1.5", None)), ("number", 2.0**53, ("number", "9007199254740992", None)),
+        ("number", 2.0**53 + 2, ("string", "9007199254740994", None)), ("number", -1e20, ("string", "'-100000000000000000000", None)),
+        ("number", -0.0, ("number", None, "negative_zero")), ("number", float("nan"), ("number", None, "non_finite")),
+        ("number", float("-inf"), ("number", None, "non_finite")), ("number", 0.1 + 0.2, ("number", None, "precision_loss")),
+        ("bool", True, ("bool", "true", None)), ("blank", None, ("empty", None, None)), ("date", "2026-01-02", ("date", "2026-01-02", None)),
+        ("datetime", "2026-01-02T03:04:05.006000", ("datetime", "2026-01-02T03:04:05.006000", None)),
+        ("datetime", "2026-01-02T03:04:05.0065", ("datetime", None, "finer_than_millisecond")),
+        ("datetime", "2026-01-02T03:04:05+01:00", ("datetime", None, "zoned_time")), ("datetime", "2026-01-02T03:04Z", ("datetime", None, "zoned_time")),
+        ("formula", "=A1", ("string", "'=A1", None)), ("formula", None, ("string", None, "unsupported_formula")),
+    ]
+    names = [part.split()[0] for part in SCHEMAS["sheet_cells"].split(", ")]
+    rows = []
+    for at, (kind, value, _) in enumerate(cells, start=1):
+        row = dict.fromkeys(names) | {"file_id": 1, "sheet_index": 1, "row_num": at, "col_num": 1, "cell_kind": kind, "style_id": 0}
+        row |= {kinds.get(kind, ["text_value"])[0]: value} | ({"formula_type": "normal"} if kind == "formula" else {})
+        rows.append(tuple(row[n] for n in names))
+    base = write_tables(spark, tmp_path, {"sheet_cells": spark.createDataFrame(rows, SCHEMAS["sheet_cells"])})
+    got = {r["row_num"]: (r["output_type"], r["output_value"], r["fault"]) for r in reports.render_cells(spark, base).collect()}
+    assert got == {at: want for at, (_, _, want) in enumerate(cells, start=1)}
