@@ -153,18 +153,30 @@ def check_text_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- gate and loading
 
+def publish_violations(a: SourceAudit, root: str) -> DataFrame:
+    """Publish every structural violation of every source with its file, sheet and row.
+
+    Faults of a header lie in row 1; those of a whole file or workbook have no row.
+    """
+    names = a.sources.select("file_id", "drop_dir", "file_name")
+    rows = C.first_faulty_rows(a.csv_tokens).withColumnRenamed("source_row", "_row")
+    in_header = F.when((F.col("audit") == "audit_headers") | (F.col("rule") == "fatal_sheet"), F.lit(1))
+    found = a.violations.join(names, on="file_id").join(rows, on=["file_id", "rule"], how="left").select(
+        "file_id", "sheet_index", F.coalesce("_row", in_header).cast("bigint").alias("source_row"),
+        "rule", "audit", "drop_dir", "file_name")
+    return publish_table(a.spark, found, "Violations", root)
+
+
 def source_violations(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Every structural violation of every source, published as a table for review."""
-    a = SourceAudit(spark, base_dir)
-    names = a.sources.select("file_id", "drop_dir", "file_name")
-    found = a.violations.join(names, on="file_id", how="inner").select(
-        "file_id", "sheet_index", "rule", "audit", "drop_dir", "file_name")
-    return publish_table(spark, found, "Violations", output_root or report_root(spark, "source_violations"))
+    return publish_violations(SourceAudit(spark, base_dir), output_root or report_root(spark, "source_violations")).drop("source_row")
 
 
-def audit_file_drop(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = SourceAudit(spark, base_dir).file_verdicts
-    return v.select("file_id", "drop_dir", "file_name", "format", "passes", "faults", "fault_count")
+def audit_file_drop(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Pass or fault verdict of every source, without loading records; the violations are published as a table."""
+    a = SourceAudit(spark, base_dir)
+    publish_violations(a, output_root or report_root(spark, "file_drop_audit"))
+    return a.file_verdicts.select("file_id", "drop_dir", "file_name", "format", "passes", "faults", "fault_count")
 
 
 def source_gate(spark: SparkSession, base_dir: str) -> DataFrame:

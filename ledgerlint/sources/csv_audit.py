@@ -54,6 +54,16 @@ def file_facts(tokens: DataFrame) -> DataFrame:
     )
 
 
+def first_faulty_rows(tokens: DataFrame) -> DataFrame:
+    """The first row that breaks each row rule of a file: ``file_id, rule, source_row``."""
+    rules = F.array_compact(F.array(
+        F.when(F.col("quote_fault"), F.lit("malformed_quoting")),
+        F.when((F.col("row_type") == "record") & (F.size("cells") > F.size("header")), F.lit("row_too_wide")),
+        F.when(F.col("max_field_chars") > CSV_MAX_FIELD_CHARS, F.lit("field_too_long"))))
+    return tokens.select("file_id", "source_row", F.explode(rules).alias("rule")).groupBy("file_id", "rule").agg(
+        F.min("source_row").alias("source_row"))
+
+
 def audit_csv(sources: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per CSV source: structural faults that fail a run."""
     j = sources.join(facts, on="file_id", how="left")

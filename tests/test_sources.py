@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.plans import files as P
-from ledgerlint.plans.publish import read_standing_view
+from ledgerlint.plans.publish import read_standing_view, read_view
 from ledgerlint.plans.reconcile import double_counted_orders, reconcile_file_loads
 from ledgerlint.sources.gate import DeliveryFailed
 from ledgerlint.sources.tables import SCHEMAS
@@ -97,6 +97,19 @@ def test_header_faults(spark, tmp_path, header, fault):
     assert fault in rows[0]["faults"]
 
 
+def test_a_dry_run_writes_where_each_rule_is_broken(spark, tmp_path):
+    row = b"\nA,Ada,,2026-01-02,1.00,paid"
+    wide, broken = HEADER + row + row + b",x" + row + b",y\n", HEADER + b",amount" + row + b'\n"A"x,Ada\n'
+    base, root = make_drop(spark, tmp_path, {"a.csv": wide, "b.csv": broken, "c.csv": b"", "d.csv": HEADER + row}), str(tmp_path / "out")
+    verdicts = {r["file_name"]: r["faults"] for r in P.audit_file_drop(spark, base, root).collect()}
+    assert verdicts == {"a.csv": ["row_too_wide"], "b.csv": ["duplicate_name", "malformed_quoting"],
+                        "c.csv": verdicts["c.csv"], "d.csv": []}
+    written = {(r["file_name"], r["rule"]): r["source_row"] for r in read_view(spark, root, "Violations").collect()}
+    assert written["a.csv", "row_too_wide"] == 3 and written["b.csv", "malformed_quoting"] == 3
+    assert written["b.csv", "duplicate_name"] == 1 and written["c.csv", "empty_file"] is None
+    assert {(f, r) for f, rules in verdicts.items() for r in rules} == set(written)
+
+
 def test_gate_fails_whole_delivery(spark, tmp_path):
     good = HEADER + b"\nA,Ada,,2026-01-02,1.00,paid\n"
     base = make_drop(spark, tmp_path, {"a.csv": good, "b.csv": b""})
