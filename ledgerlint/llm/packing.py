@@ -27,8 +27,6 @@ from ledgerlint.llm.words import text_slices, vocabulary_file, word_tokenizer
 WINDOW = 4096
 #: Cost in tokens of padding of a cut at a sentence's end, and inside a sentence.
 SENTENCE_CUT, WORD_CUT = 8, 64
-#: Positions closer than this to the last possible cut are no cuts of their own, unless a document ends.
-SPACING = 24
 #: Without a sentence end for so many tokens, a cut is possible anyway.
 LONGEST_RUN = 512
 #: Tokens over which cuts are chosen together; the last windows of a stretch are chosen anew with the next.
@@ -43,19 +41,15 @@ def choose_cuts(positions: list[int], penalties: list[int], window: int = WINDOW
     Neighbouring positions lie at most ``window`` apart. ``penalties`` has the cost of a
     cut at each position.
     """
-    best, back = [0] * len(positions), [0] * len(positions)
+    back = [0] * len(positions)
+    # Previous cuts that may still be the best, as (cost plus position, number), both rising.
     queue: deque[tuple[int, int]] = deque([(positions[0], 0)])
-    first = 0
     for j in range(1, len(positions)):
         at = positions[j]
-        while positions[first] < at - window:
-            first += 1
-        while queue[0][1] < first:
+        while positions[queue[0][1]] < at - window:
             queue.popleft()
-        value, i = queue[0]
-        cost = value - at + window + penalties[j]
-        best[j], back[j] = cost, i
-        value = cost + at
+        value, back[j] = queue[0]
+        value += window + penalties[j]
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, j))
@@ -68,10 +62,8 @@ def choose_cuts(positions: list[int], penalties: list[int], window: int = WINDOW
 
 def possible_cuts(ids: np.ndarray, ends_sentence: np.ndarray, doc_ends: np.ndarray) -> tuple[list[int], list[int]]:
     """Positions of a stream where a window may end, 0 and its end included, and each cut's penalty."""
-    sentences = np.flatnonzero(ends_sentence[ids]) + 1
-    sentences = sentences[np.diff(sentences // SPACING, prepend=-1) > 0]
     cost = np.full(len(ids) + 1, -1, np.int32)
-    cost[sentences] = SENTENCE_CUT
+    cost[np.flatnonzero(ends_sentence[ids]) + 1] = SENTENCE_CUT
     cost[doc_ends] = 0
     cost[[0, -1]] = 0
     found = np.flatnonzero(cost >= 0)

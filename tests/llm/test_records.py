@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.packing import WINDOW, choose_cuts, pack_documents
+from ledgerlint.llm.packing import WINDOW, choose_cuts, pack_documents, possible_cuts
 from ledgerlint.llm.shard_ring import assign_shards
 from ledgerlint.llm.storage import new_folder
 from ledgerlint.llm.token_shards import PerfectHash, read_digests, read_ids, write_shards
@@ -113,6 +113,12 @@ def test_cuts_cost_least():
         assert cost == best[-1]
 
 
+def test_every_sentence_end_is_a_possible_cut():
+    ids = np.array([5, 1, 5, 1, 1, 5, 5, 1, 5])
+    ends = np.arange(6) == 1
+    assert possible_cuts(ids, ends, np.array([4, 9])) == ([0, 2, 4, 5, 8, 9], [0, 8, 0, 8, 8, 0])
+
+
 def test_packing_keeps_every_token_in_order(documents, tokenizer):
     rows = [(1, "one sentence. " * 900), (2, None), (3, "unbroken " * 9000), (4, "end"), (4, "end")]
     pieces = pack_documents(documents(*rows), tokenizer, end_id=2).orderBy("sequence_id", "offset").collect()
