@@ -11,8 +11,9 @@ names another one may stand beside or between them, unless "or" or "and" lists b
 
 Words are runs of letters and digits, in lower case; "v3" is read as "3". A text without enough of a
 notice's words can't reach the coverage asked for and isn't aligned, which loses
-nothing. Null and empty texts hold no notice. Each occurrence is a row; where notices
-overlap, the one that matches more words stays, then the one named first.
+nothing. Null and empty texts hold no notice, repeated rows are scanned each, and an empty
+table gives no rows. Each occurrence is a row; where notices overlap, the one that matches
+more words stays, then the one named first.
 """
 
 from __future__ import annotations
@@ -38,15 +39,12 @@ NOTICES = {
         'in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
         "either express or implied. See the License for the specific language governing permissions and limitations under the License."
     ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-        "following disclaimer."
-    ),
-    "CC-BY-4.0": "Licensed under [CC BY 4.0].",
-    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0].",
-    "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4.0].",
-    "GPL-3.0": "This work is licensed under the [GNU General Public] License, version [3].",
+    "Apache-2.0-short": "Licensed under [Apache 2.0].",
+    "GPL-2.0-short": "Licensed under [GPLv2].",
+    "GPL-3.0-short": "Licensed under [GPLv3].",
+    "MIT-short": "Licensed under [MIT].",
+    "MIT-0": "Released under the [MIT No Attribution] License.",
+    "MIT-0-short": "Licensed under [MIT-0].",
     "MIT": "Released under the [MIT] License.",
     "MIT-text": (
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
@@ -56,6 +54,48 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0].",
 }
 
+#: The conditions of the BSD licenses. All begin alike; a longer list holds all of a shorter one. The one with four
+#: clauses is named by its own clause alone, since clause numbers stand between that and the last one.
+_BSD_HEAD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer."
+)
+_BSD_BINARY = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All [advertising] materials mentioning features or use of this software must display the following acknowledgement: This product "
+    "includes software developed by"
+)
+_BSD_ENDORSEMENT = (
+    "the names of its contributors may be used to [endorse or promote] products derived from this software without specific prior written "
+    "permission."
+)
+NOTICES |= {
+    "BSD": _BSD_HEAD,
+    "BSD-2-Clause": f"{_BSD_HEAD} {_BSD_BINARY}",
+    "BSD-3-Clause": f"{_BSD_HEAD} {_BSD_BINARY} {_BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD_HEAD} {_BSD_BINARY} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT}".replace("[endorse or promote]", "endorse or promote"),
+}
+
+#: What the parts of a Creative Commons license are called in full.
+_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for _parts in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+    _terms = "-".join(_TERMS[part] for part in _parts.split("-"))
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NOTICES[f"CC-{_parts}-{_version}"] = f"Licensed under [CC {_parts} {_version}]."
+        NOTICES[f"CC-{_parts}-{_version}-name"] = f"[Creative Commons {_terms} {_version}]"
+NOTICES["CC0-1.0"] = "[CC0 1.0] Universal"
+
+#: Identifiers that files name their license by in an SPDX tag.
+TAGS = (
+    "0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0",
+    "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MIT-0", "MPL-2.0", "Unlicense", "Zlib",
+)
+NOTICES |= {f"{name}-tag": f"[SPDX-License-Identifier: {name}]" for name in TAGS}
+
 
 def _gnu_header(work: str, name: str, version: str) -> str:
     """The notice that files under a license of the GPL family carry."""
@@ -89,6 +129,7 @@ _GNU = {
     "LGPL-3.0": ("program", "GNU Lesser General Public", "3"),
     "AGPL-3.0": ("program", "GNU Affero General Public", "3"),
 }
+NOTICES |= {name: f"This work is licensed under the [{title}] License, version [{version}]." for name, (_, title, version) in _GNU.items()}
 NOTICES |= {f"{name}-header": _gnu_header(*parts) for name, parts in _GNU.items()}
 NOTICES |= {f"{name}-grant": _gnu_grant(*parts) for name, parts in _GNU.items()}
 NOTICES |= {
@@ -108,7 +149,10 @@ NOTICES |= {
 COVERAGE = 0.8
 
 #: Words that name a license. Between the naming words of a notice they make it another license's, as does a version number.
-NAMES = frozenset("affero apache apsl artistic boost bsd cc0 cddl eclipse epl eupl gnu gpl agpl lgpl isc lesser library mit mozilla mpl nc nd sa zlib".split())
+NAMES = frozenset(
+    "affero apache apsl artistic boost bsd cc0 cddl eclipse epl eupl gnu gpl agpl lgpl isc lesser library mit mozilla mpl nc nd sa zlib "
+    "alike commercial derivatives noderivatives noderivs noncommercial sharealike".split()
+)
 
 _WORD = re.compile(r"(?:\bv(?=\d))?([^\W_]+)")
 

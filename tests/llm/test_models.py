@@ -90,7 +90,7 @@ def test_notices_of_other_licenses_are_not_taken_for_known_ones(documents):
         (7, "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0."),
     )
     got = sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect())
-    assert got == [(4, "MIT"), (5, "GPL-3.0"), (6, "MIT"), (7, "CC-BY-4.0"), (7, "CC-BY-NC-4.0"), (7, "CC-BY-SA-4.0")]
+    assert got == [(2, "GPL-2.0"), (3, "CC-BY-ND-4.0"), (4, "MIT"), (5, "GPL-3.0"), (6, "MIT"), (7, "CC-BY-4.0"), (7, "CC-BY-NC-4.0"), (7, "CC-BY-SA-4.0")]
 
 
 def test_headers_and_full_texts_of_common_licenses(documents):
@@ -112,6 +112,38 @@ def test_headers_and_full_texts_of_common_licenses(documents):
     assert got == ["GPL-3.0-grant", "GPL-2.0-grant", "LGPL-2.1-grant", "AGPL-3.0-grant", "GPL-3.0-text", "LGPL-3.0-text", "ISC-text"]
 
 
+def test_tags_names_and_short_lines(documents):
+    expected = {
+        "Licensed under Apache 2.0": "Apache-2.0-short", "// SPDX-License-Identifier: MIT": "MIT-tag", "SPDX-License-Identifier: MIT-0": "MIT-0-tag",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-tag", "SPDX-License-Identifier: EUPL-1.2": None, "Licensed under MIT-0": "MIT-0-short",
+        "under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0-name",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": "CC-BY-NC-SA-3.0-name",
+        "Creative Commons Attribution-Non-Commercial 4.0": None, "Released under the MIT No Attribution License.": "MIT-0",
+        "The BSD variants were licensed under many names": None,
+    }
+    rows = [(k, text) for k, text in enumerate(expected)]
+    got = {r.doc_id: r.license for r in scan_licenses(documents(*rows)).collect()}
+    assert [got.get(k) for k, _ in rows] == list(expected.values())
+    assert scan_licenses(documents()).count() == 0
+
+
+def test_bsd_variants_are_told_apart(documents):
+    source, binary, advertising, names = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+        "met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.\n",
+        "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes "
+        "software developed by the authors.\n",
+        "4. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission.\n",
+    )
+    end = "THIS SOFTWARE IS PROVIDED AS IS"
+    docs = documents((1, source + end), (2, source + binary + end), (3, source + binary + names + end), (4, source + binary + advertising + names + end))
+    got = [r.license for r in scan_licenses(docs).orderBy("doc_id").collect()]
+    assert got == ["BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"]
+
+
 def test_context_changes_an_insults_weight():
     plain, insult = [("other", 0.0)], [("insult", 2.0)]
     assert clause_weight(plain * 3) == 0
