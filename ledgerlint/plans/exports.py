@@ -24,6 +24,7 @@ from ledgerlint.sources.discover import DELIVERY
 from ledgerlint.sources.gate import SourceAudit
 
 LINE = ["line", "cells"]
+NATIVE_KINDS = ["number", "bool", "date", "datetime"]
 FAILURES = "Failures"
 RECORD_VIEWS = {K.VIEW_VALID: "is_valid", K.VIEW_INVALID: "is_invalid", K.VIEW_DUPLICATES: "is_duplicate"}
 RECORD_ORDER = ["file_ordinal", "sheet_index", "source_row"]
@@ -32,13 +33,33 @@ COUNTS = ["total_records", "valid_records", "invalid_records", "duplicate_record
 
 @dataclass
 class DeliveryReports:
-    """What a run would publish: lines of each view, summaries, and why other deliveries failed."""
+    """What a run would publish: lines of each view, summaries, and why other deliveries failed.
 
-    lines: dict[str, DataFrame]
+    A line's ``kinds`` say for each of its texts what it was: ``text``, or a native ``number``, ``bool``, ``date`` or ``datetime``.
+    """
+
+    typed_lines: dict[str, DataFrame]
     summaries: DataFrame
     failures: DataFrame
     gate: DataFrame
 
+    @property
+    def lines(self) -> dict[str, DataFrame]:
+        return {view: df.drop("kinds") for view, df in self.typed_lines.items()}
+
+
+def _native_kind(cell: Column) -> Column:
+    return F.when(cell["kind"].isin(*NATIVE_KINDS), cell["kind"]).otherwise("text")
+
+
+def _business_kind(field: str) -> Column:
+    parsed = {"order_date": F.when(F.col("order_date_value").isNotNull(), "date"), "amount": F.when(F.col("amount_text").isNotNull(), "text")}
+    return F.coalesce(parsed.get(field, F.lit(None)), _native_kind(F.col(field)))
+
+
+def _all_text(cells: Column) -> Column:
+    return F.transform(cells, lambda _: F.lit("text"))
+
 
 def _protected(kind: Column, text: Column) -> Column:
     return F.when(kind.isin("text", "formula"), Rp.protect(text)).otherwise(text)
@@ -59,7 +80,7 @@ def _inexact_number(cell: Column) -> Column:
 
 
 def record_cells(classified: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each record's line of texts and the ``faults`` that keep a spreadsheet from holding it.
+    """Each record's line of texts, their ``kinds`` and the ``faults`` that keep a spreadsheet from holding it.
 
     ``columns`` has each delivery's ``extras``, the names of its extra columns in order.
     """
@@ -71,12 +92,16 @@ def record_cells(classified: DataFrame, columns: DataFrame) -> DataFrame:
         F.array(Rp.protect(F.col("source_file")), Rp.protect(F.col("source_sheet")),
                 F.col("source_row").cast("string"), Rp.protect(format_errors(F.col("errors")))),
     )
+    kinds = F.concat(
+        F.array(*[_business_kind(f) for f in K.BUSINESS_FIELDS]), F.transform(extras, _native_kind),
+        F.array(*[F.lit(kind) for kind in ("text", "text", "number", "text")]),
+    )
     # Parsed amounts are text by now; every other number is still written as one.
     native = [F.col(f) for f in K.BUSINESS_FIELDS if f != "amount"]
     native.append(F.when(F.col("amount_text").isNull(), F.col("amount")))
     inexact = F.exists(F.concat(F.array(*native), extras), lambda c: F.coalesce(_inexact_number(c), F.lit(False)))
     j = j.select(*DELIVERY, *RECORD_ORDER, *RECORD_VIEWS.values(), inexact.alias("_inexact"),
-                 F.transform(texts, lambda t: F.when(t != "", t)).alias("cells"))
+                 F.transform(texts, lambda t: F.when(t != "", t)).alias("cells"), kinds.alias("kinds"))
     inexact = F.array_compact(F.array(F.when(F.col("_inexact"), F.lit("inexact_number"))))
     return j.withColumn("faults", F.concat(Rp.text_faults("cells"), inexact)).drop("_inexact")
 
@@ -114,7 +139,8 @@ def delivery_reports(spark: SparkSession, base_dir: str) -> DeliveryReports:
     summaries = materialize(headers.select(*DELIVERY).join(summarize(classified, DELIVERY), on=DELIVERY, how="left")
                             .fillna(none).select(*DELIVERY, *none))
     lines = {K.VIEW_SUMMARY: Rp.summary_table(summaries, DELIVERY).select(
-        *DELIVERY, F.col("line").cast("bigint"), F.array("metric", "value").alias("cells"))}
+        *DELIVERY, F.col("line").cast("bigint"), F.array("metric", "value").alias("cells"),
+        F.array(F.lit("text"), F.when(F.col("line").between(2, 5), "number").otherwise("text")).alias("kinds"))}
     # A view that got here has at most a sheet's rows, which bounds each window.
     by_place = Window.partitionBy(*DELIVERY).orderBy(*RECORD_ORDER)
     for view, flag in RECORD_VIEWS.items():
@@ -122,9 +148,9 @@ def delivery_reports(spark: SparkSession, base_dir: str) -> DeliveryReports:
             return F.slice(cells, F.lit(1), F.size(cells) - 1) if valid else F.col(cells)
 
         body = records.where(flag).select(
-            *DELIVERY, (F.row_number().over(by_place) + 1).cast("bigint").alias("line"), shown("cells").alias("cells"))
+            *DELIVERY, (F.row_number().over(by_place) + 1).cast("bigint").alias("line"), shown("cells").alias("cells"), shown("kinds").alias("kinds"))
         lines[view] = headers.select(
-            *DELIVERY, F.lit(1).cast("bigint").alias("line"), shown("cells").alias("cells")).unionByName(body)
+            *DELIVERY, F.lit(1).cast("bigint").alias("line"), shown("cells").alias("cells"), _all_text(shown("cells")).alias("kinds")).unionByName(body)
     return DeliveryReports(lines, summaries, failures, a.gate)
 
 
