@@ -99,7 +99,9 @@ def written_cells(files: DataFrame) -> DataFrame:
     c = read_items(files.select(F.col("book").alias("file_id"), "content")).where("item = 'cell' AND value IS NOT NULL")
     sheet = F.regexp_extract("part", r"\Axl/worksheets/sheet(\d+)\.xml\z", 1).cast("int") - 1
     timed = F.col("style").isin(writer.DATE, writer.DATETIME) & (F.col("kind") == "n")
-    _, moment = serial_moment(F.when(timed, F.col("value").try_cast("double")), F.lit(False))
+    # A column of its own: written out at each use, it would be too long for generated code.
+    c = c.withColumn("moment", serial_moment(F.when(timed, F.col("value").try_cast("double")), F.lit(False))[1])
+    moment = F.col("moment")
     with_time = F.when(F.length(moment) == 10, F.concat(moment, F.lit("T00:00:00"))).otherwise(_whole_time(moment))
     kind = (
         F.when(timed, F.when(F.col("style") == writer.DATE, "date").otherwise("datetime"))
