@@ -51,3 +51,8 @@ def test_no_python_per_order_id(spark, tmp_path):
     query.awaitTermination()
     plan = query._jsq.explainInternal(False)
     assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_one_alert_per_repeated_id(spark, streamed):
+    found = order_stream.alerts(spark, streamed[0]).drop("alert_at").collect()
+    assert sorted(map(tuple, found)) == [("B", 7, 2), ("C", 4, 5), ("D", 6, 9)]
