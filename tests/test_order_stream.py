@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from ledgerlint.operators.aggregates import summarize
 from ledgerlint.operators.classify import classify
 from ledgerlint.sources.tables import SCHEMAS
 from ledgerlint.streaming import order_stream
@@ -56,3 +57,10 @@ def test_no_python_per_order_id(spark, tmp_path):
 def test_one_alert_per_repeated_id(spark, streamed):
     found = order_stream.alerts(spark, streamed[0]).drop("alert_at").collect()
     assert sorted(map(tuple, found)) == [("B", 7, 2), ("C", 4, 5), ("D", 6, 9)]
+
+
+def test_summary_equals_that_over_all_rows(spark, streamed):
+    store, c = streamed
+    got = order_stream.latest_summary(spark, store).first().asDict()
+    assert got.pop("last_loaded_at") == DAY + dt.timedelta(minutes=14)
+    assert got == summarize(c).select(*got).first().asDict()
