@@ -64,3 +64,8 @@ def test_summary_equals_that_over_all_rows(spark, streamed):
     got = order_stream.latest_summary(spark, store).first().asDict()
     assert got.pop("last_loaded_at") == DAY + dt.timedelta(minutes=14)
     assert got == summarize(c).select(*got).first().asDict()
+
+
+def test_money_of_a_day_is_exact(spark, streamed):
+    assert [tuple(r) for r in order_stream.paid_by_day(spark, streamed[0]).collect()] == [
+        (dt.date(2026, 2, 1), 3, "123456789012345678901234567891.62")]
