@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
@@ -105,3 +106,18 @@ def test_result_independent_of_partitioning(spark):
     a = summarize(classify(df.repartition(1), ["rid"])).collect()
     b = summarize(classify(df.repartition(17), ["rid"], hot_threshold=5)).collect()
     assert a == b
+
+
+def test_rows_without_a_key_or_with_a_frequent_one_are_spread(spark):
+    key = F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).when(F.col("id") % 4 == 1, "frequent")
+    rows = spark.range(8000).select("id", key.alias("key"))
+    counted = attach_key_counts(rows, "key", ["id"], hot_threshold=1000).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = counted.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert {(r["id"] % 4, r["occurrences"]) for r in got} == {(0, 1), (1, 2000), (2, None), (3, None)}
+    assert max(Counter(r["task"] for r in got).values()) < 8000 / 8 * 1.5
