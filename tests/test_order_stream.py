@@ -69,3 +69,31 @@ def test_summary_equals_that_over_all_rows(spark, streamed):
 def test_money_of_a_day_is_exact(spark, streamed):
     assert [tuple(r) for r in order_stream.paid_by_day(spark, streamed[0]).collect()] == [
         (dt.date(2026, 2, 1), 3, "123456789012345678901234567891.62")]
+
+
+def state_partitions(query):
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"][0]["numShufflePartitions"]
+
+
+@pytest.fixture
+def many_tasks(spark, tmp_path):
+    """A stream in a session that shuffles into far more partitions than it has cores."""
+    order(spark, (1, "A", 1, "1.00"), (2, "A", 2, "1.00")).write.parquet(f"{tmp_path}/in")
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    yield spark.readStream.schema(SCHEMAS["order_records"]).parquet(f"{tmp_path}/in")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    spark.conf.set("spark.sql.shuffle.partitions", own)
+
+
+def test_few_state_partitions_for_each_core(spark, many_tasks, tmp_path):
+    store = order_stream.OrderStreamStore(f"{tmp_path}/store")
+    query = order_stream.start(many_tasks, store, f"{tmp_path}/checkpoint", availableNow=True)
+    assert state_partitions(query) == 2 * spark.sparkContext.defaultParallelism
+    assert order_stream.alerts(spark, store).count() == 1
+
+
+def test_few_state_partitions_for_the_hourly_intake(spark, many_tasks, tmp_path):
+    query = order_stream.start_hourly_intake(many_tasks, f"{tmp_path}/out", f"{tmp_path}/checkpoint", availableNow=True)
+    assert state_partitions(query) == 2 * spark.sparkContext.defaultParallelism
