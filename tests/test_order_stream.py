@@ -97,3 +97,18 @@ def test_few_state_partitions_for_each_core(spark, many_tasks, tmp_path):
 def test_few_state_partitions_for_the_hourly_intake(spark, many_tasks, tmp_path):
     query = order_stream.start_hourly_intake(many_tasks, f"{tmp_path}/out", f"{tmp_path}/checkpoint", availableNow=True)
     assert state_partitions(query) == 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("part", ["summary"])
+def test_a_batch_reads_only_the_one_before(spark, tmp_path, part):
+    """A stream runs for years, so a batch must not open what all earlier ones wrote."""
+    store = order_stream.OrderStreamStore(f"{tmp_path}/store")
+    for batch in range(3):
+        if batch == 2:
+            # Made up for the test: whoever opens this file fails.
+            (tmp_path / "store" / part / "batch_id=0" / "broken.parquet").write_text("no table")
+        order(spark, (batch, "A", batch, "1.00")).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(SCHEMAS["order_records"]).parquet(f"{tmp_path}/in")
+        order_stream.start(stream, store, f"{tmp_path}/checkpoint", availableNow=True).awaitTermination()
+    last = spark.read.parquet(store.path("summary", 2)).first()
+    assert (last.total_records, last.duplicate_records, last.paid_total) == (3, 3, "0.00")
