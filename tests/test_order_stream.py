@@ -99,7 +99,7 @@ def test_few_state_partitions_for_the_hourly_intake(spark, many_tasks, tmp_path)
     assert state_partitions(query) == 2 * spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("part", ["summary"])
+@pytest.mark.parametrize("part", ["summary", "totals"])
 def test_a_batch_reads_only_the_one_before(spark, tmp_path, part):
     """A stream runs for years, so a batch must not open what all earlier ones wrote."""
     store = order_stream.OrderStreamStore(f"{tmp_path}/store")
