@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint import contract as K
-from ledgerlint.plans import reports
+from ledgerlint.plans import orders, reports
 from ledgerlint.plans.publish import ReportNotPublished, read_view
 from ledgerlint.sources.tables import SCHEMAS
 from tests.conftest import write_tables
@@ -56,3 +56,16 @@ def test_damage_is_found_and_blocks_the_report(spark, views, tmp_path, check):
     with pytest.raises(ReportNotPublished):
         reports.publish_checked(spark, damaged, EXPECTED, str(tmp_path / "report"))
     assert not (tmp_path / "report").exists()
+
+
+def test_distinct_ids_of_any_number_of_files(spark, tmp_path):
+    """Each file has its own estimate, and no task keeps a large sketch for every file."""
+    rows = spark.range(40_000).selectExpr(
+        "id AS record_id", "concat(id % 400, '.csv') AS source_file", "CAST(null AS string) AS source_sheet", "id AS source_row",
+        # File 7 has no IDs; the others have 50 each, twice.
+        "if(id % 400 = 7, null, concat(id % 20000, '')) AS order_id", "'Ann' AS customer_name", "'' AS email", "'2026-02-01' AS order_date",
+        "'1.00' AS amount", "'paid' AS status", "'' AS sales_channel", "'' AS region", "'' AS note", "timestamp_ntz '2026-03-01 00:00:00' AS loaded_at")
+    rows.write.parquet(f"{tmp_path}/order_records.parquet")
+    found = orders.approx_distinct_order_ids(spark, str(tmp_path))
+    assert "approx_count_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.source_file == "7.csv", r.exact_records, r.distinct_ids) for r in found.collect()} == {(True, 100, 0.0), (False, 100, 50.0)}
