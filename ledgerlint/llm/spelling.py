@@ -9,7 +9,8 @@
 3. Pivots are looked up in an index of all prefixes. The edit lies on one side of a pivot
    that it leaves alone, so the other side, up to the word's end, is the same in both:
    that text is the key, which fixes the pivot's position from there. Lengths differ by at
-   most one. Every pair found is verified by its edit distance.
+   most one. Of the rest, the edit leaves the first or the second half alone, so that half
+   must be equal too. Every pair found is verified by its edit distance.
 
 Keys that very many words share are dealt over several parts, and no pair is left out.
 A null text has no words, and a null id counts as an empty one. Repeated rows count each.
@@ -27,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.storage import saved
@@ -105,6 +106,14 @@ def sides(word: str, place: int) -> tuple[str, str]:
     return "<" + word[: place + 2], ">" + word[place:]
 
 
+def halves(size: Column) -> Column:
+    """Both halves of what a word has besides its key, cut as for a near word of length ``size``."""
+    known = F.length("key") - 1
+    rest = F.when(F.startswith("key", F.lit("<")), F.substring("word", known + 1, F.length("word"))).otherwise(F.left("word", F.length("word") - known))
+    first = F.floor((size - known) / 2).cast("int")
+    return F.array(F.concat(F.lit("<"), F.left(rest, first)), F.concat(F.lit(">"), F.right(rest, size - known - first)))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (``word, n``, no word twice) at edit distance 1, both ways round: ``word, near, near_n``."""
     pairs = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), k -> substring(word, k, 2))")).alias("pair"))
@@ -123,9 +132,10 @@ def near_words(words: DataFrame) -> DataFrame:
     parts = index.groupBy("key").agg(F.ceil(F.count("*") / PART_ENTRIES).alias("parts")).where("parts > 1")
     index = join_checked(index, saved(parts, "spelling-parts"), "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     size = F.length("word")
-    entries = index.select("key", F.pmod(F.xxhash64("word"), "parts").alias("part"), size.alias("size"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    entries = index.select("key", F.pmod(F.xxhash64("word"), "parts").alias("part"), size.alias("size"), F.explode(halves(size)).alias("half"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     asked = index.where("pivot").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "word", "n", F.explode(F.array(size - 1, size, size + 1)).alias("size"))
-    found = asked.join(entries, ["key", "part", "size"]).where(F.levenshtein("word", "near", 1) == 1)
+    asked = asked.select("key", "part", "size", F.explode(halves(F.col("size"))).alias("half"), "word", "n")
+    found = asked.join(entries, ["key", "part", "size", "half"]).where(F.levenshtein("word", "near", 1) == 1)
     both = F.explode(F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
     return found.select(both.alias("link")).select("link.*").distinct()
 
