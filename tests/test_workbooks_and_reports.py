@@ -260,3 +260,19 @@ def test_every_header_name_gets_a_cell_and_repeated_names_do_no_harm(spark, tmp_
     assert recs[3]["extras"] == {"Note": None, "Rate": None}
     assert recs[3]["order_id"] == ("text", "A")
     assert not P.audit_file_drop(spark, base).collect()[0]["passes"]
+
+
+def test_a_filter_on_a_sheets_field_only_looks_its_cell_up(spark):
+    names = [*HEAD, "order_id", "note"]
+    cells = [text(1, 1, 1, at, name) for at, name in enumerate(names, 1)]
+    cells += [text(1, 1, 2, at, f"{name} {at}") for at, name in enumerate(names, 1) if at > 1]
+    cells.append((1, 1, 2, 1, "number", None, 7.0, None, None, None, None, 0))
+    c = spark.createDataFrame(cells, SCHEMAS["sheet_cells"])
+    ws = spark.createDataFrame([(1, 1, "Orders")], "file_id bigint, sheet_index int, sheet_title string")
+    found = W.sheet_records(ws, c).where("order_id.kind <> 'text'")
+    row = found.first()
+    assert (row["order_id"]["text"], row["customer_name"]["text"], row["extras"]["note"]["text"]) == ("7", "customer_name 2", "note 8")
+    # Spark repeats a field's expression in the filter: were it a walk over all columns, each row would pay for it many times.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in plan if "Filter" in line and "_cells" in line]
+    assert filters and not any("lambda" in line for line in filters)
