@@ -125,3 +125,12 @@ def test_cells_are_rendered_by_their_kind(spark, tmp_path):
     base = write_tables(spark, tmp_path, {"sheet_cells": spark.createDataFrame(rows, SCHEMAS["sheet_cells"])})
     got = {r["row_num"]: (r["output_type"], r["output_value"], r["fault"]) for r in reports.render_cells(spark, base).collect()}
     assert got == {at: want for at, (_, _, want) in enumerate(cells, start=1)}
+
+
+def test_merged_views_hold_each_row_once_even_if_a_record_id_repeats(spark, tmp_path):
+    rows = [(i, "a.csv", None, n, k, "Ada", None, "2026-01-02", "1.00", "paid", None, None, None, dt.datetime(2026, 1, 3))
+            for n, (i, k) in enumerate([(7, "A"), (7, "B"), (8, "C"), (None, "D")], start=2)]
+    batch = spark.createDataFrame(rows, SCHEMAS["order_records"])
+    reports.merge_batch(spark, str(tmp_path), batch)
+    valid = read_view(spark, str(tmp_path), K.VIEW_VALID).select("ordinal", "record_id", "order_id").collect()
+    assert sorted(map(tuple, valid)) == [(1, 7, "A"), (2, 7, "B"), (3, 8, "C"), (4, None, "D")]
