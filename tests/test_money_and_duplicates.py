@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -14,6 +15,9 @@ from ledgerlint.operators.aggregates import summarize
 from ledgerlint.operators.classify import classify
 from ledgerlint.operators.keycount import attach_key_counts
 from ledgerlint.operators.money_sum import exact_sum
+from ledgerlint.plans import orders
+from ledgerlint.sources.tables import SCHEMAS
+from tests.conftest import write_tables
 
 FIELDS = ["order_id", "customer_name", "email", "order_date", "amount", "status"]
 SCHEMA = "rid long, " + ", ".join(f"{f} string" for f in FIELDS)
@@ -121,3 +125,14 @@ def test_rows_without_a_key_or_with_a_frequent_one_are_spread(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert {(r["id"] % 4, r["occurrences"]) for r in got} == {(0, 1), (1, 2000), (2, None), (3, None)}
     assert max(Counter(r["task"] for r in got).values()) < 8000 / 8 * 1.5
+
+
+def test_equal_records_are_counted_before_their_values_are_told_apart(spark, tmp_path):
+    rows = [(i, "a.csv", None, i, k, name, None, "2026-01-02", amount, "paid", None, None, None, dt.datetime(2026, 1, 3))
+            for i, (k, name, amount) in enumerate([("A", "Ada", "1"), ("A", "Ada", "1"), ("A", " ", "2"), ("B", "Bo", "1"), ("B", "Bo", "1.00")])]
+    base = write_tables(spark, tmp_path, {"order_records": spark.createDataFrame(rows, SCHEMAS["order_records"])})
+    found = orders.conflicting_duplicates(spark, base)
+    assert [tuple(r) for r in found.collect()] == [("A", 3, 1, 2, 1)]
+    # Distinct counts repeat their rows, so below them must come rows that are already counted.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.partition("Expand")[2]
