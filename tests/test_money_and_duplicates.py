@@ -127,6 +127,19 @@ def test_rows_without_a_key_or_with_a_frequent_one_are_spread(spark):
     assert max(Counter(r["task"] for r in got).values()) < 8000 / 8 * 1.5
 
 
+def test_a_large_table_is_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlint.session.ROWS_PER_TASK", 100)
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 5 > 0, (F.col("id") % 4000).cast("string")).alias("key"))
+    counted = attach_key_counts(rows, "key", ["id"]).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = counted.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all(r["occurrences"] == (None if r["id"] % 5 == 0 else 2 if r["id"] % 4000 < 1000 else 1) for r in got) and len(got) == 5000
+    assert max(Counter(r["task"] for r in got).values()) < 200
+
+
 def test_equal_records_are_counted_before_their_values_are_told_apart(spark, tmp_path):
     rows = [(i, "a.csv", None, i, k, name, None, "2026-01-02", amount, "paid", None, None, None, dt.datetime(2026, 1, 3))
             for i, (k, name, amount) in enumerate([("A", "Ada", "1"), ("A", "Ada", "1"), ("A", " ", "2"), ("B", "Bo", "1"), ("B", "Bo", "1.00")])]
