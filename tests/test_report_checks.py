@@ -58,6 +58,20 @@ def test_damage_is_found_and_blocks_the_report(spark, views, tmp_path, check):
     assert not (tmp_path / "report").exists()
 
 
+def test_many_tasks_sort_a_large_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerlint.session.ROWS_PER_TASK", 10)
+    # Orders made up for the test.
+    rows = [(i, f"{i * 7 % 5}.csv", None, i, f"A{i % 350}", "Ann", None, "2026-01-01", "1", "paid", None, None, None, WHEN) for i in range(400)]
+    base = write_tables(spark, tmp_path, {"order_records": spark.createDataFrame(rows, SCHEMAS["order_records"])})
+    assert reports.reconcile_views(spark, base).first().asDict() == {
+        "records": 400, "in_valid": 300, "in_invalid": 0, "in_duplicate": 100, "uncovered": 0, "repeated": 0, "invented": 0, "ok": True}
+    assert all(c.values_match and c.rows_read == c.rows_expected for c in reports.verify_written(spark, base, str(tmp_path / "report")).collect())
+    valid = read_view(spark, str(tmp_path / "report"), K.VIEW_VALID)
+    assert max(r["count"] for r in valid.groupBy(F.input_file_name()).count().collect()) < 25
+    want = [i for i in sorted(range(400), key=lambda i: (i * 7 % 5, i)) if 50 <= i < 350]
+    assert [r.record_id for r in valid.orderBy("ordinal").collect()] == want
+
+
 def test_distinct_ids_of_any_number_of_files(spark, tmp_path):
     """Each file has its own estimate, and no task keeps a large sketch for every file."""
     rows = spark.range(40_000).selectExpr(
